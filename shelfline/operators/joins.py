@@ -1,0 +1,29 @@
+"""Join helpers.
+
+A dimension side is broadcast only after its row count has been checked
+against a bound; above the bound the join is left to a shuffle join, where
+adaptive execution splits skewed keys.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+#: Largest dimension, in rows, that is shipped whole to every executor.
+#: Dimension rows here are a few short columns, so this stays well under a
+#: hundred megabytes per executor.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` marked for broadcast if it has at most ``max_rows`` rows.
+
+    The check runs one counting job on the (small) dimension side; a
+    streaming side is never broadcast.
+    """
+    if df.isStreaming:
+        return df
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
