@@ -100,3 +100,12 @@ def with_lineage(df: DataFrame, at: Column, folder: str | None = None,
             .withColumn("_source_file", F.lit(None).cast("string"))
             .withColumn("_source_file_name", F.lit(None).cast("string"))
             .withColumn("_source_system", F.lit(source_system)))
+
+
+def rescued_counts(lines: DataFrame, rescue_col: str = "_rescued_data",
+                   file_col: str = "_source_file_name") -> DataFrame:
+    """Lines and rescued lines per source file of landed CSV lines."""
+    return (lines.select(F.col(file_col).alias("source_file"),
+                         F.col(rescue_col).isNotNull().alias("__rescued"))
+            .groupBy("source_file")
+            .agg(F.count(F.lit(1)).alias("lines"), F.count_if("__rescued").alias("rescued_lines")))

@@ -68,24 +68,35 @@ def resolve_order_date(orders: DataFrame, ingested_at: Column) -> DataFrame:
                                       ingested_at))
 
 
-def silver_orders(messages: DataFrame, products: DataFrame, ingested_at: Column,
-                  broadcast_products: bool = True) -> DataFrame:
+def silver_orders(messages: DataFrame, products: DataFrame, ingested_at: Column | None = None,
+                  broadcast_products: bool = True,
+                  count_unknown_as: str | None = None) -> DataFrame:
     """Order messages inner-joined to clean products, priced at the message's price.
 
     Unparseable messages and orders of unknown products are dropped, then
-    rows failing ``valid_quantity`` or ``valid_customer_id``. Redeliveries stay.
+    rows failing ``valid_quantity`` or ``valid_customer_id``. Redeliveries
+    stay. ``ingested_at`` defaults to the messages' own ``_ingested_at``.
+    With ``count_unknown_as`` the orders dropped for an unknown product are
+    counted (``unknown_products``) under that observation name.
     """
-    catalog = catalog_for_join(products)
+    catalog = catalog_for_join(products).withColumn("__known", F.lit(True))
     if broadcast_products:
         catalog = bounded_broadcast(catalog)
-    orders = resolve_order_date(parse_order_events(messages), ingested_at)
-    joined = (orders.join(catalog, "product_id", "inner")
-              .withColumn("_ingested_at", ingested_at))
+    load_time = ingested_at if ingested_at is not None else F.col("_ingested_at")
+    orders = parse_order_events(messages.withColumn("__ingested_at", load_time),
+                                keep=("__ingested_at",))
+    orders = resolve_order_date(orders, F.col("__ingested_at"))
+    if count_unknown_as:
+        joined = orders.join(catalog, "product_id", "left").observe(
+            count_unknown_as, F.count_if(F.col("__known").isNull()).alias("unknown_products"))
+        joined = joined.where(F.col("__known"))
+    else:
+        joined = orders.join(catalog, "product_id", "inner")
     return expect_or_drop(joined, TABLE_RULES["silver_orders"]).select(
         "order_id", "customer_id", "store_id", "product_id", "quantity", "unit_price",
         (F.col("quantity") * F.col("unit_price")).alias("total_amount"),
         "order_date", "stock_date", "event_timestamp", "product_name", "product_brand",
-        "product_retail_price", "_ingested_at")
+        "product_retail_price", F.col("__ingested_at").alias("_ingested_at"))
 
 
 def standardize_transactions(pos: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -111,21 +122,29 @@ def standardize_transactions(pos: DataFrame, keep: tuple[str, ...] = ()) -> Data
         *keep)
 
 
-def silver_transactions(pos: DataFrame, products: DataFrame, ingested_at: Column,
-                        broadcast_products: bool = True) -> DataFrame:
+def silver_transactions(pos: DataFrame, products: DataFrame, ingested_at: Column | None = None,
+                        broadcast_products: bool = True,
+                        count_unknown_as: str | None = None) -> DataFrame:
     """Point-of-sale lines left-joined to clean products and priced from the catalog.
 
     No catalog match leaves a NULL price and an amount of 0; rows failing
     ``valid_quantity`` or ``valid_product_id`` are dropped; repeats stay.
+    ``ingested_at`` defaults to the lines' own ``_ingested_at``; with
+    ``count_unknown_as`` kept lines of unknown products are counted.
     """
-    catalog = catalog_for_join(products).withColumnRenamed("product_retail_price",
-                                                          "unit_price")
+    catalog = (catalog_for_join(products).withColumnRenamed("product_retail_price", "unit_price")
+               .withColumn("__known", F.lit(True)))
     if broadcast_products:
         catalog = bounded_broadcast(catalog)
-    std = standardize_transactions(pos.withColumn("__ingested_at", ingested_at),
+    load_time = ingested_at if ingested_at is not None else F.col("_ingested_at")
+    std = standardize_transactions(pos.withColumn("__ingested_at", load_time),
                                    keep=("__ingested_at",))
     joined = std.join(catalog, "product_id", "left")
-    return expect_or_drop(joined, TABLE_RULES["silver_transactions"]).select(
+    kept = expect_or_drop(joined, TABLE_RULES["silver_transactions"])
+    if count_unknown_as:
+        kept = kept.observe(count_unknown_as,
+                            F.count_if(F.col("__known").isNull()).alias("unknown_products"))
+    return kept.select(
         "order_id", "customer_id", "store_id", "product_id", "order_date", "stock_date",
         "quantity", "unit_price",
         F.coalesce(F.col("quantity") * F.col("unit_price"), F.lit(0.0)).alias("total_amount"),
@@ -133,26 +152,32 @@ def silver_transactions(pos: DataFrame, products: DataFrame, ingested_at: Column
         F.col("__ingested_at").alias("_ingested_at"))
 
 
-def parse_inventory_events(messages: DataFrame) -> DataFrame:
+def parse_inventory_events(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Stock readings with silver names; a value that is not JSON gives all NULLs."""
     payload, is_object = parse_json_object(F.col("value"), INVENTORY_PAYLOAD)
     fields = [F.when(F.col("__ok"), F.col(f"m.{f.name}")).alias(f.name)
               for f in INVENTORY_PAYLOAD.fields]
     return (messages
-            .select(payload.alias("m"), is_object.alias("__ok"), "partition", "offset")
-            .select(*fields, "partition", "offset")
+            .select(payload.alias("m"), is_object.alias("__ok"), "partition", "offset", *keep)
+            .select(*fields, "partition", "offset", *keep)
             .select("event_id", "store_id", "product_id",
                     F.col("stock_level").alias("stock_on_hand"),
                     F.col("reorder_threshold").alias("reorder_level"),
                     "restock_flag",
                     F.col("event_timestamp").alias("last_updated"),
-                    "partition", "offset"))
+                    "partition", "offset", *keep))
 
 
-def silver_inventory(messages: DataFrame, ingested_at: Column) -> DataFrame:
-    """Inventory readings, dropping a NULL or negative stock (``valid_stock_count``)."""
-    readings = parse_inventory_events(messages).withColumn("_ingested_at", ingested_at)
-    return expect_or_drop(readings, TABLE_RULES["silver_inventory"])
+def silver_inventory(messages: DataFrame, ingested_at: Column | None = None) -> DataFrame:
+    """Inventory readings, dropping a NULL or negative stock (``valid_stock_count``).
+
+    ``ingested_at`` defaults to the messages' own ``_ingested_at``.
+    """
+    load_time = ingested_at if ingested_at is not None else F.col("_ingested_at")
+    readings = parse_inventory_events(messages.withColumn("__ingested_at", load_time),
+                                      keep=("__ingested_at",))
+    return expect_or_drop(readings.withColumnRenamed("__ingested_at", "_ingested_at"),
+                          TABLE_RULES["silver_inventory"])
 
 
 def silver_stores(stores: DataFrame, regions: DataFrame) -> DataFrame:

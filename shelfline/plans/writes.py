@@ -5,13 +5,12 @@ checkpoint folder of the session."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfline.plans import retail
 from shelfline.session import work_path
 from shelfline.sinks.audited import audited_write
 from shelfline.sinks.files import export_csv, inventory_messages
-from shelfline.sinks.tables import ensure_audit_table, write_table
+from shelfline.sinks.tables import ensure_audit_table, read_audit, write_table
 from shelfline.sources.raw import read_raw
 
 
@@ -48,4 +47,4 @@ def step_audit_records(spark: SparkSession, root: str, user: str = "system") ->
     audited_write(retail.silver_products(spark, root), write, audit_table,
                   pipeline="medallion_run", step="write_products", environment="prod",
                   user=user)
-    return spark.table(audit_table).orderBy(F.col("timestamp"), F.col("status").desc())
+    return read_audit(spark, audit_table).orderBy("timestamp")

@@ -67,3 +67,9 @@ def append_audit(df: DataFrame, name: str) -> None:
                                for c in data_cols + list(AUDIT_PARTITIONS)])
     ordered.write.insertInto(name)
     df.sparkSession.sql(f"REFRESH TABLE {name}")
+
+
+def read_audit(spark: SparkSession, name: str) -> DataFrame:
+    """The audit table with its columns in declared order (partition columns
+    are stored last)."""
+    return spark.table(name).select(*[f.name for f in AUDIT_LOG.fields])
