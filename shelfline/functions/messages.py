@@ -4,34 +4,45 @@ A message value is parsed once with ``from_json``. A field that is missing,
 JSON null or of the wrong type becomes NULL on its own. A value that is not a
 JSON object at all (truncated text, an array, a bare scalar, invalid UTF-8)
 is flagged so that callers can drop it or keep an all-NULL row.
+
+The parse is materialised as one struct column and read in a later
+projection: reading fields straight off ``from_json`` lets the optimizer
+split it into one pruned parse per field.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _BAD_RECORD = "__bad_record"
 
 
-def parse_json_object(value: Column, schema: T.StructType) -> tuple[Column, Column]:
-    """Parse a binary or text JSON value against ``schema``.
+def json_object_check(text: Column) -> Column:
+    """True when ``text`` is valid UTF-8 holding one JSON object.
+
+    A parse that keeps only the bad-record column is cheap (values are
+    skipped, nothing is typed) and flags malformed text, arrays and bare
+    scalars; the brace checks reject empty text and trailing junk.
+    """
+    bad = F.from_json(text, T.StructType([T.StructField(_BAD_RECORD, T.StringType())]),
+                      {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _BAD_RECORD})
+    trimmed = F.trim(text)
+    return (text.isNotNull() & F.is_valid_utf8(text) & trimmed.startswith("{")
+            & trimmed.endswith("}") & bad[_BAD_RECORD].isNull())
+
+
+def parse_json_object(df: DataFrame, value: str, schema: T.StructType, alias: str,
+                      keep: tuple[str, ...] = ()) -> DataFrame:
+    """``df`` reduced to ``keep`` plus ``alias``, the payload parsed against
+    ``schema``, and ``alias + '_ok'``, the JSON-object check of the value.
 
-    Returns ``(payload, is_object)``: the parsed struct and a flag that is
-    true only when the value is valid UTF-8 holding one JSON object. The
-    parser's bad-record column is set for malformed and mistyped records
-    alike, so only those rows are checked again with ``try_parse_json``.
+    The payload is parsed once per row; a missing, NULL or mistyped field is
+    NULL on its own.
     """
-    text = value.cast("string")
-    with_bad = T.StructType(list(schema.fields) + [T.StructField(_BAD_RECORD, T.StringType())])
-    parsed = F.from_json(text, with_bad, {"mode": "PERMISSIVE",
-                                          "columnNameOfCorruptRecord": _BAD_RECORD})
-    is_object = (
-        text.isNotNull()
-        & F.is_valid_utf8(text)
-        & F.when(parsed[_BAD_RECORD].isNull(), F.lit(True)).otherwise(
-            F.try_parse_json(text).isNotNull() & F.ltrim(text).startswith("{"))
-    )
-    payload = F.struct(*[parsed[f.name].alias(f.name) for f in schema.fields])
-    return payload, is_object
+    text = F.col(value).cast("string")
+    # A one-element explode is a generator: filters on the parsed fields stay
+    # above it instead of being pushed down as one re-parse per field.
+    parsed = F.explode(F.array(F.from_json(text, schema)))
+    return df.select(parsed.alias(alias), json_object_check(text).alias(f"{alias}_ok"), *keep)

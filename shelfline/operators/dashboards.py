@@ -2,6 +2,10 @@
 
 Money totals are exact decimal sums rounded half up and returned as doubles.
 Every limit is taken over a total order so that results are repeatable.
+Dimension sides (current products, stores, regions) carry no broadcast hint:
+Spark broadcasts them when their estimated size is under
+``spark.sql.autoBroadcastJoinThreshold``, and adaptive execution converts the
+join at run time from measured sizes; larger dimensions are shuffle-joined.
 """
 
 from __future__ import annotations
@@ -11,7 +15,6 @@ from pyspark.sql import functions as F
 
 from shelfline.functions.columns import as_money, nan_to_null, round_money
 from shelfline.operators.gold import latest_readings
-from shelfline.operators.joins import bounded_broadcast
 
 #: Share of the retail price taken as cost when a product has no cost.
 DEFAULT_COST_RATIO = 0.6
@@ -25,10 +28,10 @@ def profit_margin(sales: DataFrame, products: DataFrame,
     NULL profit: it is left out of the profit but counts in the revenue.
     NaN costs and prices count as missing.
     """
-    dims = bounded_broadcast(products.select(
+    dims = products.select(
         "product_id",
         F.coalesce(nan_to_null("product_cost"),
-                   nan_to_null("product_retail_price") * F.lit(cost_ratio)).alias("__cost")))
+                   nan_to_null("product_retail_price") * F.lit(cost_ratio)).alias("__cost"))
     joined = sales.join(dims, "product_id", "left")
     revenue = as_money("daily_revenue")
     profit = revenue - F.col("total_units_sold").cast("decimal(20,0)") * as_money("__cost")
@@ -66,8 +69,8 @@ def yoy_revenue_growth(sales: DataFrame) -> DataFrame:
 
 def brand_performance(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Revenue and units per brand; sales of no current product are left out."""
-    dims = bounded_broadcast(products.select(
-        "product_id", F.coalesce("product_brand", F.lit("Unbranded")).alias("product_brand")))
+    dims = products.select(
+        "product_id", F.coalesce("product_brand", F.lit("Unbranded")).alias("product_brand"))
     return (sales.join(dims, "product_id", "inner")
             .groupBy("product_brand")
             .agg(round_money(F.sum(as_money("daily_revenue"))).alias("brand_revenue"),
@@ -119,11 +122,10 @@ def regional_store_sales(sales: DataFrame, stores: DataFrame, regions: DataFrame
     back to the store's state. A region id listed twice counts twice."""
     dims = stores.select("store_id", "region_id", "store_name", "store_city", "store_state")
     reg = regions.select(F.col("region_id").alias("__rid"), "sales_region")
-    dims = dims.join(bounded_broadcast(reg),
-                     F.col("region_id").try_cast("bigint") == F.col("__rid"), "left")
-    dims = bounded_broadcast(dims.select(
+    dims = dims.join(reg, F.col("region_id").try_cast("bigint") == F.col("__rid"), "left")
+    dims = dims.select(
         "store_id", F.coalesce("sales_region", "store_state").alias("store_region"),
-        "store_name", "store_city", "store_state"))
+        "store_name", "store_city", "store_state")
     return (sales.join(dims, "store_id", "inner")
             .groupBy("store_region", "store_name", "store_city", "store_state")
             .agg(round_money(F.sum(as_money("daily_revenue"))).alias("regional_revenue"),
@@ -139,7 +141,7 @@ def top_stores(sales: DataFrame, stores: DataFrame, n: int = 10) -> DataFrame:
     first: every group with a larger revenue sorts before a kept group, so
     ranking the kept groups alone gives the same ranks.
     """
-    dims = bounded_broadcast(stores.select("store_id", "store_name", "store_city"))
+    dims = stores.select("store_id", "store_name", "store_city")
     per_store = (sales.join(dims, "store_id", "inner")
                  .groupBy("store_name", "store_city")
                  .agg(F.sum(as_money("daily_revenue")).alias("rev")))

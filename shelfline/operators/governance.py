@@ -3,7 +3,8 @@
 These shape a result for a reader; they are not access control, since anyone
 who can read the files can bypass them. Sales rows reach their region through
 their store, so the row filter is a semi-join of the (large) sales side with
-the (small, size-checked) set of permitted stores.
+the small set of permitted stores, which Spark broadcasts by its size
+estimate or, at run time, by its measured size.
 """
 
 from __future__ import annotations
@@ -12,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfline.operators.joins import bounded_broadcast
 from shelfline.schemas import PII_COLUMNS, PII_TAG
 
 #: Groups whose members see every row and unmasked personal data.
@@ -55,7 +55,7 @@ def filter_rows(sales: DataFrame, stores: DataFrame, regions: DataFrame, mapping
     """
     if is_privileged(groups):
         return sales
-    allowed = bounded_broadcast(permitted_stores(stores, regions, mapping, user))
+    allowed = permitted_stores(stores, regions, mapping, user)
     return sales.join(allowed, "store_id", "left_semi")
 
 

@@ -53,11 +53,9 @@ def parse_order_events(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataF
     field is NULL on its own. ``partition`` and ``offset`` identify the
     message; columns in ``keep`` are carried along.
     """
-    payload, is_object = parse_json_object(F.col("value"), ORDER_PAYLOAD)
-    return (messages
-            .select(payload.alias("m"), is_object.alias("__ok"), "partition", "offset", *keep)
-            .where("__ok")
-            .select("m.*", "partition", "offset", *keep))
+    parsed = parse_json_object(messages, "value", ORDER_PAYLOAD, "m",
+                               keep=("partition", "offset", *keep))
+    return parsed.where("m_ok").select("m.*", "partition", "offset", *keep)
 
 
 def resolve_order_date(orders: DataFrame, ingested_at: Column) -> DataFrame:
@@ -154,11 +152,11 @@ def silver_transactions(pos: DataFrame, products: DataFrame, ingested_at: Column
 
 def parse_inventory_events(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Stock readings with silver names; a value that is not JSON gives all NULLs."""
-    payload, is_object = parse_json_object(F.col("value"), INVENTORY_PAYLOAD)
-    fields = [F.when(F.col("__ok"), F.col(f"m.{f.name}")).alias(f.name)
+    parsed = parse_json_object(messages, "value", INVENTORY_PAYLOAD, "m",
+                               keep=("partition", "offset", *keep))
+    fields = [F.when(F.col("m_ok"), F.col(f"m.{f.name}")).alias(f.name)
               for f in INVENTORY_PAYLOAD.fields]
-    return (messages
-            .select(payload.alias("m"), is_object.alias("__ok"), "partition", "offset", *keep)
+    return (parsed
             .select(*fields, "partition", "offset", *keep)
             .select("event_id", "store_id", "product_id",
                     F.col("stock_level").alias("stock_on_hand"),
@@ -187,7 +185,6 @@ def silver_stores(stores: DataFrame, regions: DataFrame) -> DataFrame:
     """
     region_cols = regions.select(F.col("region_id").alias("__rid"), "sales_region",
                                  "sales_district")
-    region_cols = bounded_broadcast(region_cols)
     joined = stores.join(region_cols, stores["region_id"] == region_cols["__rid"], "left")
     kept = expect_or_drop(joined, TABLE_RULES["silver_stores"])
     return kept.select(

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.operators import dashboards, gold, history, silver
+from shelfline.operators.joins import bounded_broadcast
 from shelfline.operators.history import (
     CUSTOMER_COLUMNS, CUSTOMER_KEY, CUSTOMER_TRACKED, PRODUCT_COLUMNS, PRODUCT_KEY,
     PRODUCT_TRACKED, STORE_COLUMNS, STORE_KEY, STORE_TRACKED)
@@ -110,10 +111,12 @@ def dim_calendar(spark: SparkSession, root: str) -> DataFrame:
 # --- facts -----------------------------------------------------------------
 
 def union_sales_channels(spark: SparkSession, root: str) -> DataFrame:
-    products = silver_products(spark, root)
+    # The catalog's size is checked once and both sales joins share the decision.
+    products = bounded_broadcast(silver.catalog_for_join(silver_products(spark, root)))
     pos = silver.silver_transactions(read_raw(spark, root, "pos_transactions"), products,
-                                     F.col("file_arrived_at"))
-    orders = silver.silver_orders(read_raw(spark, root, "order_topic"), products, _load_time())
+                                     F.col("file_arrived_at"), broadcast_products=False)
+    orders = silver.silver_orders(read_raw(spark, root, "order_topic"), products, _load_time(),
+                                  broadcast_products=False)
     return gold.union_channels(pos, orders)
 
 

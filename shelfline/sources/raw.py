@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfline.session import apply_settings
+
 #: The raw tables a data set provides.
 RAW_TABLES = (
     "pos_transactions",
@@ -31,5 +33,10 @@ def raw_path(root: str, name: str) -> str:
 
 
 def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read raw table ``name`` from ``root``; scans prune columns and push filters."""
+    """Read raw table ``name`` from ``root``; scans prune columns and push filters.
+
+    Raw times are UTC and the date parsing relies on it, so reading also
+    applies the lakehouse session settings (UTC zone, adaptive execution).
+    """
+    apply_settings(spark)
     return spark.read.parquet(raw_path(root, name))

@@ -64,11 +64,10 @@ def typed_rows(messages: DataFrame, payload: T.StructType) -> DataFrame:
 
     Ids travel as text and land as bigint (NULL when not an integer).
     """
-    parsed, is_object = parse_json_object(F.col("value"), payload)
+    parsed = parse_json_object(messages, "value", payload, "m", keep=("partition", "offset"))
     cols = [F.col(f"m.{f.name}").try_cast("bigint").alias(f.name) if f.name in TYPED_ID_FIELDS
             else F.col(f"m.{f.name}") for f in payload.fields]
-    return (messages.select(parsed.alias("m"), is_object.alias("__ok"), "partition", "offset")
-            .where("__ok").select(*cols, "partition", "offset"))
+    return parsed.where("m_ok").select(*cols, "partition", "offset")
 
 
 def ingest_typed(spark: SparkSession, kind: str, table_path: str, source: str | None = None,
