@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfline.functions.columns import as_money, nan_to_null, round_money
+from shelfline.functions.columns import (
+    money_sum, money_units, nan_to_null, round_money, units_to_money)
 from shelfline.operators.gold import latest_readings
 
 #: Share of the retail price taken as cost when a product has no cost.
@@ -33,9 +34,10 @@ def profit_margin(sales: DataFrame, products: DataFrame,
         F.coalesce(nan_to_null("product_cost"),
                    nan_to_null("product_retail_price") * F.lit(cost_ratio)).alias("__cost"))
     joined = sales.join(dims, "product_id", "left")
-    revenue = as_money("daily_revenue")
-    profit = revenue - F.col("total_units_sold").cast("decimal(20,0)") * as_money("__cost")
-    totals = joined.agg(F.sum(revenue).alias("rev"), F.sum(profit).alias("prof"))
+    revenue = money_units("daily_revenue")
+    profit = revenue - money_units(F.col("total_units_sold") * F.col("__cost"))
+    totals = joined.agg(units_to_money(F.sum(revenue)).alias("rev"),
+                        units_to_money(F.sum(profit)).alias("prof"))
     return totals.select(
         round_money(F.col("rev")).alias("total_revenue"),
         round_money(F.col("prof")).alias("total_profit"),
@@ -51,7 +53,7 @@ def yoy_revenue_growth(sales: DataFrame) -> DataFrame:
     has none either. Growth is NULL when the prior revenue is NULL or 0.
     """
     monthly = (sales.groupBy(F.year("order_date").alias("y"), F.month("order_date").alias("m"))
-               .agg(F.sum(as_money("daily_revenue")).alias("rev")))
+               .agg(money_sum("daily_revenue").alias("rev")))
     prior = monthly.select((F.col("y") + 1).alias("y"), "m", F.col("rev").alias("prior"))
     joined = monthly.join(prior, ["y", "m"], "left")
     growth = F.try_divide((F.col("rev") - F.col("prior")) * 100,
@@ -73,7 +75,7 @@ def brand_performance(sales: DataFrame, products: DataFrame) -> DataFrame:
         "product_id", F.coalesce("product_brand", F.lit("Unbranded")).alias("product_brand"))
     return (sales.join(dims, "product_id", "inner")
             .groupBy("product_brand")
-            .agg(round_money(F.sum(as_money("daily_revenue"))).alias("brand_revenue"),
+            .agg(round_money(money_sum("daily_revenue")).alias("brand_revenue"),
                  F.sum("total_units_sold").cast("bigint").alias("total_units_sold"))
             .orderBy(F.col("brand_revenue").desc_nulls_last(), "product_brand"))
 
@@ -128,7 +130,7 @@ def regional_store_sales(sales: DataFrame, stores: DataFrame, regions: DataFrame
         "store_name", "store_city", "store_state")
     return (sales.join(dims, "store_id", "inner")
             .groupBy("store_region", "store_name", "store_city", "store_state")
-            .agg(round_money(F.sum(as_money("daily_revenue"))).alias("regional_revenue"),
+            .agg(round_money(money_sum("daily_revenue")).alias("regional_revenue"),
                  F.sum("order_count").cast("bigint").alias("total_transactions"))
             .orderBy(F.col("regional_revenue").desc_nulls_last(), "store_region",
                      "store_name", "store_city", "store_state"))
@@ -144,7 +146,7 @@ def top_stores(sales: DataFrame, stores: DataFrame, n: int = 10) -> DataFrame:
     dims = stores.select("store_id", "store_name", "store_city")
     per_store = (sales.join(dims, "store_id", "inner")
                  .groupBy("store_name", "store_city")
-                 .agg(F.sum(as_money("daily_revenue")).alias("rev")))
+                 .agg(money_sum("daily_revenue").alias("rev")))
     order = [F.col("rev").desc_nulls_last(), F.col("store_name").asc_nulls_first(),
              F.col("store_city").asc_nulls_first()]
     top = per_store.orderBy(*order).limit(n)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.functions.columns import as_money
+from shelfline.functions.columns import money_sum
 
 SALES_COLUMNS = ("order_id", "customer_id", "store_id", "product_id", "order_date",
                  "quantity", "unit_price", "total_amount")
@@ -24,16 +24,16 @@ def union_channels(transactions: DataFrame, orders: DataFrame) -> DataFrame:
 def fact_sales(sales: DataFrame) -> DataFrame:
     """Daily sales per store, product, customer and UTC order date.
 
-    Revenue and the mean price are exact decimal aggregates returned as
-    doubles; ``order_count`` counts non-NULL order ids, not distinct ones.
-    NULL keys form their own groups.
+    Revenue is an exact sum returned as a double; the mean price is the
+    plain mean of the non-NULL prices. ``order_count`` counts non-NULL order
+    ids, not distinct ones. NULL keys form their own groups.
     """
     return (sales.groupBy("store_id", "product_id", "customer_id",
                           F.to_date("order_date").alias("order_date"))
-            .agg(F.sum(as_money("total_amount")).cast("double").alias("daily_revenue"),
+            .agg(money_sum("total_amount").cast("double").alias("daily_revenue"),
                  F.sum("quantity").cast("bigint").alias("total_units_sold"),
                  F.count("order_id").alias("order_count"),
-                 F.avg(as_money("unit_price")).cast("double").alias("avg_unit_price")))
+                 F.avg("unit_price").alias("avg_unit_price")))
 
 
 def fact_inventory(inventory: DataFrame) -> DataFrame:
