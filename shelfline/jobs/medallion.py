@@ -24,16 +24,16 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from shelfline.jobs.documents import load_snapshot
 from shelfline.operators import gold, history, quality, silver
+from shelfline.sources.paths import partition_values, path_exists
 from shelfline.operators.history import (
     CUSTOMER_COLUMNS, CUSTOMER_KEY, CUSTOMER_TRACKED, PRODUCT_COLUMNS, PRODUCT_KEY,
     PRODUCT_TRACKED)
 from shelfline.streaming import landing
 from shelfline.streaming.history import current_history, history_versions, update_store_history
-from shelfline.streaming.silver import SilverPaths, refresh_silver
+from shelfline.streaming.silver import SilverPaths, read_silver, refresh_silver
 
 
 @dataclass
@@ -59,23 +59,19 @@ def _lake(root: str, *parts: str) -> str:
 
 
 def export_numbers(spark: SparkSession, folder: str) -> list[int]:
-    """Export numbers found in a document landing folder (listing only)."""
-    try:
-        files = spark.read.schema("__unused string").json(folder).inputFiles()
-    except AnalysisException:
-        return []
-    numbers = set()
-    for path in files:
-        for part in path.split("/"):
-            if part.startswith("snapshot_no="):
-                numbers.add(int(part.split("=", 1)[1]))
-    return sorted(numbers)
+    """Export numbers found in a document landing folder."""
+    return sorted(int(v) for v in partition_values(spark, folder, "snapshot_no"))
 
 
 def _apply_exports(spark: SparkSession, folder: str, bronze: str, history_root: str,
                    key: str, tracked: tuple[str, ...], columns: tuple[str, ...],
-                   collection: str) -> None:
-    """Load each export newer than the history and fold it into the history."""
+                   collection: str) -> list[tuple[int, int, int]]:
+    """Load each export newer than the history and fold it into the history.
+
+    Returns ``(export, documents, null_keys)`` per export applied; documents
+    with a NULL key are kept in bronze but left out of the history.
+    """
+    loaded = []
     applied = history_versions(spark, history_root)
     last = applied[-1] if applied else 0
     for number in [n for n in export_numbers(spark, folder) if n > last]:
@@ -83,6 +79,7 @@ def _apply_exports(spark: SparkSession, folder: str, bronze: str, history_root:
                                 collection).first()
         if summary["documents"] == 0:
             continue
+        loaded.append((number, summary["documents"], summary["null_keys"]))
         docs = spark.read.parquet(bronze)
         previous = current_history(spark, history_root)
         if previous is None:
@@ -91,6 +88,7 @@ def _apply_exports(spark: SparkSession, folder: str, bronze: str, history_root:
         else:
             updated = history.apply_snapshot(previous, docs, number, key, tracked, columns)
         updated.write.mode("overwrite").parquet(f"{history_root}/version={number}")
+    return loaded
 
 
 def _metrics_rows(run_at: dt.datetime, dataset: str, rules, values: dict) -> list[tuple]:
@@ -111,27 +109,36 @@ def run_refresh(spark: SparkSession, paths: LandingPaths, lake: str) -> None:
 
     bronze_products = _lake(lake, "bronze", "bronze_products")
     bronze_customers = _lake(lake, "bronze", "bronze_customers")
-    _apply_exports(spark, paths.products, bronze_products, _lake(lake, "history", "products"),
-                   PRODUCT_KEY, PRODUCT_TRACKED, PRODUCT_COLUMNS, "products")
-    _apply_exports(spark, paths.customers, bronze_customers,
-                   _lake(lake, "history", "customers"), CUSTOMER_KEY, CUSTOMER_TRACKED,
-                   CUSTOMER_COLUMNS, "customers")
-
     metrics: list[tuple] = []
+    for name, loaded in (
+            ("scd2_products", _apply_exports(
+                spark, paths.products, bronze_products, _lake(lake, "history", "products"),
+                PRODUCT_KEY, PRODUCT_TRACKED, PRODUCT_COLUMNS, "products")),
+            ("scd2_customers", _apply_exports(
+                spark, paths.customers, bronze_customers, _lake(lake, "history", "customers"),
+                CUSTOMER_KEY, CUSTOMER_TRACKED, CUSTOMER_COLUMNS, "customers"))):
+        for _, documents, null_keys in loaded:
+            metrics.append((run_at, name, "non_null_key", documents - null_keys, null_keys))
     products_path = _lake(lake, "silver", "silver_products")
-    product_rows = silver.product_rows(spark.read.parquet(bronze_products))
+    if path_exists(spark, bronze_products):
+        product_rows = silver.product_rows(spark.read.parquet(bronze_products))
+    else:
+        product_rows = spark.createDataFrame([], silver.PRODUCT_SCHEMA)
     rules = quality.TABLE_RULES["silver_products"]
     watched, obs = quality.observed(product_rows, "silver_products", rules)
     quality.expect_or_drop(watched, rules).write.mode("overwrite").parquet(products_path)
     metrics += _metrics_rows(run_at, "silver_products", rules, obs.get)
 
-    stores = spark.read.parquet(bronze["stores"]).select(
+    stores = landing.read_bronze(spark, bronze["stores"],
+                                 landing.bronze_csv_schema("stores")).select(
         "store_id", "region_id", "store_name", "store_type", "store_city", "store_state",
         "store_phone", F.col("_source_file_name").alias("source_file"),
         F.col("_file_arrived_at").alias("file_arrived_at"), "line_no")
     rules = quality.TABLE_RULES["silver_stores"]
     watched, obs = quality.observed(stores, "silver_stores", rules)
-    silver.silver_stores(watched, spark.read.parquet(bronze["regions"])) \
+    regions = landing.read_bronze(spark, bronze["regions"],
+                                  landing.bronze_csv_schema("regions"))
+    silver.silver_stores(watched, regions) \
         .write.mode("overwrite").parquet(_lake(lake, "silver", "silver_stores"))
     metrics += _metrics_rows(run_at, "silver_stores", rules, obs.get)
 
@@ -139,30 +146,39 @@ def run_refresh(spark: SparkSession, paths: LandingPaths, lake: str) -> None:
                                _lake(lake, "silver", "silver_orders"),
                                _lake(lake, "silver", "silver_transactions"),
                                _lake(lake, "silver", "silver_inventory"))
-    runs = refresh_silver(spark, silver_paths, spark.read.parquet(products_path))
+    catalog = spark.read.schema(silver.PRODUCT_SCHEMA).parquet(products_path)
+    runs = refresh_silver(spark, silver_paths, catalog)
     for name, run in runs.items():
-        for observed in run.observed.values():
-            if "unknown_products" in observed:
-                metrics.append((run_at, name, "known_product", 0,
-                                int(observed["unknown_products"])))
-
-    update_store_history(spark, bronze["stores"], _lake(lake, "history", "stores"),
-                         _lake(lake, "history", "stores_checkpoint"))
-
-    _write_gold(spark, lake, silver_paths, bronze["calendar"])
+        counters = run.observed.get(f"{name}_rules", {})
+        metrics += _metrics_rows(run_at, name, quality.TABLE_RULES[name], counters)
+        unknown = run.observed.get(f"{name}_unknown_products", {}).get("unknown_products")
+        if unknown is not None:
+            metrics.append((run_at, name, "known_product", None, int(unknown)))
+
+    stores_run = update_store_history(spark, bronze["stores"],
+                                      _lake(lake, "history", "stores"),
+                                      _lake(lake, "history", "stores_checkpoint"))
+    null_stores = stores_run.observed.get("store_null_keys", {}).get("null_key_rows")
+    if null_stores is not None:
+        metrics.append((run_at, "scd2_stores", "non_null_key",
+                        stores_run.rows - int(null_stores), int(null_stores)))
+
+    _write_gold(spark, lake, read_silver(spark, silver_paths, catalog), bronze["calendar"])
     spark.createDataFrame(metrics, "run_at timestamp, dataset string, rule string, "
                                    "passed_records bigint, failed_records bigint") \
         .write.mode("append").parquet(_lake(lake, "quality", "rule_metrics"))
 
 
-def _write_gold(spark: SparkSession, lake: str, paths: SilverPaths, calendar: str) -> None:
-    sales = gold.union_channels(spark.read.parquet(paths.silver_transactions),
-                                spark.read.parquet(paths.silver_orders))
+def _write_gold(spark: SparkSession, lake: str, silver_tables: dict[str, DataFrame],
+                calendar: str) -> None:
+    sales = gold.union_channels(silver_tables["silver_transactions"],
+                                silver_tables["silver_orders"])
     tables = {
         "fact_sales": gold.fact_sales(sales),
-        "fact_inventory": gold.fact_inventory(spark.read.parquet(paths.silver_inventory)),
-        "dim_calendar": gold.dim_calendar(spark.read.parquet(calendar)),
+        "fact_inventory": gold.fact_inventory(silver_tables["silver_inventory"]),
     }
+    tables["dim_calendar"] = gold.dim_calendar(
+        landing.read_bronze(spark, calendar, landing.bronze_csv_schema("calendar")))
     for name in ("products", "customers", "stores"):
         current = current_history(spark, _lake(lake, "history", name))
         if current is not None:

@@ -76,15 +76,29 @@ def drop_rate(passed: Column, failed: Column) -> Column:
                                 F.nullif(total, F.lit(0))), 2).cast("double")
 
 
+def rule_counters(rules: tuple[str, ...] | list[str]) -> list[Column]:
+    """``count_if`` counters of passed (``p_<rule>``) and failed (``f_<rule>``) rows."""
+    out = []
+    for r in rules:
+        out.append(F.count_if(rule_passes(r)).alias(f"p_{r}"))
+        out.append(F.count_if(~rule_passes(r)).alias(f"f_{r}"))
+    return out
+
+
+def checked(df: DataFrame, rules: tuple[str, ...] | list[str],
+            observe_as: str | None = None) -> DataFrame:
+    """``expect_or_drop``, optionally counting passed and failed rows per rule
+    under the observation name ``observe_as`` (batch or streaming)."""
+    if observe_as:
+        df = df.observe(observe_as, *rule_counters(rules))
+    return expect_or_drop(df, rules)
+
+
 def observed(df: DataFrame, dataset: str, rules: tuple[str, ...] | list[str]
              ) -> tuple[DataFrame, Observation]:
     """Attach rule counters to ``df``; they are filled by the action that writes it."""
     obs = Observation(f"quality_{dataset}")
-    exprs = []
-    for r in rules:
-        exprs.append(F.count_if(rule_passes(r)).alias(f"p_{r}"))
-        exprs.append(F.count_if(~rule_passes(r)).alias(f"f_{r}"))
-    return df.observe(obs, *exprs), obs
+    return df.observe(obs, *rule_counters(rules)), obs
 
 
 def observation_rows(dataset: str, rules: tuple[str, ...] | list[str],

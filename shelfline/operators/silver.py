@@ -9,17 +9,27 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shelfline.functions.columns import id_text
 from shelfline.functions.dates import business_timestamp, order_timestamp
 from shelfline.functions.messages import parse_json_object
 from shelfline.operators.joins import bounded_broadcast
-from shelfline.operators.quality import TABLE_RULES, expect_or_drop
+from shelfline.operators.quality import TABLE_RULES, checked, expect_or_drop
 from shelfline.schemas import INVENTORY_PAYLOAD, ORDER_PAYLOAD
 
 PRODUCT_COLUMNS = ("_id", "product_id", "product_sku", "product_name", "product_brand",
                    "product_retail_price", "product_cost", "product_weight", "recyclable")
 
+#: Schema of silver product rows (ids as text).
+PRODUCT_SCHEMA = T.StructType([
+    T.StructField("_id", T.StringType()), T.StructField("product_id", T.StringType()),
+    T.StructField("product_sku", T.StringType()), T.StructField("product_name", T.StringType()),
+    T.StructField("product_brand", T.StringType()),
+    T.StructField("product_retail_price", T.DoubleType()),
+    T.StructField("product_cost", T.DoubleType()), T.StructField("product_weight", T.DoubleType()),
+    T.StructField("recyclable", T.BooleanType())])
+
 
 def newest_export(docs: DataFrame) -> DataFrame:
     """Documents of the export with the highest ``snapshot_no``."""
@@ -68,14 +78,16 @@ def resolve_order_date(orders: DataFrame, ingested_at: Column) -> DataFrame:
 
 def silver_orders(messages: DataFrame, products: DataFrame, ingested_at: Column | None = None,
                   broadcast_products: bool = True,
-                  count_unknown_as: str | None = None) -> DataFrame:
+                  count_unknown_as: str | None = None,
+                  count_rules_as: str | None = None) -> DataFrame:
     """Order messages inner-joined to clean products, priced at the message's price.
 
     Unparseable messages and orders of unknown products are dropped, then
     rows failing ``valid_quantity`` or ``valid_customer_id``. Redeliveries
     stay. ``ingested_at`` defaults to the messages' own ``_ingested_at``.
     With ``count_unknown_as`` the orders dropped for an unknown product are
-    counted (``unknown_products``) under that observation name.
+    counted (``unknown_products``) under that observation name, and with
+    ``count_rules_as`` the passed and failed rows of each rule.
     """
     catalog = catalog_for_join(products).withColumn("__known", F.lit(True))
     if broadcast_products:
@@ -90,7 +102,7 @@ def silver_orders(messages: DataFrame, products: DataFrame, ingested_at: Column
         joined = joined.where(F.col("__known"))
     else:
         joined = orders.join(catalog, "product_id", "inner")
-    return expect_or_drop(joined, TABLE_RULES["silver_orders"]).select(
+    return checked(joined, TABLE_RULES["silver_orders"], count_rules_as).select(
         "order_id", "customer_id", "store_id", "product_id", "quantity", "unit_price",
         (F.col("quantity") * F.col("unit_price")).alias("total_amount"),
         "order_date", "stock_date", "event_timestamp", "product_name", "product_brand",
@@ -122,7 +134,8 @@ def standardize_transactions(pos: DataFrame, keep: tuple[str, ...] = ()) -> Data
 
 def silver_transactions(pos: DataFrame, products: DataFrame, ingested_at: Column | None = None,
                         broadcast_products: bool = True,
-                        count_unknown_as: str | None = None) -> DataFrame:
+                        count_unknown_as: str | None = None,
+                        count_rules_as: str | None = None) -> DataFrame:
     """Point-of-sale lines left-joined to clean products and priced from the catalog.
 
     No catalog match leaves a NULL price and an amount of 0; rows failing
@@ -138,7 +151,7 @@ def silver_transactions(pos: DataFrame, products: DataFrame, ingested_at: Column
     std = standardize_transactions(pos.withColumn("__ingested_at", load_time),
                                    keep=("__ingested_at",))
     joined = std.join(catalog, "product_id", "left")
-    kept = expect_or_drop(joined, TABLE_RULES["silver_transactions"])
+    kept = checked(joined, TABLE_RULES["silver_transactions"], count_rules_as)
     if count_unknown_as:
         kept = kept.observe(count_unknown_as,
                             F.count_if(F.col("__known").isNull()).alias("unknown_products"))
@@ -166,7 +179,8 @@ def parse_inventory_events(messages: DataFrame, keep: tuple[str, ...] = ()) -> D
                     "partition", "offset", *keep))
 
 
-def silver_inventory(messages: DataFrame, ingested_at: Column | None = None) -> DataFrame:
+def silver_inventory(messages: DataFrame, ingested_at: Column | None = None,
+                     count_rules_as: str | None = None) -> DataFrame:
     """Inventory readings, dropping a NULL or negative stock (``valid_stock_count``).
 
     ``ingested_at`` defaults to the messages' own ``_ingested_at``.
@@ -174,8 +188,8 @@ def silver_inventory(messages: DataFrame, ingested_at: Column | None = None) ->
     load_time = ingested_at if ingested_at is not None else F.col("_ingested_at")
     readings = parse_inventory_events(messages.withColumn("__ingested_at", load_time),
                                       keep=("__ingested_at",))
-    return expect_or_drop(readings.withColumnRenamed("__ingested_at", "_ingested_at"),
-                          TABLE_RULES["silver_inventory"])
+    return checked(readings.withColumnRenamed("__ingested_at", "_ingested_at"),
+                   TABLE_RULES["silver_inventory"], count_rules_as)
 
 
 def silver_stores(stores: DataFrame, regions: DataFrame) -> DataFrame:

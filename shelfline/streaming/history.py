@@ -13,11 +13,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from shelfline.functions.columns import id_text
+from shelfline.sources.paths import partition_values
 from shelfline.operators.history import (
     STORE_COLUMNS, STORE_KEY, STORE_TRACKED, scd2_from_changes)
+from shelfline.streaming.landing import bronze_csv_schema
 from shelfline.streaming.sinks import StreamRun, run_summary, table_stream
 
 #: Sequence and tie-break columns of the store change lines in bronze.
@@ -26,17 +27,8 @@ STORE_TIE_BREAK = "line_no"
 
 
 def history_versions(spark: SparkSession, root: str) -> list[int]:
-    """Version numbers present under a history folder (from the file listing)."""
-    try:
-        files = spark.read.schema("__unused string").parquet(root).inputFiles()
-    except AnalysisException:
-        return []
-    versions = set()
-    for path in files:
-        for part in path.split("/"):
-            if part.startswith("version="):
-                versions.add(int(part.split("=", 1)[1]))
-    return sorted(versions)
+    """Version numbers present under a history folder."""
+    return sorted(int(v) for v in partition_values(spark, root, "version"))
 
 
 def current_history(spark: SparkSession, root: str) -> DataFrame | None:
@@ -51,13 +43,14 @@ def update_store_history(spark: SparkSession, bronze_stores: str, history_root:
                          checkpoint: str) -> StreamRun:
     """Apply the store lines that arrived since the last run to the history."""
     root = history_root.rstrip("/")
+    schema = bronze_csv_schema("stores")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         touched = (batch.where(F.col(STORE_KEY).isNotNull())
                    .select(id_text(STORE_KEY).alias(STORE_KEY)).distinct())
         if touched.isEmpty():
             return
-        log = spark.read.parquet(bronze_stores)
+        log = spark.read.schema(schema).parquet(bronze_stores)
         log = log.join(touched, id_text(log[STORE_KEY]) == touched[STORE_KEY], "left_semi")
         rebuilt = scd2_from_changes(log, STORE_KEY, STORE_SEQUENCE, STORE_TIE_BREAK,
                                     STORE_TRACKED, STORE_COLUMNS)
@@ -68,7 +61,7 @@ def update_store_history(spark: SparkSession, bronze_stores: str, history_root:
             rebuilt = kept.unionByName(rebuilt)
         rebuilt.write.mode("overwrite").parquet(f"{root}/version={batch_id}")
 
-    stream = table_stream(spark, bronze_stores).observe(
+    stream = table_stream(spark, bronze_stores, schema).observe(
         "store_null_keys", F.count_if(F.col(STORE_KEY).isNull()).alias("null_key_rows"))
     query = (stream.writeStream.foreachBatch(apply)
              .option("checkpointLocation", checkpoint)

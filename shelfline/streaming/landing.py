@@ -12,7 +12,9 @@ from pyspark.sql import types as T
 
 from shelfline.functions.messages import parse_json_object
 from shelfline.schemas import (
-    CALENDAR_CSV, INVENTORY_PAYLOAD, ORDER_PAYLOAD, POS_CSV, REGIONS_CSV, RETURNS_CSV, STORES_CSV)
+    CALENDAR_CSV, INVENTORY_PAYLOAD, MESSAGE_ENVELOPE, ORDER_PAYLOAD, POS_CSV, REGIONS_CSV,
+    RETURNS_CSV, STORES_CSV)
+from shelfline.sources.paths import path_exists
 from shelfline.sources.files import csv_stream, lineage_columns, message_stream, read_csv_rescued
 from shelfline.streaming.sinks import StreamRun, append_stream
 
@@ -34,6 +36,31 @@ CSV_SCHEMAS = {
     "returns": RETURNS_CSV,
 }
 
+#: Lineage columns added to every file-based bronze row.
+FILE_LINEAGE = T.StructType([
+    T.StructField("_ingested_at", T.TimestampType()),
+    T.StructField("_source_file", T.StringType()),
+    T.StructField("_source_file_name", T.StringType()),
+    T.StructField("_file_arrived_at", T.TimestampType()),
+])
+
+#: Schema of a bronze topic table: the envelope and its load time.
+BRONZE_MESSAGES = T.StructType(list(MESSAGE_ENVELOPE.fields)
+                               + [T.StructField("_ingested_at", T.TimestampType())])
+
+
+def bronze_csv_schema(source: str) -> T.StructType:
+    """Schema of the bronze table of a CSV source: its columns plus lineage."""
+    return T.StructType(list(CSV_SCHEMAS[source].fields) + list(FILE_LINEAGE.fields))
+
+
+def read_bronze(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A bronze table read with its declared schema; empty until it has had input."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 #: Payload fields that are ids and land as numbers in the typed tables.
 TYPED_ID_FIELDS = ("product_id", "customer_id", "store_id")
 

@@ -15,6 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.operators import silver
+from shelfline.sources.paths import path_exists
+from shelfline.streaming.landing import BRONZE_MESSAGES, bronze_csv_schema
 from shelfline.streaming.sinks import StreamRun, append_stream, table_stream
 
 SILVER_TABLES = ("silver_orders", "silver_transactions", "silver_inventory")
@@ -32,15 +34,46 @@ class SilverPaths:
     silver_inventory: str
 
 
+def silver_schemas(spark: SparkSession, products: DataFrame) -> dict[str, object]:
+    """Schemas of the three silver tables (planned over empty inputs, nothing runs)."""
+    messages = spark.createDataFrame([], BRONZE_MESSAGES)
+    pos = spark.createDataFrame([], bronze_csv_schema("transactions"))
+    return {
+        "silver_orders": silver.silver_orders(messages, products,
+                                              broadcast_products=False).schema,
+        "silver_transactions": silver.silver_transactions(pos, products,
+                                                          broadcast_products=False).schema,
+        "silver_inventory": silver.silver_inventory(messages).schema,
+    }
+
+
+def read_silver(spark: SparkSession, paths: SilverPaths, products: DataFrame
+                ) -> dict[str, DataFrame]:
+    """The three silver tables, read with their schemas (empty until filled)."""
+    schemas = silver_schemas(spark, products)
+    out = {}
+    for name, schema in schemas.items():
+        path = getattr(paths, name)
+        out[name] = (spark.read.schema(schema).parquet(path) if path_exists(spark, path)
+                     else spark.createDataFrame([], schema))
+    return out
+
+
 def refresh_silver(spark: SparkSession, paths: SilverPaths, products: DataFrame
                    ) -> dict[str, StreamRun]:
     """Drain the three bronze streams into their silver tables and stop."""
-    orders = silver.silver_orders(table_stream(spark, paths.bronze_orders), products,
-                                  count_unknown_as="silver_orders_unknown_products")
+    orders = silver.silver_orders(table_stream(spark, paths.bronze_orders, BRONZE_MESSAGES),
+                                  products,
+                                  count_unknown_as="silver_orders_unknown_products",
+                                  count_rules_as="silver_orders_rules")
     pos = silver.silver_transactions(
-        table_stream(spark, paths.bronze_transactions), products,
-        count_unknown_as="silver_transactions_unknown_products")
-    inventory = silver.silver_inventory(table_stream(spark, paths.bronze_inventory))
+        table_stream(spark, paths.bronze_transactions, bronze_csv_schema("transactions")),
+        products,
+        count_unknown_as="silver_transactions_unknown_products",
+        count_rules_as="silver_transactions_rules")
+    inventory = silver.silver_inventory(table_stream(spark, paths.bronze_inventory,
+                                                     BRONZE_MESSAGES),
+                                        count_rules_as="silver_inventory_rules")
     return {
         "silver_orders": append_stream(orders, paths.silver_orders),
         "silver_transactions": append_stream(pos, paths.silver_transactions),

@@ -76,10 +76,13 @@ def read_table(spark: SparkSession, table_path: str) -> DataFrame:
     return spark.read.parquet(table_path)
 
 
-def table_stream(spark: SparkSession, table_path: str, like: DataFrame | None = None,
+def table_stream(spark: SparkSession, table_path: str, schema=None,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Rows appended to a table after the reading query's checkpoint position."""
-    schema = (like if like is not None else spark.read.parquet(table_path)).schema
+    """Rows appended to a table after the reading query's checkpoint position.
+
+    Without ``schema`` the table's own schema is read from its files.
+    """
+    schema = schema if schema is not None else spark.read.parquet(table_path).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
