@@ -156,3 +156,28 @@ def top_stores(sales: DataFrame, stores: DataFrame, n: int = 10) -> DataFrame:
             .orderBy(F.col("regional_rank"), F.col("store_name").asc_nulls_first(),
                      F.col("store_city").asc_nulls_first())
             .drop("rev"))
+
+
+def return_rates(returns: DataFrame, sales: DataFrame) -> DataFrame:
+    """Returned against sold units per store and product that has returns.
+
+    Return lines without a product, store or quantity are left out; sold
+    units come from the daily sales fact (0 when the pair sold nothing), and
+    the rate is NULL when nothing was sold. Both sides are aggregated to one
+    row per pair before they are joined.
+    """
+    returned = (returns.where(F.col("product_id").isNotNull() & F.col("store_id").isNotNull()
+                              & F.col("quantity").isNotNull())
+                .groupBy(F.col("store_id").cast("string").alias("store_id"),
+                         F.col("product_id").cast("string").alias("product_id"))
+                .agg(F.sum("quantity").cast("bigint").alias("returned_units")))
+    sold = (sales.groupBy("store_id", "product_id")
+            .agg(F.sum("total_units_sold").cast("bigint").alias("units_sold")))
+    joined = returned.join(sold, ["store_id", "product_id"], "left")
+    units_sold = F.coalesce(F.col("units_sold"), F.lit(0)).cast("bigint")
+    rate = F.round(F.try_divide(F.col("returned_units").cast("decimal(38,0)") * 100,
+                                F.nullif(units_sold, F.lit(0)).cast("decimal(38,0)")), 2)
+    return (joined.select("store_id", "product_id", "returned_units",
+                          units_sold.alias("units_sold"),
+                          rate.cast("double").alias("return_rate_pct"))
+            .orderBy(F.col("return_rate_pct").desc_nulls_last(), "store_id", "product_id"))

@@ -167,6 +167,12 @@ def top_stores(spark: SparkSession, root: str) -> DataFrame:
     return dashboards.top_stores(fact_sales(spark, root), dim_stores(spark, root))
 
 
+def return_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Returned against sold units per store and product with returns."""
+    return dashboards.return_rates(read_raw(spark, root, "return_records"),
+                                   fact_sales(spark, root))
+
+
 def unmatched_product_sales(spark: SparkSession, root: str) -> DataFrame:
     """Sales whose product is missing from the clean catalog, per channel."""
     catalog = silver_products(spark, root).select("product_id").distinct()
@@ -554,3 +560,20 @@ FROM standardized s
 WHERE quantity > 0 AND product_id IS NOT NULL
   AND NOT EXISTS (SELECT 1 FROM clean_products p WHERE p.product_id = s.product_id)
 """)
+
+RETURN_RATES_SQL = SALES_CHAIN + """,
+returned AS (
+  SELECT CAST(store_id AS VARCHAR) AS store_id, CAST(product_id AS VARCHAR) AS product_id,
+         CAST(sum(quantity) AS BIGINT) AS returned_units
+  FROM return_records
+  WHERE product_id IS NOT NULL AND store_id IS NOT NULL AND quantity IS NOT NULL
+  GROUP BY ALL),
+sold AS (
+  SELECT store_id, product_id, CAST(sum(total_units_sold) AS BIGINT) AS units_sold
+  FROM fact_sales GROUP BY ALL)
+SELECT r.store_id, r.product_id, r.returned_units,
+       CAST(COALESCE(s.units_sold, 0) AS BIGINT) AS units_sold,
+       CAST(round(CAST(r.returned_units AS DECIMAL(38,6)) * 100
+                  / nullif(COALESCE(s.units_sold, 0), 0), 2) AS DOUBLE) AS return_rate_pct
+FROM returned r LEFT JOIN sold s ON r.store_id = s.store_id AND r.product_id = s.product_id
+"""

@@ -37,6 +37,7 @@ CASES = {
     "top_stores": (retail.top_stores, retail.TOP_STORES_SQL),
     "unmatched_product_sales": (retail.unmatched_product_sales,
                                 retail.UNMATCHED_PRODUCT_SALES_SQL),
+    "return_rates": (retail.return_rates, retail.RETURN_RATES_SQL),
     "expectation_metrics": (landing.expectation_metrics, landing.EXPECTATION_METRICS_SQL),
     "table_row_counts": (landing.table_row_counts, landing.TABLE_ROW_COUNTS_SQL),
     "file_record_counts": (landing.file_record_counts, landing.FILE_RECORD_COUNTS_SQL),
