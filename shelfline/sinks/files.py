@@ -6,13 +6,12 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 #: CSV options that round-trip text, NULLs, NaN and microsecond timestamps:
-#: RFC 4180 quoting, NULL as an empty field and an empty text quoted.
+#: RFC 4180 quoting and NULL as an empty field (Spark quotes an empty text).
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
     "nullValue": "",
-    "emptyValue": '""',
     "nanValue": "NaN",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "ignoreLeadingWhiteSpace": "false",
@@ -21,6 +20,21 @@ CSV_OPTIONS = {
 }
 
 
+#: Stand-in for a quoted empty field while reading back: Spark writes NULL as
+#: an empty field and empty text as a quoted empty field, but reads both as
+#: its NULL value unless the quoted one is given another value.
+_EMPTY_TEXT = "\u0000"
+
+
+def read_exported_csv(spark, path: str, schema) -> DataFrame:
+    """Read CSV written by ``export_csv`` with its schema; NULL and empty text stay apart."""
+    raw = (spark.read.schema(schema).options(**CSV_OPTIONS).option("emptyValue", _EMPTY_TEXT)
+           .option("multiLine", "true").option("mode", "FAILFAST").csv(path))
+    return raw.select(*[
+        F.when(F.col(f.name) == _EMPTY_TEXT, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if f.dataType.simpleString() == "string" else F.col(f.name) for f in schema.fields])
+
+
 def export_csv(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as header CSV files under ``path`` and read them back.
 
@@ -30,8 +44,7 @@ def export_csv(df: DataFrame, path: str) -> DataFrame:
     obs = Observation("csv_export")
     df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists") \
         .options(**CSV_OPTIONS).csv(path)
-    back = (df.sparkSession.read.schema(df.schema).options(**CSV_OPTIONS)
-            .option("multiLine", "true").option("mode", "FAILFAST").csv(path))
+    back = read_exported_csv(df.sparkSession, path, df.schema)
     written = obs.get["rows"]
     read = back.count()
     if read != written:
