@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from shelfline.sinks.versions import committed, version_path, write_version
 from shelfline.sources.files import read_documents
 
 #: Source system stamped on document rows.
@@ -27,17 +28,27 @@ def load_snapshot(spark: SparkSession, export_path: str, table_path: str, key: s
                   snapshot_no: int, collection: str) -> DataFrame:
     """Replace the bronze table with one export, unless the export is empty.
 
-    Returns one row: ``collection, snapshot_no, documents, null_keys`` (zero
-    documents when the export was empty and the table was left alone).
+    The export becomes version ``snapshot_no`` of the table (the newest
+    version is the table's content); loading the same export again changes
+    nothing. Returns one row: ``collection, snapshot_no, documents,
+    null_keys`` (zero documents when the export was empty and the table was
+    left alone).
     """
-    rows = bronze_documents(spark, export_path, key)
     documents = null_keys = 0
-    if not rows.isEmpty():
-        obs = Observation(f"load_{collection}")
-        rows.observe(obs, F.count(F.lit(1)).alias("documents"),
-                     F.count_if(F.col(key).isNull()).alias("null_keys")) \
-            .write.mode("overwrite").parquet(table_path)
-        documents, null_keys = int(obs.get["documents"]), int(obs.get["null_keys"])
+    folder = version_path(table_path, snapshot_no)
+    if committed(spark, folder):
+        stats = spark.read.parquet(folder).agg(
+            F.count(F.lit(1)).alias("documents"),
+            F.count_if(F.col(key).isNull()).alias("null_keys")).first()
+        documents, null_keys = int(stats["documents"]), int(stats["null_keys"])
+    else:
+        rows = bronze_documents(spark, export_path, key)
+        if not rows.isEmpty():
+            obs = Observation(f"load_{collection}")
+            write_version(rows.observe(obs, F.count(F.lit(1)).alias("documents"),
+                                       F.count_if(F.col(key).isNull()).alias("null_keys")),
+                          table_path, snapshot_no)
+            documents, null_keys = int(obs.get["documents"]), int(obs.get["null_keys"])
     return spark.createDataFrame(
         [(collection, int(snapshot_no), documents, null_keys)],
         "collection string, snapshot_no int, documents bigint, null_keys bigint")

@@ -27,7 +27,8 @@ from pyspark.sql import functions as F
 
 from shelfline.jobs.documents import load_snapshot
 from shelfline.operators import gold, history, quality, silver
-from shelfline.sources.paths import partition_values, path_exists
+from shelfline.sinks.versions import read_latest, write_version
+from shelfline.sources.paths import partition_values
 from shelfline.operators.history import (
     CUSTOMER_COLUMNS, CUSTOMER_KEY, CUSTOMER_TRACKED, PRODUCT_COLUMNS, PRODUCT_KEY,
     PRODUCT_TRACKED)
@@ -80,14 +81,14 @@ def _apply_exports(spark: SparkSession, folder: str, bronze: str, history_root:
         if summary["documents"] == 0:
             continue
         loaded.append((number, summary["documents"], summary["null_keys"]))
-        docs = spark.read.parquet(bronze)
+        docs = read_latest(spark, bronze)
         previous = current_history(spark, history_root)
         if previous is None:
             updated = history.scd2_from_snapshots(docs.withColumn("snapshot_no", F.lit(number)),
                                                   key, tracked, columns)
         else:
             updated = history.apply_snapshot(previous, docs, number, key, tracked, columns)
-        updated.write.mode("overwrite").parquet(f"{history_root}/version={number}")
+        write_version(updated, history_root, number)
     return loaded
 
 
@@ -120,13 +121,12 @@ def run_refresh(spark: SparkSession, paths: LandingPaths, lake: str) -> None:
         for _, documents, null_keys in loaded:
             metrics.append((run_at, name, "non_null_key", documents - null_keys, null_keys))
     products_path = _lake(lake, "silver", "silver_products")
-    if path_exists(spark, bronze_products):
-        product_rows = silver.product_rows(spark.read.parquet(bronze_products))
-    else:
-        product_rows = spark.createDataFrame([], silver.PRODUCT_SCHEMA)
+    bronze_product_rows = read_latest(spark, bronze_products)
+    product_rows = (silver.product_rows(bronze_product_rows) if bronze_product_rows is not None
+                    else spark.createDataFrame([], silver.PRODUCT_SCHEMA))
     rules = quality.TABLE_RULES["silver_products"]
     watched, obs = quality.observed(product_rows, "silver_products", rules)
-    quality.expect_or_drop(watched, rules).write.mode("overwrite").parquet(products_path)
+    write_version(quality.expect_or_drop(watched, rules), products_path)
     metrics += _metrics_rows(run_at, "silver_products", rules, obs.get)
 
     stores = landing.read_bronze(spark, bronze["stores"],
@@ -138,15 +138,14 @@ def run_refresh(spark: SparkSession, paths: LandingPaths, lake: str) -> None:
     watched, obs = quality.observed(stores, "silver_stores", rules)
     regions = landing.read_bronze(spark, bronze["regions"],
                                   landing.bronze_csv_schema("regions"))
-    silver.silver_stores(watched, regions) \
-        .write.mode("overwrite").parquet(_lake(lake, "silver", "silver_stores"))
+    write_version(silver.silver_stores(watched, regions), _lake(lake, "silver", "silver_stores"))
     metrics += _metrics_rows(run_at, "silver_stores", rules, obs.get)
 
     silver_paths = SilverPaths(bronze_orders, bronze_inventory, bronze["transactions"],
                                _lake(lake, "silver", "silver_orders"),
                                _lake(lake, "silver", "silver_transactions"),
                                _lake(lake, "silver", "silver_inventory"))
-    catalog = spark.read.schema(silver.PRODUCT_SCHEMA).parquet(products_path)
+    catalog = read_latest(spark, products_path, silver.PRODUCT_SCHEMA)
     runs = refresh_silver(spark, silver_paths, catalog)
     for name, run in runs.items():
         counters = run.observed.get(f"{name}_rules", {})
@@ -184,11 +183,11 @@ def _write_gold(spark: SparkSession, lake: str, silver_tables: dict[str, DataFra
         if current is not None:
             tables[f"dim_{name}"] = history.current_dimension(current)
     for name, df in tables.items():
-        df.write.mode("overwrite").parquet(_lake(lake, "gold", name))
+        write_version(df, _lake(lake, "gold", name))
 
 
 def read_gold(spark: SparkSession, lake: str, name: str) -> DataFrame:
-    """A gold table written by the refresh."""
-    return spark.read.parquet(_lake(lake, "gold", name))
+    """The newest version of a gold table written by the refresh."""
+    return read_latest(spark, _lake(lake, "gold", name))
 
 

@@ -42,7 +42,7 @@ def step_audit_records(spark: SparkSession, root: str, user: str = "system") ->
     target = work_path(spark, "silver-products")
 
     def write(df: DataFrame) -> None:
-        df.write.mode("overwrite").parquet(target)
+        df.write.mode("errorifexists").parquet(target)
 
     audited_write(retail.silver_products(spark, root), write, audit_table,
                   pipeline="medallion_run", step="write_products", environment="prod",

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.schemas import AUDIT_LOG, AUDIT_PARTITIONS, AUDIT_REQUIRED
+from shelfline.sinks.versions import write_version
 
 
 def _quote(text: str) -> str:
@@ -19,15 +20,16 @@ def _quote(text: str) -> str:
 
 def write_table(df: DataFrame, name: str, path: str, comment: str | None = None,
                 properties: dict[str, str] | None = None) -> DataFrame:
-    """Replace table ``name`` (stored at ``path``) whole with ``df``.
+    """Replace table ``name`` (stored under ``path``) whole with ``df``.
 
-    The data is written with overwrite, so writing twice leaves one copy.
-    The table carries ``comment`` and ``properties``.
+    Each replacement is a new committed version folder and the catalog entry
+    is pointed at it, so writing twice leaves one copy visible and nothing
+    is deleted. The table carries ``comment`` and ``properties``.
     """
     spark = df.sparkSession
-    df.write.mode("overwrite").parquet(path)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION {_quote(path)}")
-    spark.sql(f"ALTER TABLE {name} SET LOCATION {_quote(path)}")
+    folder = write_version(df, path)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION {_quote(folder)}")
+    spark.sql(f"ALTER TABLE {name} SET LOCATION {_quote(folder)}")
     props = dict(properties or {})
     if comment is not None:
         props["comment"] = comment

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.functions.columns import id_text
-from shelfline.sources.paths import partition_values
+from shelfline.sinks.versions import read_latest, version_path, versions, write_version
 from shelfline.operators.history import (
     STORE_COLUMNS, STORE_KEY, STORE_TRACKED, scd2_from_changes)
 from shelfline.streaming.landing import bronze_csv_schema
@@ -27,16 +27,13 @@ STORE_TIE_BREAK = "line_no"
 
 
 def history_versions(spark: SparkSession, root: str) -> list[int]:
-    """Version numbers present under a history folder."""
-    return sorted(int(v) for v in partition_values(spark, root, "version"))
+    """Committed version numbers of a history folder."""
+    return versions(spark, root)
 
 
 def current_history(spark: SparkSession, root: str) -> DataFrame | None:
-    """The newest version of a history, or None when there is none yet."""
-    versions = history_versions(spark, root)
-    if not versions:
-        return None
-    return spark.read.parquet(f"{root.rstrip('/')}/version={versions[-1]}")
+    """The newest committed version of a history, or None when there is none yet."""
+    return read_latest(spark, root)
 
 
 def update_store_history(spark: SparkSession, bronze_stores: str, history_root: str,
@@ -56,10 +53,10 @@ def update_store_history(spark: SparkSession, bronze_stores: str, history_root:
                                     STORE_TRACKED, STORE_COLUMNS)
         previous = [v for v in history_versions(spark, root) if v < batch_id]
         if previous:
-            kept = spark.read.parquet(f"{root}/version={previous[-1]}").join(
+            kept = spark.read.parquet(version_path(root, previous[-1])).join(
                 touched, STORE_KEY, "left_anti")
             rebuilt = kept.unionByName(rebuilt)
-        rebuilt.write.mode("overwrite").parquet(f"{root}/version={batch_id}")
+        write_version(rebuilt, root, batch_id)
 
     stream = table_stream(spark, bronze_stores, schema).observe(
         "store_null_keys", F.count_if(F.col(STORE_KEY).isNull()).alias("null_key_rows"))

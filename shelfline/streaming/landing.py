@@ -14,6 +14,7 @@ from shelfline.functions.messages import parse_json_object
 from shelfline.schemas import (
     CALENDAR_CSV, INVENTORY_PAYLOAD, MESSAGE_ENVELOPE, ORDER_PAYLOAD, POS_CSV, REGIONS_CSV,
     RETURNS_CSV, STORES_CSV)
+from shelfline.sinks.versions import write_version
 from shelfline.sources.paths import path_exists
 from shelfline.sources.files import csv_stream, lineage_columns, message_stream, read_csv_rescued
 from shelfline.streaming.sinks import StreamRun, append_stream
@@ -137,5 +138,4 @@ def land_with_rescue(spark: SparkSession, folder: str, schema: T.StructType,
     no line is dropped. Returns the landed table.
     """
     lines = read_csv_rescued(spark, folder, schema)
-    lines.select("*", *lineage_columns()).write.mode("overwrite").parquet(table_path)
-    return spark.read.parquet(table_path)
+    return spark.read.parquet(write_version(lines.select("*", *lineage_columns()), table_path))

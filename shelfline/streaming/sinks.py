@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfline.sinks.versions import VERSION, write_version
+
 
 @dataclass
 class StreamRun:
@@ -94,14 +96,14 @@ def read_new_rows(spark: SparkSession, table_path: str, checkpoint: str,
     """Rows appended to ``table_path`` since the previous incremental read.
 
     The read position lives in ``checkpoint``. Each micro-batch of this read
-    is written to ``output_path/batch_id=<n>`` with overwrite, so a replayed
-    batch is written again rather than twice; the rows are returned.
+    is written once to ``output_path/version=<batch id>``; a replayed batch
+    finds its folder committed and writes nothing. The rows are returned.
     """
     stream = table_stream(spark, table_path)
     out = output_path.rstrip("/")
 
     def save(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        write_version(batch, out, batch_id)
 
     query = (stream.writeStream.foreachBatch(save).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
@@ -110,4 +112,4 @@ def read_new_rows(spark: SparkSession, table_path: str, checkpoint: str,
         raise query.exception()
     if run_summary(query).rows == 0:
         return spark.createDataFrame([], stream.schema)
-    return spark.read.parquet(out).drop("batch_id")
+    return spark.read.parquet(out).drop(VERSION)

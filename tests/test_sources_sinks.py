@@ -15,6 +15,7 @@ from shelfline.operators import silver
 from shelfline.schemas import POS_CSV_STRICT
 from shelfline.session import work_path
 from shelfline.sinks.files import export_csv, inventory_messages
+from shelfline.sinks.versions import read_latest
 from shelfline.sources.files import RESCUE_COLUMN, read_csv_rescued
 
 
@@ -55,14 +56,14 @@ def test_document_numbers_unify_and_empty_export_is_skipped(spark):
     table = work_path(spark, "bronze-test")
     summary = load_snapshot(spark, export, table, "product_id", 7, "products").first()
     assert (summary.documents, summary.null_keys) == (3, 1)
-    rows = {r._id: r for r in spark.read.parquet(table).collect()}
+    rows = {r._id: r for r in read_latest(spark, table).collect()}
     assert rows["a"].product_retail_price == 2.0 and rows["b"].product_retail_price == 2.5
     assert rows["c"].product_retail_price is None
-    assert dict(spark.read.parquet(table).dtypes)["product_id"] == "bigint"
+    assert dict(read_latest(spark, table).dtypes)["product_id"] == "bigint"
     empty = work_path(spark, "export-empty")
     write_text(empty, "part-0.json", "")
     assert load_snapshot(spark, empty, table, "product_id", 8, "products").first().documents == 0
-    assert spark.read.parquet(table).count() == 3
+    assert read_latest(spark, table).count() == 3
 
 
 def test_csv_export_round_trips_awkward_values(spark):
