@@ -32,7 +32,7 @@ def write_table(df: DataFrame, name: str, path: str, comment: str | None = None,
     spark.sql(f"ALTER TABLE {name} SET LOCATION {_quote(folder)}")
     props = dict(properties or {})
     if comment is not None:
-        props["comment"] = comment
+        spark.sql(f"COMMENT ON TABLE {name} IS {_quote(comment)}")
     if props:
         assigns = ", ".join(f"{_quote(k)} = {_quote(v)}" for k, v in props.items())
         spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ({assigns})")
@@ -41,8 +41,13 @@ def write_table(df: DataFrame, name: str, path: str, comment: str | None = None,
 
 
 def table_properties(spark: SparkSession, name: str) -> dict[str, str]:
+    """A table's properties, with its comment under ``comment``."""
     rows = spark.sql(f"SHOW TBLPROPERTIES {name}").collect()
-    return {r["key"]: r["value"] for r in rows}
+    props = {r["key"]: r["value"] for r in rows}
+    description = spark.catalog.getTable(name).description
+    if description is not None:
+        props["comment"] = description
+    return props
 
 
 def ensure_audit_table(spark: SparkSession, name: str, path: str) -> None:
