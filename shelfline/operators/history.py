@@ -66,11 +66,6 @@ def snapshot_rows(docs: DataFrame, key: str, columns: tuple[str, ...]) -> DataFr
             .select(key, "snapshot_no", "__v.*"))
 
 
-def null_key_count(docs: DataFrame, key: str) -> DataFrame:
-    """Rows dropped from a history for a NULL key, as a one-row DataFrame."""
-    return docs.agg(F.count_if(F.col(key).isNull()).alias("null_key_rows"))
-
-
 def scd2_from_snapshots(docs: DataFrame, key: str, tracked: tuple[str, ...],
                         columns: tuple[str, ...]) -> DataFrame:
     """Full history from every export in ``docs`` (column ``snapshot_no``)."""

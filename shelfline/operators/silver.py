@@ -143,14 +143,15 @@ def silver_transactions(pos: DataFrame, products: DataFrame, ingested_at: Column
     ``ingested_at`` defaults to the lines' own ``_ingested_at``; with
     ``count_unknown_as`` kept lines of unknown products are counted.
     """
-    catalog = (catalog_for_join(products).withColumnRenamed("product_retail_price", "unit_price")
-               .withColumn("__known", F.lit(True)))
+    # The same catalog projection as the order join, so one broadcast serves both.
+    catalog = catalog_for_join(products).withColumn("__known", F.lit(True))
     if broadcast_products:
         catalog = bounded_broadcast(catalog)
     load_time = ingested_at if ingested_at is not None else F.col("_ingested_at")
     std = standardize_transactions(pos.withColumn("__ingested_at", load_time),
                                    keep=("__ingested_at",))
-    joined = std.join(catalog, "product_id", "left")
+    joined = std.join(catalog, "product_id", "left").withColumnRenamed(
+        "product_retail_price", "unit_price")
     kept = checked(joined, TABLE_RULES["silver_transactions"], count_rules_as)
     if count_unknown_as:
         kept = kept.observe(count_unknown_as,

@@ -96,3 +96,19 @@ def test_encoded_inventory_messages_parse_back_to_their_rows(spark):
     keys = [r.key for r in inventory_messages(readings).collect()]
     assert keys == [b"1-9", None]
     assert json.loads(inventory_messages(readings).first().value)["stock_level"] == 5
+
+
+def test_encoded_orders_parse_back_to_their_fields(spark):
+    from shelfline.sinks.files import order_messages
+
+    orders = spark.createDataFrame(
+        [("O1", "1/2/2024T03:04:05Z", "1/1/2024", "7", "9", "3", 2, 1.25,
+          dt.datetime(2024, 1, 2, 3, 4, 6))],
+        "order_id string, transaction_date string, stock_date string, product_id string, "
+        "customer_id string, store_id string, quantity int, unit_price double, "
+        "event_timestamp timestamp")
+    encoded = order_messages(orders).withColumn("partition", F.lit(0)) \
+        .withColumn("offset", F.lit(1).cast("bigint"))
+    assert encoded.first().key == b"O1"
+    back = silver.parse_order_events(encoded).drop("partition", "offset").collect()
+    assert [tuple(r) for r in back] == [tuple(r) for r in orders.collect()]
