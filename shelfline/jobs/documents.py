@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shelfline.sinks.versions import committed, version_path, write_version
 from shelfline.sources.files import read_documents
@@ -17,15 +18,21 @@ from shelfline.sources.files import read_documents
 DOCUMENT_SOURCE = "mongodb"
 
 
-def bronze_documents(spark: SparkSession, export_path: str, key: str) -> DataFrame:
-    """An export as bronze rows: flattened documents plus source system and load time."""
-    docs = read_documents(spark, export_path, keys=(key,))
+def bronze_documents(spark: SparkSession, export_path: str, key: str,
+                     schema: T.StructType | None = None) -> DataFrame:
+    """An export as bronze rows: flattened documents plus source system and load time.
+
+    With ``schema`` every declared field is present even when no document of
+    the export holds it; without it the schema is inferred from the export.
+    """
+    docs = read_documents(spark, export_path, keys=(key,), schema=schema)
     return (docs.withColumn("_source_system", F.lit(DOCUMENT_SOURCE))
             .withColumn("_ingested_at", F.current_timestamp()))
 
 
 def load_snapshot(spark: SparkSession, export_path: str, table_path: str, key: str,
-                  snapshot_no: int, collection: str) -> DataFrame:
+                  snapshot_no: int, collection: str,
+                  schema: T.StructType | None = None) -> DataFrame:
     """Replace the bronze table with one export, unless the export is empty.
 
     The export becomes version ``snapshot_no`` of the table (the newest
@@ -42,7 +49,7 @@ def load_snapshot(spark: SparkSession, export_path: str, table_path: str, key: s
             F.count_if(F.col(key).isNull()).alias("null_keys")).first()
         documents, null_keys = int(stats["documents"]), int(stats["null_keys"])
     else:
-        rows = bronze_documents(spark, export_path, key)
+        rows = bronze_documents(spark, export_path, key, schema)
         if not rows.isEmpty():
             obs = Observation(f"load_{collection}")
             write_version(rows.observe(obs, F.count(F.lit(1)).alias("documents"),

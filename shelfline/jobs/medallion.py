@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from shelfline.jobs.documents import load_snapshot
 from shelfline.operators import gold, history, quality, silver
+from shelfline.schemas import CUSTOMER_DOCUMENT, PRODUCT_DOCUMENT
 from shelfline.sinks.versions import read_latest, write_version
 from shelfline.sources.paths import partition_values
 from shelfline.operators.history import (
@@ -66,7 +67,7 @@ def export_numbers(spark: SparkSession, folder: str) -> list[int]:
 
 def _apply_exports(spark: SparkSession, folder: str, bronze: str, history_root: str,
                    key: str, tracked: tuple[str, ...], columns: tuple[str, ...],
-                   collection: str) -> list[tuple[int, int, int]]:
+                   collection: str, schema) -> list[tuple[int, int, int]]:
     """Load each export newer than the history and fold it into the history.
 
     Returns ``(export, documents, null_keys)`` per export applied; documents
@@ -77,7 +78,7 @@ def _apply_exports(spark: SparkSession, folder: str, bronze: str, history_root:
     last = applied[-1] if applied else 0
     for number in [n for n in export_numbers(spark, folder) if n > last]:
         summary = load_snapshot(spark, f"{folder}/snapshot_no={number}", bronze, key, number,
-                                collection).first()
+                                collection, schema).first()
         if summary["documents"] == 0:
             continue
         loaded.append((number, summary["documents"], summary["null_keys"]))
@@ -114,10 +115,11 @@ def run_refresh(spark: SparkSession, paths: LandingPaths, lake: str) -> None:
     for name, loaded in (
             ("scd2_products", _apply_exports(
                 spark, paths.products, bronze_products, _lake(lake, "history", "products"),
-                PRODUCT_KEY, PRODUCT_TRACKED, PRODUCT_COLUMNS, "products")),
+                PRODUCT_KEY, PRODUCT_TRACKED, PRODUCT_COLUMNS, "products", PRODUCT_DOCUMENT)),
             ("scd2_customers", _apply_exports(
                 spark, paths.customers, bronze_customers, _lake(lake, "history", "customers"),
-                CUSTOMER_KEY, CUSTOMER_TRACKED, CUSTOMER_COLUMNS, "customers"))):
+                CUSTOMER_KEY, CUSTOMER_TRACKED, CUSTOMER_COLUMNS, "customers",
+                CUSTOMER_DOCUMENT))):
         for _, documents, null_keys in loaded:
             metrics.append((run_at, name, "non_null_key", documents - null_keys, null_keys))
     products_path = _lake(lake, "silver", "silver_products")

@@ -105,6 +105,35 @@ RETURNS_CSV = T.StructType([
     T.StructField("quantity", T.IntegerType()),
 ])
 
+# Product and customer documents as exported. Numbers are read as doubles
+# (the document store keeps one numeric type); the key is narrowed to bigint
+# on load. Values JSON cannot hold, such as the export time, arrive as text.
+PRODUCT_DOCUMENT = T.StructType([
+    T.StructField("_id", T.StringType()),
+    T.StructField("exported_at", T.StringType()),
+    T.StructField("product_id", T.DoubleType()),
+    T.StructField("product_sku", T.StringType()),
+    T.StructField("product_name", T.StringType()),
+    T.StructField("product_brand", T.StringType()),
+    T.StructField("product_retail_price", T.DoubleType()),
+    T.StructField("product_cost", T.DoubleType()),
+    T.StructField("product_weight", T.DoubleType()),
+    T.StructField("recyclable", T.BooleanType()),
+])
+
+CUSTOMER_DOCUMENT = T.StructType([
+    T.StructField("_id", T.StringType()),
+    T.StructField("exported_at", T.StringType()),
+    T.StructField("customer_id", T.DoubleType()),
+    *[T.StructField(c, T.StringType()) for c in (
+        "first_name", "last_name", "customer_email", "customer_phone", "customer_city",
+        "customer_state_province", "customer_postal_code", "customer_country",
+        "marital_status", "yearly_income")],
+    T.StructField("total_children", T.DoubleType()),
+    T.StructField("education", T.StringType()),
+    T.StructField("member_card", T.StringType()),
+])
+
 # Column tag that marks personal data; masked for readers outside the
 # admin and compliance groups.
 PII_TAG = "PII"
