@@ -31,8 +31,8 @@ from shelfline.schemas import CUSTOMER_DOCUMENT, PRODUCT_DOCUMENT
 from shelfline.sinks.versions import read_latest, write_version
 from shelfline.sources.paths import partition_values
 from shelfline.operators.history import (
-    CUSTOMER_COLUMNS, CUSTOMER_KEY, CUSTOMER_TRACKED, PRODUCT_COLUMNS, PRODUCT_KEY,
-    PRODUCT_TRACKED)
+    CUSTOMER_COLUMNS, CUSTOMER_KEY, CUSTOMER_TRACKED, CUSTOMER_TYPES, PRODUCT_COLUMNS,
+    PRODUCT_KEY, PRODUCT_TRACKED)
 from shelfline.streaming import landing
 from shelfline.streaming.history import current_history, history_versions, update_store_history
 from shelfline.streaming.silver import SilverPaths, read_silver, refresh_silver
@@ -67,7 +67,8 @@ def export_numbers(spark: SparkSession, folder: str) -> list[int]:
 
 def _apply_exports(spark: SparkSession, folder: str, bronze: str, history_root: str,
                    key: str, tracked: tuple[str, ...], columns: tuple[str, ...],
-                   collection: str, schema) -> list[tuple[int, int, int]]:
+                   collection: str, schema, types: dict[str, str] | None = None
+                   ) -> list[tuple[int, int, int]]:
     """Load each export newer than the history and fold it into the history.
 
     Returns ``(export, documents, null_keys)`` per export applied; documents
@@ -83,6 +84,8 @@ def _apply_exports(spark: SparkSession, folder: str, bronze: str, history_root:
             continue
         loaded.append((number, summary["documents"], summary["null_keys"]))
         docs = read_latest(spark, bronze)
+        for column, type_name in (types or {}).items():
+            docs = docs.withColumn(column, F.col(column).try_cast(type_name))
         previous = current_history(spark, history_root)
         if previous is None:
             updated = history.scd2_from_snapshots(docs.withColumn("snapshot_no", F.lit(number)),
@@ -119,7 +122,7 @@ def run_refresh(spark: SparkSession, paths: LandingPaths, lake: str) -> None:
             ("scd2_customers", _apply_exports(
                 spark, paths.customers, bronze_customers, _lake(lake, "history", "customers"),
                 CUSTOMER_KEY, CUSTOMER_TRACKED, CUSTOMER_COLUMNS, "customers",
-                CUSTOMER_DOCUMENT))):
+                CUSTOMER_DOCUMENT, CUSTOMER_TYPES))):
         for _, documents, null_keys in loaded:
             metrics.append((run_at, name, "non_null_key", documents - null_keys, null_keys))
     products_path = _lake(lake, "silver", "silver_products")

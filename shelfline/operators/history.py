@@ -43,6 +43,10 @@ PRODUCT_TRACKED = ("product_retail_price", "product_cost", "product_brand")
 PRODUCT_COLUMNS = ("_id", "product_sku", "product_name", "product_brand",
                    "product_retail_price", "product_cost", "product_weight", "recyclable")
 
+#: Column types of the histories where the loaded documents differ (document
+#: loads read every number as a double).
+CUSTOMER_TYPES = {"total_children": "int"}
+
 STORE_KEY = "store_id"
 STORE_TRACKED = ("store_name", "region_id", "store_city", "store_state", "store_phone")
 STORE_COLUMNS = ("region_id", "store_name", "store_type", "store_city", "store_state",
