@@ -32,11 +32,28 @@ def raw_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+#: Raw tables whose rows need CPU-heavy parsing (JSON values, date text).
+PARSED_TABLES = ("pos_transactions", "order_topic", "inventory_topic")
+
+
 def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read raw table ``name`` from ``root``; scans prune columns and push filters.
 
     Raw times are UTC and the date parsing relies on it, so reading also
     applies the lakehouse session settings (UTC zone, adaptive execution).
+    Tables whose rows are parsed are spread over the cluster when their
+    files yield fewer scan tasks than there are cores.
     """
     apply_settings(spark)
-    return spark.read.parquet(raw_path(root, name))
+    df = spark.read.parquet(raw_path(root, name))
+    return spread(df) if name in PARSED_TABLES else df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` round-robin repartitioned over all cores when its scan has fewer
+    tasks than that (few large files or row groups); otherwise unchanged, so a
+    large input never pays an extra shuffle. Only for plain scans."""
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
