@@ -32,8 +32,13 @@ def raw_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-#: Raw tables whose rows need CPU-heavy parsing (JSON values, date text).
-PARSED_TABLES = ("pos_transactions", "order_topic", "inventory_topic")
+#: Raw tables whose rows need CPU-heavy parsing (JSON values, date text), with
+#: columns that (nearly) identify a row, used to spread them evenly.
+PARSED_TABLES = {
+    "pos_transactions": ("source_file", "line_no"),
+    "order_topic": ("partition", "offset"),
+    "inventory_topic": ("partition", "offset"),
+}
 
 
 def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -46,14 +51,16 @@ def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     """
     apply_settings(spark)
     df = spark.read.parquet(raw_path(root, name))
-    return spread(df) if name in PARSED_TABLES else df
+    return spread(df, PARSED_TABLES[name]) if name in PARSED_TABLES else df
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """``df`` round-robin repartitioned over all cores when its scan has fewer
-    tasks than that (few large files or row groups); otherwise unchanged, so a
-    large input never pays an extra shuffle. Only for plain scans."""
+def spread(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """``df`` hash-repartitioned on ``keys`` over all cores when its scan has
+    fewer tasks than that (few large files or row groups); otherwise unchanged,
+    so a large input never pays an extra shuffle. Hashing on row-identifying
+    columns spreads rows evenly and, unlike round-robin, needs no sort to stay
+    deterministic when a task is retried. Only for plain scans."""
     parallelism = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
+        return df.repartition(parallelism, *keys)
     return df
