@@ -48,14 +48,17 @@ def profit_margin(sales: DataFrame, products: DataFrame,
 def yoy_revenue_growth(sales: DataFrame) -> DataFrame:
     """Monthly revenue against the same month one year earlier.
 
-    A month with no rows a year before has no prior revenue (a self-join on
-    the year, not ``lag``, since years can be missing); the NULL-date group
-    has none either. Growth is NULL when the prior revenue is NULL or 0.
+    The prior revenue comes from a range window over the years of each month
+    (exactly one year back, so a missing year gives NULL rather than an older
+    one), over the small monthly aggregate: the sales are read once, with no
+    self-join. The NULL-date group has no prior year. Growth is NULL when the
+    prior revenue is NULL or 0.
     """
     monthly = (sales.groupBy(F.year("order_date").alias("y"), F.month("order_date").alias("m"))
                .agg(money_sum("daily_revenue").alias("rev")))
-    prior = monthly.select((F.col("y") + 1).alias("y"), "m", F.col("rev").alias("prior"))
-    joined = monthly.join(prior, ["y", "m"], "left")
+    year_before = Window.partitionBy("m").orderBy("y").rangeBetween(-1, -1)
+    prior = F.when(F.col("y").isNotNull(), F.max("rev").over(year_before))
+    joined = monthly.withColumn("prior", prior)
     growth = F.try_divide((F.col("rev") - F.col("prior")) * 100,
                           F.nullif(F.col("prior"), F.lit(0)))
     return (joined.select(
