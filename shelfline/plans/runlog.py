@@ -123,8 +123,8 @@ WITH mark AS (
   FROM audit_log WHERE pipeline_name = '{_MARK_PIPELINE}'),
 mine AS (SELECT * FROM flow_event_log WHERE origin.pipeline_id = '{DEFAULT_PIPELINE_ID}'),
 recent AS (
-  SELECT DISTINCT origin.update_id AS u FROM mine, mark
-  WHERE mark.m IS NULL OR mine."timestamp" >= mark.m)
+  SELECT DISTINCT origin.update_id AS u FROM mine
+  WHERE (SELECT m FROM mark) IS NULL OR "timestamp" >= (SELECT m FROM mark))
 SELECT event_id, "timestamp", origin.update_id AS update_id
 FROM mine WHERE origin.update_id IN (SELECT u FROM recent)
 """
