@@ -1,6 +1,6 @@
-"""Plans that exercise the writers: CSV export, message encoding, table
-overwrite and an audited table write. Their folders live under the shared
-checkpoint folder of the session."""
+"""Plans built on the writers: CSV export with read-back, message encoding,
+table replacement with comment and property, and an audited table write.
+Their folders live under the session's shared checkpoint folder."""
 
 from __future__ import annotations
 
