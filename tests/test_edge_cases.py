@@ -328,3 +328,13 @@ def test_pii_mask_follows_column_tags(spark):
     assert (masked.customer_email, masked.customer_phone, masked.customer_city) == (
         governance.PII_MASK, governance.PII_MASK, "Town")
     assert governance.mask_columns(df, ["compliance"]).first().customer_email == "a@x.org"
+
+
+def test_user_scope_lists_regions_or_admin(spark):
+    mapping = spark.createDataFrame(
+        [("a@x.org", "North"), ("a@x.org", "South"), ("b@x.org", None), ("A@x.org", "East")],
+        "user_email string, mapped_region string")
+    users = spark.createDataFrame([("a@x.org",), ("b@x.org",), ("c@x.org",)], "user string")
+    got = sorted(tuple(r) for r in governance.user_scope(mapping, users).collect())
+    assert got == [("a@x.org", "North"), ("a@x.org", "South"),
+                   ("b@x.org", governance.ADMIN_SCOPE), ("c@x.org", governance.ADMIN_SCOPE)]
