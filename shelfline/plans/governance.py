@@ -39,6 +39,7 @@ def tagged_dim_customers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def pii_column_mask(spark: SparkSession, root: str, groups=None) -> DataFrame:
+    """Current customers with personal data masked unless the reader is privileged."""
     return governance.mask_columns(tagged_dim_customers(spark, root), groups)
 
 

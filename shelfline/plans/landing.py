@@ -18,6 +18,7 @@ DEFAULT_POS_FOLDER = "/raw/transactions"
 
 
 def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Row count and latest time of the landed tables."""
     spec = [("pos_transactions", "file_arrived_at"), ("return_records", "file_arrived_at"),
             ("store_records", "file_arrived_at"), ("order_topic", "timestamp"),
             ("inventory_topic", "timestamp"), ("flow_event_log", "timestamp"),
@@ -26,16 +27,19 @@ def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def file_record_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Lines per POS file and arrival time."""
     return profiling.file_counts(read_raw(spark, root, "pos_transactions"))
 
 
 def column_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Statistics of the numeric columns of the newest product export."""
     products = silver.newest_export(read_raw(spark, root, "product_documents"))
     return profiling.column_profile(products, ["product_retail_price", "product_cost",
                                                "product_weight"])
 
 
 def reference_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct keys of the store, customer, date and product dimensions."""
     return profiling.reference_keys(
         read_raw(spark, root, "store_records"),
         silver.newest_export(read_raw(spark, root, "customer_documents")),

@@ -24,6 +24,7 @@ def _load_time():
 
 
 def newest_products(spark: SparkSession, root: str) -> DataFrame:
+    """Documents of the newest product export."""
     return silver.newest_export(read_raw(spark, root, "product_documents"))
 
 
@@ -52,24 +53,29 @@ def expect_or_drop(spark: SparkSession, root: str) -> DataFrame:
 
 
 def silver_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Order messages joined to the clean catalog and priced at the message's price."""
     return silver.silver_orders(read_raw(spark, root, "order_topic"),
                                 silver_products(spark, root), _load_time())
 
 
 def standardize_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Every POS line in the order shape, with its order id and channel."""
     return silver.standardize_transactions(read_raw(spark, root, "pos_transactions"))
 
 
 def silver_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """POS lines priced from the clean catalog; a line's file arrival is its load time."""
     return silver.silver_transactions(read_raw(spark, root, "pos_transactions"),
                                       silver_products(spark, root), F.col("file_arrived_at"))
 
 
 def silver_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Parsed stock readings, dropping NULL or negative stock."""
     return silver.silver_inventory(read_raw(spark, root, "inventory_topic"), _load_time())
 
 
 def silver_stores(spark: SparkSession, root: str) -> DataFrame:
+    """Store lines with a store id, enriched with their sales region."""
     return silver.silver_stores(read_raw(spark, root, "store_records"),
                                 read_raw(spark, root, "region_records"))
 
@@ -77,34 +83,41 @@ def silver_stores(spark: SparkSession, root: str) -> DataFrame:
 # --- history and dimensions --------------------------------------------------
 
 def scd2_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Type-2 customer history over every customer export."""
     return history.scd2_from_snapshots(read_raw(spark, root, "customer_documents"),
                                        CUSTOMER_KEY, CUSTOMER_TRACKED, CUSTOMER_COLUMNS)
 
 
 def scd2_products(spark: SparkSession, root: str) -> DataFrame:
+    """Type-2 product history over every product export."""
     return history.scd2_from_snapshots(read_raw(spark, root, "product_documents"),
                                        PRODUCT_KEY, PRODUCT_TRACKED, PRODUCT_COLUMNS)
 
 
 def scd2_stores(spark: SparkSession, root: str) -> DataFrame:
+    """Type-2 store history over the store change lines, ordered by arrival."""
     return history.scd2_from_changes(read_raw(spark, root, "store_records"), STORE_KEY,
                                      "file_arrived_at", "line_no", STORE_TRACKED,
                                      STORE_COLUMNS)
 
 
 def dim_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Current version of each customer."""
     return history.current_dimension(scd2_customers(spark, root))
 
 
 def dim_products(spark: SparkSession, root: str) -> DataFrame:
+    """Current version of each product."""
     return history.current_dimension(scd2_products(spark, root))
 
 
 def dim_stores(spark: SparkSession, root: str) -> DataFrame:
+    """Current version of each store."""
     return history.current_dimension(scd2_stores(spark, root))
 
 
 def dim_calendar(spark: SparkSession, root: str) -> DataFrame:
+    """The calendar, unchanged."""
     return gold.dim_calendar(read_raw(spark, root, "calendar_records"))
 
 
@@ -112,6 +125,7 @@ def dim_calendar(spark: SparkSession, root: str) -> DataFrame:
 
 def union_sales_channels(spark: SparkSession, root: str) -> DataFrame:
     # The catalog's size is checked once and both sales joins share the decision.
+    """Store sales and streamed orders on their eight shared columns."""
     products = bounded_broadcast(silver.catalog_for_join(silver_products(spark, root)))
     pos = silver.silver_transactions(read_raw(spark, root, "pos_transactions"), products,
                                      F.col("file_arrived_at"), broadcast_products=False)
@@ -121,49 +135,60 @@ def union_sales_channels(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fact_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Daily sales per store, product, customer and day."""
     return gold.fact_sales(union_sales_channels(spark, root))
 
 
 def fact_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Summed stock, highest threshold and low-stock flag per store and product."""
     return gold.fact_inventory(silver_inventory(spark, root))
 
 
 def fact_inventory_latest(spark: SparkSession, root: str) -> DataFrame:
+    """Inventory fact from each store and product's latest reading."""
     return gold.fact_inventory_latest(silver_inventory(spark, root))
 
 
 # --- dashboards ------------------------------------------------------------
 
 def profit_margin(spark: SparkSession, root: str) -> DataFrame:
+    """Total revenue, profit and margin over all sales."""
     return dashboards.profit_margin(fact_sales(spark, root), dim_products(spark, root))
 
 
 def yoy_revenue_growth(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly revenue against the same month a year before."""
     return dashboards.yoy_revenue_growth(fact_sales(spark, root))
 
 
 def brand_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue and units per product brand."""
     return dashboards.brand_performance(fact_sales(spark, root), dim_products(spark, root))
 
 
 def order_velocity(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct orders and units per minute over the last 24 hours of orders."""
     return dashboards.order_velocity(silver_orders(spark, root))
 
 
 def order_velocity_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct orders and exact units per minute, all history."""
     return dashboards.order_velocity_approx(silver_orders(spark, root))
 
 
 def low_inventory_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Latest readings that call for a restock."""
     return dashboards.low_inventory_alerts(silver_inventory(spark, root))
 
 
 def regional_store_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue and transactions per sales region and store."""
     return dashboards.regional_store_sales(fact_sales(spark, root), dim_stores(spark, root),
                                            read_raw(spark, root, "region_records"))
 
 
 def top_stores(spark: SparkSession, root: str) -> DataFrame:
+    """The ten best-selling stores with their rank."""
     return dashboards.top_stores(fact_sales(spark, root), dim_stores(spark, root))
 
 

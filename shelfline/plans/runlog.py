@@ -19,17 +19,20 @@ def _events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def flow_event_summary(spark: SparkSession, root: str) -> DataFrame:
+    """One summary row per pipeline update and flow."""
     return runlog.flow_event_summary(_events(spark, root))
 
 
 def audit_high_water_mark(spark: SparkSession, root: str,
                           pipeline_id: str = DEFAULT_PIPELINE_ID) -> DataFrame:
+    """Events of the updates at or after the newest captured event time."""
     selected = runlog.events_since_capture(_events(spark, root), _audit(spark, root), pipeline_id)
     return selected.select("event_id", "timestamp", "origin.update_id")
 
 
 def audit_event_dedup(spark: SparkSession, root: str,
                       pipeline_id: str = DEFAULT_PIPELINE_ID) -> DataFrame:
+    """Keyed flow summaries of a pipeline not yet in the audit log."""
     events = _events(spark, root)
     summaries = runlog.flow_event_summary(events).where(f"pipeline_id = '{pipeline_id}'")
     return runlog.new_flow_records(summaries, _audit(spark, root), pipeline_id)
@@ -38,41 +41,50 @@ def audit_event_dedup(spark: SparkSession, root: str,
 def audit_records_from_flows(spark: SparkSession, root: str,
                              pipeline_id: str = DEFAULT_PIPELINE_ID,
                              environment: str = "prod") -> DataFrame:
+    """New flow summaries shaped as audit log rows."""
     return runlog.to_audit_records(audit_event_dedup(spark, root, pipeline_id), pipeline_id,
                                    environment)
 
 
 def run_health_summary(spark: SparkSession, root: str) -> DataFrame:
+    """The pipeline health view over the audit log."""
     return runlog.publish_view(spark, runlog.health_summary(_audit(spark, root)),
                                "pipeline_health_summary")
 
 
 def active_error_tracebacks(spark: SparkSession, root: str) -> DataFrame:
+    """The view of failed audit rows, newest first."""
     return runlog.publish_view(spark, runlog.error_tracebacks(_audit(spark, root)),
                                "active_error_tracebacks")
 
 
 def recent_run_events(spark: SparkSession, root: str, prefix: str = "dlt_pipeline_") -> DataFrame:
+    """The twenty newest audit rows of pipelines with a name prefix."""
     return runlog.recent_events(_audit(spark, root), prefix)
 
 
 def step_throughput(spark: SparkSession, root: str) -> DataFrame:
+    """Records per second of each logged step run."""
     return runlog.step_throughput(_audit(spark, root))
 
 
 def run_success_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Runs, successes, failures and success rate per pipeline."""
     return runlog.success_rates(_audit(spark, root))
 
 
 def recent_errors(spark: SparkSession, root: str) -> DataFrame:
+    """The fifty newest failed or erroring audit rows."""
     return runlog.recent_errors(_audit(spark, root))
 
 
 def ingestion_stream_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Per-step records, mean duration and last sync over the last day."""
     return runlog.stream_metrics(_audit(spark, root))
 
 
 def ingestion_volume_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """Daily records and mean duration of successful rows per pipeline."""
     return runlog.volume_timeline(_audit(spark, root))
 
 
