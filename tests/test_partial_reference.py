@@ -65,3 +65,43 @@ def test_profile_quartiles_are_column_values_near_their_exact_rank(spark, small)
         for q, estimate in ((0.25, p25), (0.5, p50), (0.75, p75)):
             ranks = [i + 1 for i, v in enumerate(values) if v == estimate]
             assert ranks and min(abs(r - q * n) for r in ranks) <= max(1, 0.01 * n) + 1
+
+
+def test_audit_records_match_the_dedup_sql_field_by_field(spark, odd):
+    import datetime as dt
+    import json
+
+    from shelfline.plans import runlog
+
+    got = {}
+    for r in runlog.audit_records_from_flows(spark, odd).collect():
+        meta = json.loads(r.metadata)
+        got[meta["event_key"]] = (
+            r.timestamp, r.environment, r.pipeline_name, r.step_name, r.status,
+            r.records_processed, r.execution_time_seconds, r.error_message,
+            dt.datetime.fromisoformat(meta["event_timestamp"]).replace(tzinfo=None),
+            meta["update_id"], meta["pipeline_id"], meta["expectations_summary"])
+    _, rows = rows_of_duckdb(duckdb_over(odd), runlog.AUDIT_EVENT_DEDUP_SQL)
+    assert len(got) == len(rows)
+    for (key, pipeline_id, update_id, _flow, step, _start, end, status, records, seconds,
+         error, rules) in rows:
+        parsed = json.loads(rules) if rules else None
+        summary = (parsed if isinstance(parsed, list)
+                   else [parsed] if isinstance(parsed, dict) else [])
+        want = (end, "prod", runlog.audit_pipeline_name(pipeline_id), step, status, records,
+                seconds if seconds is not None else 0.0, error if status == "FAILED" else "",
+                end, update_id, pipeline_id, summary)
+        assert got[key] == want
+
+
+def test_lineage_stamps_with_a_given_time(spark, small):
+    import datetime as dt
+
+    at = dt.datetime(2024, 5, 6, 7, 8, 9)
+    df = landing.ingest_lineage(spark, small, at=at, folder="/landing/pos")
+    _, want = rows_of_duckdb(duckdb_over(small), """
+        SELECT transaction_date, stock_date, product_id, customer_id, store_id, quantity,
+               TIMESTAMP '2024-05-06 07:08:09', '/landing/pos/' || source_file, source_file,
+               NULL::VARCHAR
+        FROM pos_transactions""")
+    assert not diff_rows(rows_of_spark(df), want)
