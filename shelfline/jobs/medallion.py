@@ -191,6 +191,11 @@ def _write_gold(spark: SparkSession, lake: str, silver_tables: dict[str, DataFra
         write_version(df, _lake(lake, "gold", name))
 
 
+def read_rule_metrics(spark: SparkSession, lake: str) -> DataFrame:
+    """Every rule counter the refresh runs under ``lake`` have recorded."""
+    return spark.read.parquet(_lake(lake, "quality", "rule_metrics"))
+
+
 def read_gold(spark: SparkSession, lake: str, name: str) -> DataFrame:
     """The newest version of a gold table written by the refresh."""
     return read_latest(spark, _lake(lake, "gold", name))

@@ -106,3 +106,23 @@ def observation_rows(dataset: str, rules: tuple[str, ...] | list[str],
     """Counter values of an observation as ``(dataset, rule, passed, failed)`` rows."""
     return [(dataset, r, int(values.get(f"p_{r}", 0) or 0), int(values.get(f"f_{r}", 0) or 0))
             for r in rules]
+
+
+def metrics_history(metrics: DataFrame) -> DataFrame:
+    """Rule counters recorded by successive runs, per dataset and rule.
+
+    ``metrics`` holds ``run_at, dataset, rule, passed_records, failed_records``
+    (passed may be NULL for counters that only count failures). Returns the
+    number of runs, total passed and failed rows, the overall drop rate and
+    the last run time.
+    """
+    agg = (metrics.groupBy("dataset", "rule")
+           .agg(F.count_distinct("run_at").alias("runs"),
+                F.sum("passed_records").cast("bigint").alias("passed_records"),
+                F.sum("failed_records").cast("bigint").alias("failed_records"),
+                F.max("run_at").alias("last_run_at")))
+    return (agg.select("dataset", "rule", "runs", "passed_records", "failed_records",
+                       drop_rate(F.coalesce(F.col("passed_records"), F.lit(0)),
+                                 F.col("failed_records")).alias("drop_rate_pct"),
+                       "last_run_at")
+            .orderBy("dataset", "rule"))
