@@ -81,12 +81,13 @@ def refresh_silver(spark: SparkSession, paths: SilverPaths, products: DataFrame
     }
 
 
-def silver_row_counts(spark: SparkSession, paths: SilverPaths) -> DataFrame:
-    """Final row count of each silver table."""
-    parts = [(name, getattr(paths, name)) for name in SILVER_TABLES]
+def silver_row_counts(spark: SparkSession, paths: SilverPaths, products: DataFrame
+                      ) -> DataFrame:
+    """Row count of each silver table (0 for one that has had no rows yet)."""
+    tables = read_silver(spark, paths, products)
     out = None
-    for name, path in parts:
-        df = spark.read.parquet(path).groupBy().count().selectExpr(
+    for name in SILVER_TABLES:
+        df = tables[name].groupBy().count().selectExpr(
             f"'{name}' AS table_name", "count AS row_count")
         out = df if out is None else out.unionByName(df)
     return out
