@@ -51,7 +51,7 @@ def load_snapshot(spark: SparkSession, export_path: str, table_path: str, key: s
     else:
         rows = bronze_documents(spark, export_path, key, schema)
         if not rows.isEmpty():
-            obs = Observation(f"load_{collection}")
+            obs = Observation()
             write_version(rows.observe(obs, F.count(F.lit(1)).alias("documents"),
                                        F.count_if(F.col(key).isNull()).alias("null_keys")),
                           table_path, snapshot_no)

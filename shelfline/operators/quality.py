@@ -97,7 +97,7 @@ def checked(df: DataFrame, rules: tuple[str, ...] | list[str],
 def observed(df: DataFrame, dataset: str, rules: tuple[str, ...] | list[str]
              ) -> tuple[DataFrame, Observation]:
     """Attach rule counters to ``df``; they are filled by the action that writes it."""
-    obs = Observation(f"quality_{dataset}")
+    obs = Observation()
     return df.observe(obs, *rule_counters(rules)), obs
 
 

@@ -57,7 +57,7 @@ def audited_write(df: DataFrame, write: Callable[[DataFrame], int | None], audit
     append_audit(audit_record(spark, environment, pipeline, step, "STARTED", user=user),
                  audit_table)
     started = time.monotonic()
-    obs = Observation(f"audited_{step}")
+    obs = Observation()
     try:
         reported = write(df.observe(obs, F.count(F.lit(1)).alias("rows")))
         rows = int(reported) if reported is not None else int(obs.get["rows"])

@@ -41,7 +41,7 @@ def export_csv(df: DataFrame, path: str) -> DataFrame:
     The rows written are counted by the write itself; the read-back count
     must match or the export fails.
     """
-    obs = Observation("csv_export")
+    obs = Observation()
     df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists") \
         .options(**CSV_OPTIONS).csv(path)
     back = read_exported_csv(df.sparkSession, path, df.schema)

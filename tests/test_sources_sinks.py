@@ -112,3 +112,35 @@ def test_encoded_orders_parse_back_to_their_fields(spark):
     assert encoded.first().key == b"O1"
     back = silver.parse_order_events(encoded).drop("partition", "offset").collect()
     assert [tuple(r) for r in back] == [tuple(r) for r in orders.collect()]
+
+
+def test_failed_audited_write_is_logged_and_raised(spark):
+    import pytest
+
+    from shelfline.sinks.audited import MAX_TRACE_CHARS, audited_write
+    from shelfline.sinks.tables import ensure_audit_table, read_audit
+
+    path = work_path(spark, "audit-fail-test")
+    table = "audit_fail_" + path.rsplit("-", 1)[-1]
+    ensure_audit_table(spark, table, path)
+    df = spark.range(5)
+
+    def broken(_):
+        # A made-up failure with a long message, to see the trace cut.
+        raise ValueError("boom " + "x" * 5000)
+
+    with pytest.raises(ValueError):
+        audited_write(df, broken, table, "medallion_run", "write_products", user="u@x.org")
+
+    def ok(frame):
+        frame.write.format("noop").mode("overwrite").save()
+
+    assert audited_write(df, ok, table, "medallion_run", "write_products") == 5
+    rows = sorted(read_audit(spark, table).collect(), key=lambda r: (r.timestamp, r.status))
+    assert [r.status for r in rows] == ["STARTED", "FAILED", "STARTED", "SUCCESS"]
+    failed = rows[1]
+    assert failed.error_message.startswith("ValueError: boom")
+    assert len(failed.error_message) == MAX_TRACE_CHARS
+    assert json.loads(failed.metadata) == {"user": "u@x.org"}
+    assert rows[3].records_processed == 5 and rows[3].error_message == ""
+    assert json.loads(rows[3].metadata) == {"user": "system"}
