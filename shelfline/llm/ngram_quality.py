@@ -19,7 +19,7 @@ BUCKETS = 16_384
 #: Trusted documents that make up the target, at most.
 TRUSTED_ROWS = 20_000
 #: Lowest mean log ratio per word of a text that is kept.
-MIN_RATIO = -0.5
+MIN_RATIO = -0.1
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 REPEAT_WINDOW = 3
