@@ -14,10 +14,15 @@ from array import array
 from collections.abc import Iterable
 
 #: Pieces a worker remembers; beyond it the memory is emptied and fills again.
-REMEMBERED_PIECES = 400_000
+REMEMBERED_PIECES = 1_000_000
 #: Texts are encoded in groups of about this many characters.
 GROUP_CHARS = 2_000_000
 
+#: New words that are encoded as one text.
+LINE_WORDS = 200
+#: How a vocabulary marks tokens at the end of a word.
+WORD_END = "</w>"
+
 _encoders: dict[str, WordEncoder] = {}
 
 
@@ -31,9 +36,13 @@ class WordEncoder:
     """Encodes texts with a tokenizer that drops blanks between words."""
 
     def __init__(self, definition: str) -> None:
+        import numpy as np
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(definition)
+        vocabulary = self._tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[number for token, number in vocabulary.items() if token.endswith(WORD_END)]] = True
         self._known: dict[str, bytes] = {}
 
     def encode(self, texts: Iterable[str]) -> list[bytes]:
@@ -41,11 +50,42 @@ class WordEncoder:
         split = [text.replace("\n", " ").split(" ") for text in texts]
         if len(self._known) > REMEMBERED_PIECES:
             self._known.clear()
-        known = self._known
-        new = list({piece for pieces in split for piece in pieces if piece not in known})
-        for piece, encoding in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            known[piece] = array("I", encoding.ids).tobytes()
-        return [b"".join(map(known.__getitem__, pieces)) for pieces in split]
+        self._learn({piece for pieces in split for piece in pieces}.difference(self._known))
+        return [b"".join(map(self._known.__getitem__, pieces)) for pieces in split]
+
+    def _learn(self, new: set[str]) -> None:
+        """Remember the ids of new pieces.
+
+        Words of letters only are encoded together and told apart by the ids
+        that end a word. A comma or full stop after such a word is a token of
+        its own.
+        """
+        marked = {piece for piece in new if piece[-1:] in (",", ".") and piece[:-1].isalpha()}
+        words = {piece for piece in new if piece.isalpha()}
+        words |= {piece[:-1] for piece in marked}.difference(self._known)
+        self._learn_words(list(words))
+        self._learn_singly([piece for piece in new.difference(marked) if piece not in self._known])
+        if marked:
+            self._learn_singly([mark for mark in (",", ".") if mark not in self._known])
+        for piece in marked:
+            self._known[piece] = self._known[piece[:-1]] + self._known[piece[-1]]
+
+    def _learn_words(self, words: list[str]) -> None:
+        import numpy as np
+
+        lines = [" ".join(words[i:i + LINE_WORDS]) for i in range(0, len(words), LINE_WORDS)]
+        ids = np.array([i for line in self._tokenizer.encode_batch_fast(lines, add_special_tokens=False)
+                        for i in line.ids], dtype="<u4")
+        ends = (np.flatnonzero(self._ends_word[ids]) + 1) * 4
+        if len(ends) == len(words):
+            data = ids.tobytes()
+            self._known.update(zip(words, map(data.__getitem__, map(slice, [0, *ends[:-1].tolist()], ends.tolist()))))
+        else:
+            self._learn_singly(words)
+
+    def _learn_singly(self, pieces: list[str]) -> None:
+        for piece, encoding in zip(pieces, self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)):
+            self._known[piece] = array("I", encoding.ids).tobytes()
 
 
 def encoder_for(definition: str) -> WordEncoder:
