@@ -1,7 +1,6 @@
 """Column-level helpers built from Spark's built-in functions (no UDFs)."""
 
 from shelfline.functions.columns import (
-    decimal_sum,
     id_text,
     nan_to_null,
     null_safe_changed,
@@ -11,7 +10,6 @@ from shelfline.functions.dates import first_timestamp, order_timestamp
 from shelfline.functions.messages import parse_json_object
 
 __all__ = [
-    "decimal_sum",
     "first_timestamp",
     "id_text",
     "nan_to_null",

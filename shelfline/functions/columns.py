@@ -1,12 +1,8 @@
 """Id, money and comparison helpers.
 
-Money is summed exactly, as a whole number of ten-thousandths in a 64-bit
-integer, and turned into a decimal only at the end, where it is rounded half
-up. Sums therefore do not depend on the order in which partitions are
-combined, and they stay on Spark's fast long arithmetic instead of the
-arbitrary-precision decimal path. Amounts here (prices in cents times
-whole quantities, costs of at most four decimals) are exact at that scale;
-a 64-bit sum holds up to about 9.2e14 currency units.
+Money is summed as decimals and rounded half up only at the end, so sums do
+not depend on the order in which partitions are combined. An amount beyond 28
+digits before the point fails the query instead of dropping out of a sum.
 """
 
 from __future__ import annotations
@@ -35,32 +31,14 @@ def nan_to_null(col: Column | str) -> Column:
     return F.when(F.isnan(c), F.lit(None).cast("double")).otherwise(c)
 
 
-#: Money is counted in units of 10**-MONEY_SCALE.
-MONEY_SCALE = 4
-
-
 def as_money(col: Column | str) -> Column:
     """A double as an exact decimal; NaN and infinities become NULL."""
-    return nan_to_null(col).try_cast(MONEY_DECIMAL)
-
-
-def money_units(col: Column | str) -> Column:
-    """A money double as a whole number of ten-thousandths (NaN, infinity: NULL)."""
-    return F.round(nan_to_null(col) * F.lit(10 ** MONEY_SCALE)).try_cast("bigint")
-
-
-def units_to_money(units: Column) -> Column:
-    """Ten-thousandths back to an exact decimal."""
-    return units.cast("decimal(38,0)") / F.lit(10 ** MONEY_SCALE).cast("decimal(5,0)")
+    c = _col(col)
+    return F.when(F.abs(c) < F.lit(float("inf")), c).cast(MONEY_DECIMAL)
 
 
 def money_sum(col: Column | str) -> Column:
     """Exact sum of a money column, NULLs skipped, as a decimal."""
-    return units_to_money(F.sum(money_units(col)))
-
-
-def decimal_sum(col: Column | str) -> Column:
-    """Exact sum of a double column, NULLs skipped, as a decimal."""
     return F.sum(as_money(col))
 
 

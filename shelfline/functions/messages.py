@@ -16,21 +16,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_BAD_RECORD = "__bad_record"
+#: How event times are written: ISO text, not a number of seconds.
+_ISO_TIME = r"^\d{4}-\d{2}-\d{2}"
 
 
 def json_object_check(text: Column) -> Column:
     """True when ``text`` is valid UTF-8 holding one JSON object.
 
-    A parse that keeps only the bad-record column is cheap (values are
-    skipped, nothing is typed) and flags malformed text, arrays and bare
-    scalars; the brace checks reject empty text and trailing junk.
+    Inside brackets the text must be an array of one element, which rejects
+    malformed text and objects joined by commas; that element must have keys,
+    and nothing but white space may follow it.
     """
-    bad = F.from_json(text, T.StructType([T.StructField(_BAD_RECORD, T.StringType())]),
-                      {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _BAD_RECORD})
-    trimmed = F.trim(text)
-    return (text.isNotNull() & F.is_valid_utf8(text) & trimmed.startswith("{")
-            & trimmed.endswith("}") & bad[_BAD_RECORD].isNull())
+    single = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    ended = F.btrim(text, F.lit(" \t\r\n")).endswith("}")
+    return F.coalesce(F.is_valid_utf8(text) & ended & single & F.json_object_keys(text).isNotNull(), F.lit(False))
 
 
 def parse_json_object(df: DataFrame, value: str, schema: T.StructType, alias: str,
@@ -44,5 +43,16 @@ def parse_json_object(df: DataFrame, value: str, schema: T.StructType, alias: st
     text = F.col(value).cast("string")
     # A one-element explode is a generator: filters on the parsed fields stay
     # above it instead of being pushed down as one re-parse per field.
-    parsed = F.explode(F.array(F.from_json(text, schema)))
-    return df.select(parsed.alias(alias), json_object_check(text).alias(f"{alias}_ok"), *keep)
+    times = {f.name for f in schema.fields if isinstance(f.dataType, T.TimestampType)}
+    as_text = T.StructType([T.StructField(f.name, T.StringType() if f.name in times else f.dataType)
+                            for f in schema.fields])
+    parsed = F.explode(F.array(F.from_json(text, as_text)))
+    rows = df.select(parsed.alias(alias), json_object_check(text).alias(f"{alias}_ok"), *keep)
+
+    def field(name: str) -> Column:
+        value = F.col(f"{alias}.{name}")
+        if name in times:
+            value = F.when(value.rlike(_ISO_TIME), F.try_to_timestamp(value))
+        return value.alias(name)
+
+    return rows.withColumn(alias, F.struct(*(field(f.name) for f in schema.fields)))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfline.sinks.versions import committed, version_path, write_version
+from shelfline.sinks.versions import committed_version, write_version
 from shelfline.sources.files import read_documents
 
 #: Source system stamped on document rows.
@@ -42,8 +42,7 @@ def load_snapshot(spark: SparkSession, export_path: str, table_path: str, key: s
     left alone).
     """
     documents = null_keys = 0
-    folder = version_path(table_path, snapshot_no)
-    if committed(spark, folder):
+    if folder := committed_version(spark, table_path, snapshot_no):
         stats = spark.read.parquet(folder).agg(
             F.count(F.lit(1)).alias("documents"),
             F.count_if(F.col(key).isNull()).alias("null_keys")).first()

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfline.functions.columns import (
-    money_sum, money_units, nan_to_null, round_money, units_to_money)
+    as_money, money_sum, nan_to_null, round_money)
 from shelfline.operators.gold import latest_readings
 
 #: Share of the retail price taken as cost when a product has no cost.
@@ -34,10 +34,10 @@ def profit_margin(sales: DataFrame, products: DataFrame,
         F.coalesce(nan_to_null("product_cost"),
                    nan_to_null("product_retail_price") * F.lit(cost_ratio)).alias("__cost"))
     joined = sales.join(dims, "product_id", "left")
-    revenue = money_units("daily_revenue")
-    profit = revenue - money_units(F.col("total_units_sold") * F.col("__cost"))
-    totals = joined.agg(units_to_money(F.sum(revenue)).alias("rev"),
-                        units_to_money(F.sum(profit)).alias("prof"))
+    revenue = as_money("daily_revenue")
+    profit = revenue - as_money(F.col("total_units_sold") * F.col("__cost"))
+    totals = joined.agg(F.sum(revenue).alias("rev"),
+                        F.sum(profit).alias("prof"))
     return totals.select(
         round_money(F.col("rev")).alias("total_revenue"),
         round_money(F.col("prof")).alias("total_profit"),
@@ -99,13 +99,17 @@ def order_velocity(orders: DataFrame, as_of=None, hours: int = 24,
             .orderBy("streaming_minute"))
 
 
-def order_velocity_approx(orders: DataFrame, time_col: str = "order_date",
-                          rsd: float = 0.02) -> DataFrame:
-    """Approximate distinct orders (HyperLogLog++) and exact units per minute,
-    over the whole history; one sketch per minute, merged map-side."""
+#: Buckets of an order sketch as a power of two; about 1% error at this size.
+ORDER_SKETCH_SIZE = 14
+
+
+def order_velocity_approx(orders: DataFrame, time_col: str = "order_date") -> DataFrame:
+    """Approximate distinct orders and exact units per minute over the whole
+    history. A minute's sketch grows with its orders, so quiet minutes stay small."""
     return (orders.where(F.col(time_col).isNotNull())
             .groupBy(F.date_trunc("minute", time_col).alias("streaming_minute"))
-            .agg(F.approx_count_distinct("order_id", rsd).alias("orders_per_minute_approx"),
+            .agg(F.hll_sketch_estimate(
+                F.hll_sketch_agg("order_id", ORDER_SKETCH_SIZE)).alias("orders_per_minute_approx"),
                  F.sum("quantity").cast("bigint").alias("units_per_minute"))
             .orderBy("streaming_minute"))
 

@@ -14,7 +14,6 @@ from pyspark.sql import types as T
 from shelfline.functions.columns import id_text
 from shelfline.functions.dates import business_timestamp, order_timestamp
 from shelfline.functions.messages import parse_json_object
-from shelfline.operators.joins import bounded_broadcast
 from shelfline.operators.quality import TABLE_RULES, checked, expect_or_drop
 from shelfline.schemas import INVENTORY_PAYLOAD, ORDER_PAYLOAD
 
@@ -70,14 +69,13 @@ def parse_order_events(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataF
 
 def resolve_order_date(orders: DataFrame, ingested_at: Column) -> DataFrame:
     """Add ``order_date``: the first transaction-date form that parses, else
-    the event time, else the ingestion time."""
+    the event time, else ``ingested_at``, when the message reached the broker."""
     return orders.withColumn(
         "order_date", order_timestamp(F.col("transaction_date"), F.col("event_timestamp"),
                                       ingested_at))
 
 
 def silver_orders(messages: DataFrame, products: DataFrame, ingested_at: Column | None = None,
-                  broadcast_products: bool = True,
                   count_unknown_as: str | None = None,
                   count_rules_as: str | None = None) -> DataFrame:
     """Order messages inner-joined to clean products, priced at the message's price.
@@ -90,12 +88,10 @@ def silver_orders(messages: DataFrame, products: DataFrame, ingested_at: Column
     ``count_rules_as`` the passed and failed rows of each rule.
     """
     catalog = catalog_for_join(products).withColumn("__known", F.lit(True))
-    if broadcast_products:
-        catalog = bounded_broadcast(catalog)
     load_time = ingested_at if ingested_at is not None else F.col("_ingested_at")
     orders = parse_order_events(messages.withColumn("__ingested_at", load_time),
-                                keep=("__ingested_at",))
-    orders = resolve_order_date(orders, F.col("__ingested_at"))
+                                keep=("__ingested_at", "timestamp"))
+    orders = resolve_order_date(orders, F.col("timestamp"))
     if count_unknown_as:
         joined = orders.join(catalog, "product_id", "left").observe(
             count_unknown_as, F.count_if(F.col("__known").isNull()).alias("unknown_products"))
@@ -133,8 +129,7 @@ def standardize_transactions(pos: DataFrame, keep: tuple[str, ...] = ()) -> Data
 
 
 def silver_transactions(pos: DataFrame, products: DataFrame, ingested_at: Column | None = None,
-                        broadcast_products: bool = True,
-                        count_unknown_as: str | None = None,
+                              count_unknown_as: str | None = None,
                         count_rules_as: str | None = None) -> DataFrame:
     """Point-of-sale lines left-joined to clean products and priced from the catalog.
 
@@ -145,8 +140,6 @@ def silver_transactions(pos: DataFrame, products: DataFrame, ingested_at: Column
     """
     # The same catalog projection as the order join, so one broadcast serves both.
     catalog = catalog_for_join(products).withColumn("__known", F.lit(True))
-    if broadcast_products:
-        catalog = bounded_broadcast(catalog)
     load_time = ingested_at if ingested_at is not None else F.col("_ingested_at")
     std = standardize_transactions(pos.withColumn("__ingested_at", load_time),
                                    keep=("__ingested_at",))

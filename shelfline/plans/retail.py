@@ -1,8 +1,9 @@
 """Batch plans of the medallion tables and the sales and stock dashboards,
 computed from the raw tables.
 
-Order and inventory messages get the current time as their load time; POS
-lines take their file's arrival time as their load time.
+Order and inventory messages get the current time as their load time, and an
+order without any usable date takes its broker time; POS lines take their
+file's arrival time as their load time.
 """
 
 from __future__ import annotations
@@ -11,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.operators import dashboards, gold, history, silver
-from shelfline.operators.joins import bounded_broadcast
 from shelfline.operators.history import (
     CUSTOMER_COLUMNS, CUSTOMER_KEY, CUSTOMER_TRACKED, PRODUCT_COLUMNS, PRODUCT_KEY,
     PRODUCT_TRACKED, STORE_COLUMNS, STORE_KEY, STORE_TRACKED)
@@ -42,8 +42,8 @@ def parse_order_events(spark: SparkSession, root: str) -> DataFrame:
 
 def resolve_order_date(spark: SparkSession, root: str) -> DataFrame:
     """Each parsed order with its resolved ``order_date``."""
-    parsed = silver.parse_order_events(read_raw(spark, root, "order_topic"))
-    return silver.resolve_order_date(parsed, _load_time()).select(
+    parsed = silver.parse_order_events(read_raw(spark, root, "order_topic"), keep=("timestamp",))
+    return silver.resolve_order_date(parsed, F.col("timestamp")).select(
         "partition", "offset", "transaction_date", "order_date")
 
 
@@ -124,13 +124,11 @@ def dim_calendar(spark: SparkSession, root: str) -> DataFrame:
 # --- facts -----------------------------------------------------------------
 
 def union_sales_channels(spark: SparkSession, root: str) -> DataFrame:
-    # The catalog's size is checked once and both sales joins share the decision.
     """Store sales and streamed orders on their eight shared columns."""
-    products = bounded_broadcast(silver.catalog_for_join(silver_products(spark, root)))
+    products = silver.catalog_for_join(silver_products(spark, root))
     pos = silver.silver_transactions(read_raw(spark, root, "pos_transactions"), products,
-                                     F.col("file_arrived_at"), broadcast_products=False)
-    orders = silver.silver_orders(read_raw(spark, root, "order_topic"), products, _load_time(),
-                                  broadcast_products=False)
+                                     F.col("file_arrived_at"))
+    orders = silver.silver_orders(read_raw(spark, root, "order_topic"), products, _load_time())
     return gold.union_channels(pos, orders)
 
 

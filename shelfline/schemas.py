@@ -106,12 +106,12 @@ RETURNS_CSV = T.StructType([
 ])
 
 # Product and customer documents as exported. Numbers are read as doubles
-# (the document store keeps one numeric type); the key is narrowed to bigint
-# on load. Values JSON cannot hold, such as the export time, arrive as text.
+# (the document store keeps one numeric type), except the key: it is read as
+# text, which keeps all digits, and becomes a bigint on load. Values JSON cannot hold, such as the export time, arrive as text.
 PRODUCT_DOCUMENT = T.StructType([
     T.StructField("_id", T.StringType()),
     T.StructField("exported_at", T.StringType()),
-    T.StructField("product_id", T.DoubleType()),
+    T.StructField("product_id", T.StringType()),
     T.StructField("product_sku", T.StringType()),
     T.StructField("product_name", T.StringType()),
     T.StructField("product_brand", T.StringType()),
@@ -124,7 +124,7 @@ PRODUCT_DOCUMENT = T.StructType([
 CUSTOMER_DOCUMENT = T.StructType([
     T.StructField("_id", T.StringType()),
     T.StructField("exported_at", T.StringType()),
-    T.StructField("customer_id", T.DoubleType()),
+    T.StructField("customer_id", T.StringType()),
     *[T.StructField(c, T.StringType()) for c in (
         "first_name", "last_name", "customer_email", "customer_phone", "customer_city",
         "customer_state_province", "customer_postal_code", "customer_country",

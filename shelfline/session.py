@@ -14,7 +14,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 #: Settings every job relies on: UTC times, adaptive execution with skew
-#: handling, and ANSI mode (the default in Spark 4) kept on.
+#: handling, ANSI mode (the default in Spark 4) kept on, and the progress of
+#: every micro-batch retained, since row counts of a drain are summed from it.
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -22,6 +23,7 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.ansi.enabled": "true",
+    "spark.sql.streaming.numRecentProgressUpdates": "2147483647",
 }
 
 

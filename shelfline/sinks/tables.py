@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfline.schemas import AUDIT_LOG, AUDIT_PARTITIONS, AUDIT_REQUIRED
 from shelfline.sinks.versions import write_version
+from shelfline.sources.paths import path_exists
 
 
 def _quote(text: str) -> str:
@@ -28,6 +29,8 @@ def write_table(df: DataFrame, name: str, path: str, comment: str | None = None,
     """
     spark = df.sparkSession
     folder = write_version(df, path)
+    if spark.catalog.tableExists(name) and spark.table(name).schema != spark.read.parquet(folder).schema:
+        _forget_external_table(spark, name)
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION {_quote(folder)}")
     spark.sql(f"ALTER TABLE {name} SET LOCATION {_quote(folder)}")
     props = dict(properties or {})
@@ -40,6 +43,13 @@ def write_table(df: DataFrame, name: str, path: str, comment: str | None = None,
     return spark.table(name)
 
 
+def _forget_external_table(spark: SparkSession, name: str) -> None:
+    """Drop the catalog entry of a table whose columns change; its files stay."""
+    if spark.catalog.getTable(name).tableType != "EXTERNAL":
+        raise ValueError(f"{name} keeps its own files and cannot take other columns")
+    spark.sql(f"DROP TABLE {name}")
+
+
 def table_properties(spark: SparkSession, name: str) -> dict[str, str]:
     """A table's properties, with its comment under ``comment``."""
     rows = spark.sql(f"SHOW TBLPROPERTIES {name}").collect()
@@ -51,10 +61,16 @@ def table_properties(spark: SparkSession, name: str) -> dict[str, str]:
 
 
 def ensure_audit_table(spark: SparkSession, name: str, path: str) -> None:
-    """Create the audit table, partitioned by environment and status, if missing."""
+    """Create the audit table, partitioned by environment and status, if missing.
+
+    Rows that are in its folder already, from a session with another catalog,
+    become part of it.
+    """
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in AUDIT_LOG.fields)
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet "
               f"PARTITIONED BY ({', '.join(AUDIT_PARTITIONS)}) LOCATION {_quote(path)}")
+    if path_exists(spark, path):
+        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
 
 
 def append_audit(df: DataFrame, name: str) -> None:

@@ -1,38 +1,45 @@
 """Versioned tables: whole-table replacement without deleting anything.
 
-A table folder holds ``version=<n>`` sub-folders. Replacing the table writes
-the next version; readers take the newest version whose write committed
-(Spark leaves a ``_SUCCESS`` marker when a write job commits). Nothing is
-ever deleted, so a reader never sees a half-replaced table and an earlier
-version stays readable.
+A table folder holds ``version=<n>`` sub-folders, and each of those one folder
+per attempt at writing it. An attempt counts once Spark has left its
+``_SUCCESS`` marker, so a write that failed halfway is passed over and can be
+repeated. Replacing the table writes the next version; readers take the newest
+version that has a finished attempt.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.sources.paths import partition_values, path_exists
 
 VERSION = "version"
+ATTEMPT = "attempt"
 
 
-def version_path(path: str, number: int) -> str:
-    return f"{path.rstrip('/')}/{VERSION}={number}"
-
-
-def committed(spark: SparkSession, folder: str) -> bool:
-    return path_exists(spark, f"{folder.rstrip('/')}/_SUCCESS")
+def committed_version(spark: SparkSession, path: str, number: int) -> str | None:
+    """The folder that holds a version's rows, or None if no attempt has finished."""
+    folder = f"{path.rstrip('/')}/{VERSION}={number}"
+    for attempt in partition_values(spark, folder, ATTEMPT):
+        if path_exists(spark, f"{folder}/{ATTEMPT}={attempt}/_SUCCESS"):
+            return f"{folder}/{ATTEMPT}={attempt}"
+    return None
 
 
 def versions(spark: SparkSession, path: str) -> list[int]:
     """Committed version numbers of a table, ascending."""
     numbers = sorted(int(v) for v in partition_values(spark, path, VERSION))
-    return [n for n in numbers if committed(spark, version_path(path, n))]
+    return [n for n in numbers if committed_version(spark, path, n)]
 
 
 def latest_version(spark: SparkSession, path: str) -> str | None:
-    found = versions(spark, path)
-    return version_path(path, found[-1]) if found else None
+    """The folder of the newest committed version."""
+    for number in sorted((int(v) for v in partition_values(spark, path, VERSION)), reverse=True):
+        if folder := committed_version(spark, path, number):
+            return folder
+    return None
 
 
 def write_version(df: DataFrame, path: str, number: int | None = None) -> str:
@@ -46,9 +53,10 @@ def write_version(df: DataFrame, path: str, number: int | None = None) -> str:
     if number is None:
         existing = [int(v) for v in partition_values(spark, path, VERSION)]
         number = max(existing, default=0) + 1
-    folder = version_path(path, number)
-    if not committed(spark, folder):
-        df.write.mode("errorifexists").parquet(folder)
+    if folder := committed_version(spark, path, number):
+        return folder
+    folder = f"{path.rstrip('/')}/{VERSION}={number}/{ATTEMPT}={uuid.uuid4().hex}"
+    df.write.parquet(folder)
     return folder
 
 

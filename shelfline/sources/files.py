@@ -98,9 +98,9 @@ def message_stream(spark: SparkSession, source: str | None = None,
 
 def _document_column(field: T.StructField, keys: tuple[str, ...]) -> Column:
     c = F.col(f"`{field.name}`")
+    if field.name in keys:
+        return c.try_cast("decimal(38,0)").try_cast("bigint").alias(field.name)
     if isinstance(field.dataType, T.NumericType):
-        if field.name in keys:
-            return c.try_cast("bigint").alias(field.name)
         d = c.cast("double")
         return F.when(F.isnan(d), F.lit(None).cast("double")).otherwise(d).alias(field.name)
     if isinstance(field.dataType, (T.StructType, T.ArrayType, T.MapType)):

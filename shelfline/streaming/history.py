@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.functions.columns import id_text
-from shelfline.sinks.versions import read_latest, version_path, versions, write_version
+from shelfline.sinks.versions import committed_version, read_latest, versions, write_version
 from shelfline.operators.history import (
     STORE_COLUMNS, STORE_KEY, STORE_TRACKED, scd2_from_changes)
 from shelfline.streaming.landing import bronze_csv_schema
@@ -53,7 +53,7 @@ def update_store_history(spark: SparkSession, bronze_stores: str, history_root:
                                     STORE_TRACKED, STORE_COLUMNS)
         previous = [v for v in history_versions(spark, root) if v < batch_id]
         if previous:
-            kept = spark.read.parquet(version_path(root, previous[-1])).join(
+            kept = spark.read.parquet(committed_version(spark, root, previous[-1])).join(
                 touched, STORE_KEY, "left_anti")
             rebuilt = kept.unionByName(rebuilt)
         write_version(rebuilt, root, batch_id)

@@ -39,10 +39,8 @@ def silver_schemas(spark: SparkSession, products: DataFrame) -> dict[str, object
     messages = spark.createDataFrame([], BRONZE_MESSAGES)
     pos = spark.createDataFrame([], bronze_csv_schema("transactions"))
     return {
-        "silver_orders": silver.silver_orders(messages, products,
-                                              broadcast_products=False).schema,
-        "silver_transactions": silver.silver_transactions(pos, products,
-                                                          broadcast_products=False).schema,
+        "silver_orders": silver.silver_orders(messages, products).schema,
+        "silver_transactions": silver.silver_transactions(pos, products).schema,
         "silver_inventory": silver.silver_inventory(messages).schema,
     }
 

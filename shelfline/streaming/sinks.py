@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfline.sinks.versions import VERSION, write_version
+from shelfline.sinks.versions import write_version
 
 
 @dataclass
@@ -97,19 +97,20 @@ def read_new_rows(spark: SparkSession, table_path: str, checkpoint: str,
 
     The read position lives in ``checkpoint``. Each micro-batch of this read
     is written once to ``output_path/version=<batch id>``; a replayed batch
-    finds its folder committed and writes nothing. The rows are returned.
+    finds its folder committed and writes nothing. The rows of the batches
+    that this read went through are returned.
     """
     stream = table_stream(spark, table_path)
-    out = output_path.rstrip("/")
+    written: list[str] = []
 
     def save(batch: DataFrame, batch_id: int) -> None:
-        write_version(batch, out, batch_id)
+        written.append(write_version(batch, output_path, batch_id))
 
     query = (stream.writeStream.foreachBatch(save).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    if run_summary(query).rows == 0:
+    if not written:
         return spark.createDataFrame([], stream.schema)
-    return spark.read.parquet(out).drop(VERSION)
+    return spark.read.schema(stream.schema).parquet(*written)
