@@ -20,6 +20,11 @@ from pyspark.sql import types as T
 _ISO_TIME = r"^\d{4}-\d{2}-\d{2}"
 
 
+def event_time(text: Column) -> Column:
+    """A time written as ISO text; NULL for numbers and other text."""
+    return F.when(text.rlike(_ISO_TIME), F.try_to_timestamp(text))
+
+
 def json_object_check(text: Column) -> Column:
     """True when ``text`` is valid UTF-8 holding one JSON object.
 
@@ -52,7 +57,7 @@ def parse_json_object(df: DataFrame, value: str, schema: T.StructType, alias: st
     def field(name: str) -> Column:
         value = F.col(f"{alias}.{name}")
         if name in times:
-            value = F.when(value.rlike(_ISO_TIME), F.try_to_timestamp(value))
+            value = event_time(value)
         return value.alias(name)
 
     return rows.withColumn(alias, F.struct(*(field(f.name) for f in schema.fields)))

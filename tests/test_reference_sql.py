@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import pytest
 
-from shelfline.plans import governance, landing, retail, runlog
+from shelfline.plans import dated, governance, landing, retail, runlog
 from tests.oracle import diff_rows, duckdb_over, rows_of_duckdb, rows_of_spark
 
 CASES = {
@@ -59,6 +59,9 @@ CASES = {
     "region_row_filter": (governance.region_row_filter, governance.REGION_ROW_FILTER_SQL),
     "governed_regional_sales": (governance.governed_regional_sales,
                                 governance.GOVERNED_REGIONAL_SALES_SQL),
+    "segment_sales_at_purchase": (dated.segment_sales_at_purchase, dated.SEGMENT_SALES_AT_PURCHASE_SQL),
+    "profit_at_sale_cost": (dated.profit_at_sale_cost, dated.PROFIT_AT_SALE_COST_SQL),
+    "stock_cover": (dated.stock_cover, dated.STOCK_COVER_SQL),
     "user_scope": (governance.user_scope, governance.USER_SCOPE_SQL),
 }
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shelfline.functions.columns import money_sum
 from shelfline.operators import silver
 from shelfline.operators.dashboards import order_velocity_approx
+from shelfline.operators.dated import topic_partition_health
 from shelfline.schemas import AUDIT_LOG, PRODUCT_DOCUMENT
 from shelfline.session import work_path
 from shelfline.sinks.tables import append_audit, ensure_audit_table, write_table
@@ -37,6 +38,16 @@ def test_event_times_are_iso_text(spark):
     assert times[0].hour == 10 and not any(times[i] for i in range(1, 5))
 
 
+def test_topic_health(spark):
+    rows = [(b"k", b'{"event_timestamp": "2024-05-01T10:00:00Z"}', 0), (b"k", b'{"event_timestamp": "2024-05-01T10:00:00Z"}', 4),
+            (None, b"{cut", 5), (None, None, 6), (None, None, 7)]
+    frame = spark.createDataFrame(rows, "key binary, value binary, offset long").selectExpr(
+        "*", "'orders' AS topic", "1 AS partition", "timestamp'2024-05-01 10:00:00Z' + make_interval(0,0,0,0,0,0,offset) AS timestamp")
+    row = topic_partition_health(frame).first().asDict()
+    del row["newest_message_at"]
+    assert list(row.values()) == ["orders", 1, 5, 0, 7, 3, 3, 2, 4.0]
+
+
 def test_large_and_fine_amounts_stay_in_sums(spark):
     frame = spark.createDataFrame([(1e15,), (5.0,), (0.00125,), (0.00125,), (float("nan"),), (None,)], "amount double")
     assert str(frame.agg(money_sum("amount")).first()[0]) == "1000000000000005.0025000000"
