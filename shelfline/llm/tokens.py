@@ -20,6 +20,8 @@ GROUP_CHARS = 2_000_000
 
 #: New words that are encoded as one text.
 LINE_WORDS = 200
+#: Marks that a tokenizer parts from the word before them, whatever the word.
+MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 #: How a vocabulary marks tokens at the end of a word.
 WORD_END = "</w>"
 
@@ -33,7 +35,7 @@ def tokenizer_definition(name: str, folder: str | None = None) -> str:
 
 
 class WordEncoder:
-    """Encodes texts with a tokenizer that drops blanks between words."""
+    """Encodes texts with a tokenizer that drops case and the blanks between words."""
 
     def __init__(self, definition: str) -> None:
         import numpy as np
@@ -47,7 +49,7 @@ class WordEncoder:
 
     def encode(self, texts: Iterable[str]) -> list[bytes]:
         """Per text its ids as little-endian unsigned 32-bit numbers."""
-        split = [text.replace("\n", " ").split(" ") for text in texts]
+        split = [_lower(text).replace("\n", " ").split(" ") for text in texts]
         if len(self._known) > REMEMBERED_PIECES:
             self._known.clear()
         self._learn({piece for pieces in split for piece in pieces}.difference(self._known))
@@ -57,18 +59,15 @@ class WordEncoder:
         """Remember the ids of new pieces.
 
         Words of letters only are encoded together and told apart by the ids
-        that end a word. A comma or full stop after such a word is a token of
-        its own.
+        that end a word. Marks after such a word are tokens of their own.
         """
-        marked = {piece for piece in new if piece[-1:] in (",", ".") and piece[:-1].isalpha()}
+        marked = {piece: word for piece in new if (word := piece.rstrip(MARKS)) != piece and word.isalpha()}
         words = {piece for piece in new if piece.isalpha()}
-        words |= {piece[:-1] for piece in marked}.difference(self._known)
-        self._learn_words(list(words))
-        self._learn_singly([piece for piece in new.difference(marked) if piece not in self._known])
-        if marked:
-            self._learn_singly([mark for mark in (",", ".") if mark not in self._known])
-        for piece in marked:
-            self._known[piece] = self._known[piece[:-1]] + self._known[piece[-1]]
+        self._learn_words(list(words.union(marked.values()).difference(self._known)))
+        marks = {piece[len(word):] for piece, word in marked.items()}
+        self._learn_singly(list(new.difference(words, marked).union(marks).difference(self._known)))
+        for piece, word in marked.items():
+            self._known[piece] = self._known[word] + self._known[piece[len(word):]]
 
     def _learn_words(self, words: list[str]) -> None:
         import numpy as np
@@ -88,6 +87,15 @@ class WordEncoder:
             self._known[piece] = array("I", encoding.ids).tobytes()
 
 
+def _lower(text: str) -> str:
+    """The text in lower case, as the tokenizer reads it, so that more pieces are alike.
+
+    Left alone are the names of special tokens and the letter whose lower case
+    depends on its place in a word.
+    """
+    return text if "<|" in text or "Σ" in text else text.lower()
+
+
 def encoder_for(definition: str) -> WordEncoder:
     """The worker's encoder for a definition, built once."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
