@@ -14,6 +14,7 @@ import time
 import traceback
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfline.operators import runlog
 from shelfline.session import checkpoint_root
@@ -29,9 +30,11 @@ TRACEBACK_VIEW = "active_error_tracebacks"
 
 
 def refresh_views(spark: SparkSession, audit_table: str) -> None:
-    audit = read_audit(spark, audit_table)
-    runlog.publish_view(spark, runlog.health_summary(audit), HEALTH_VIEW)
-    runlog.publish_view(spark, runlog.error_tracebacks(audit), TRACEBACK_VIEW)
+    """Define the views in the audit table's schema; they outlast the session."""
+    schema = audit_table.rpartition(".")[0]
+    for name, query in ((HEALTH_VIEW, runlog.HEALTH_SUMMARY), (TRACEBACK_VIEW, runlog.ERROR_TRACEBACKS)):
+        view = f"{schema}.{name}" if schema else name
+        spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query.format(audit=audit_table)}")
 
 
 def capture_run(spark: SparkSession, events: DataFrame, audit_table: str, audit_path: str,
@@ -40,9 +43,11 @@ def capture_run(spark: SparkSession, events: DataFrame, audit_table: str, audit_
     """Capture the new flow summaries of ``pipeline_id`` into the audit table.
 
     Logs STARTED, appends only flow rows not logged before, refreshes the
-    views and logs SUCCESS; a failure is logged as FAILED and raised.
+    views and logs SUCCESS; a failure is logged as FAILED and raised. Without
+    ``user`` the session's user is logged.
     Returns the flow rows appended by this run.
     """
+    user = user or spark.range(1).select(F.current_user()).first()[0]
     checkpoint_root(spark)
     ensure_audit_table(spark, audit_table, audit_path)
     step = f"capture_{pipeline_id[:8]}"

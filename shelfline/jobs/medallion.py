@@ -8,11 +8,12 @@ One run, in order:
    transaction and inventory streams against the product catalog;
 3. history: apply new exports to the product and customer histories and the
    new store lines to the store history, each as a new version;
-4. gold: overwrite the facts and the current dimensions.
+4. gold: rebuild the months of the sales fact that got new rows, and write the
+   inventory fact and the current dimensions anew.
 
 Passed and failed rows per quality rule are gathered while the silver tables
 are written and appended to a metrics table. A rerun with no new input
-appends nothing and rewrites every derived table with the same rows; a run
+appends nothing and leaves every table with the same rows; a run
 stopped part-way resumes from the streams' checkpoints and the history
 versions already written.
 """
@@ -26,10 +27,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.jobs.documents import load_snapshot
+from shelfline.jobs.sales_fact import read_sales_fact, update_sales_fact
 from shelfline.operators import gold, history, quality, silver
 from shelfline.schemas import CUSTOMER_DOCUMENT, PRODUCT_DOCUMENT
 from shelfline.sinks.versions import read_latest, write_version
-from shelfline.sources.paths import partition_values
+from shelfline.sources.paths import partition_values, path_exists
 from shelfline.operators.history import (
     CUSTOMER_COLUMNS, CUSTOMER_KEY, CUSTOMER_TRACKED, CUSTOMER_TYPES, PRODUCT_COLUMNS,
     PRODUCT_KEY, PRODUCT_TRACKED)
@@ -37,6 +39,9 @@ from shelfline.streaming import landing
 from shelfline.streaming.history import current_history, history_versions, update_store_history
 from shelfline.streaming.silver import SilverPaths, read_silver, refresh_silver
 
+SALES_FACT = "fact_sales"
+RULE_METRICS = ("quality", "rule_metrics")
+
 
 @dataclass
 class LandingPaths:
@@ -96,8 +101,8 @@ def _apply_exports(spark: SparkSession, folder: str, bronze: str, history_root:
     return loaded
 
 
-def _metrics_rows(run_at: dt.datetime, dataset: str, rules, values: dict) -> list[tuple]:
-    return [(run_at, *row) for row in quality.observation_rows(dataset, rules, values)]
+def _metrics_rows(run_at: dt.datetime, dataset: str, rules, values: dict, whole_table: bool = False) -> list[tuple]:
+    return [(run_at, *row, whole_table) for row in quality.observation_rows(dataset, rules, values)]
 
 
 def run_refresh(spark: SparkSession, paths: LandingPaths, lake: str) -> None:
@@ -124,7 +129,7 @@ def run_refresh(spark: SparkSession, paths: LandingPaths, lake: str) -> None:
                 CUSTOMER_KEY, CUSTOMER_TRACKED, CUSTOMER_COLUMNS, "customers",
                 CUSTOMER_DOCUMENT, CUSTOMER_TYPES))):
         for _, documents, null_keys in loaded:
-            metrics.append((run_at, name, "non_null_key", documents - null_keys, null_keys))
+            metrics.append((run_at, name, "non_null_key", documents - null_keys, null_keys, False))
     products_path = _lake(lake, "silver", "silver_products")
     bronze_product_rows = read_latest(spark, bronze_products)
     product_rows = (silver.product_rows(bronze_product_rows) if bronze_product_rows is not None
@@ -132,7 +137,7 @@ def run_refresh(spark: SparkSession, paths: LandingPaths, lake: str) -> None:
     rules = quality.TABLE_RULES["silver_products"]
     watched, obs = quality.observed(product_rows, "silver_products", rules)
     write_version(quality.expect_or_drop(watched, rules), products_path)
-    metrics += _metrics_rows(run_at, "silver_products", rules, obs.get)
+    metrics += _metrics_rows(run_at, "silver_products", rules, obs.get, True)
 
     stores = landing.read_bronze(spark, bronze["stores"],
                                  landing.bronze_csv_schema("stores")).select(
@@ -144,7 +149,7 @@ def run_refresh(spark: SparkSession, paths: LandingPaths, lake: str) -> None:
     regions = landing.read_bronze(spark, bronze["regions"],
                                   landing.bronze_csv_schema("regions"))
     write_version(silver.silver_stores(watched, regions), _lake(lake, "silver", "silver_stores"))
-    metrics += _metrics_rows(run_at, "silver_stores", rules, obs.get)
+    metrics += _metrics_rows(run_at, "silver_stores", rules, obs.get, True)
 
     silver_paths = SilverPaths(bronze_orders, bronze_inventory, bronze["transactions"],
                                _lake(lake, "silver", "silver_orders"),
@@ -155,34 +160,25 @@ def run_refresh(spark: SparkSession, paths: LandingPaths, lake: str) -> None:
     for name, run in runs.items():
         counters = run.observed.get(f"{name}_rules", {})
         metrics += _metrics_rows(run_at, name, quality.TABLE_RULES[name], counters)
-        unknown = run.observed.get(f"{name}_unknown_products", {}).get("unknown_products")
-        if unknown is not None:
-            metrics.append((run_at, name, "known_product", None, int(unknown)))
+        if known := run.observed.get(f"{name}_unknown_products"):
+            metrics.append((run_at, name, "known_product", int(known["known_products"]),
+                            int(known["unknown_products"]), False))
 
     stores_run = update_store_history(spark, bronze["stores"],
                                       _lake(lake, "history", "stores"),
                                       _lake(lake, "history", "stores_checkpoint"))
-    null_stores = stores_run.observed.get("store_null_keys", {}).get("null_key_rows")
-    if null_stores is not None:
-        metrics.append((run_at, "scd2_stores", "non_null_key",
-                        stores_run.rows - int(null_stores), int(null_stores)))
-
-    _write_gold(spark, lake, read_silver(spark, silver_paths, catalog), bronze["calendar"])
-    spark.createDataFrame(metrics, "run_at timestamp, dataset string, rule string, "
-                                   "passed_records bigint, failed_records bigint") \
-        .write.mode("append").parquet(_lake(lake, "quality", "rule_metrics"))
-
-
-def _write_gold(spark: SparkSession, lake: str, silver_tables: dict[str, DataFrame],
-                calendar: str) -> None:
-    sales = gold.union_channels(silver_tables["silver_transactions"],
-                                silver_tables["silver_orders"])
-    tables = {
-        "fact_sales": gold.fact_sales(sales),
-        "fact_inventory": gold.fact_inventory(silver_tables["silver_inventory"]),
-    }
-    tables["dim_calendar"] = gold.dim_calendar(
-        landing.read_bronze(spark, calendar, landing.bronze_csv_schema("calendar")))
+    null_stores = stores_run.observed["store_null_keys"]["null_key_rows"]
+    metrics.append((run_at, "scd2_stores", "non_null_key", stores_run.rows - null_stores, null_stores, False))
+
+    update_sales_fact(spark, silver_paths, catalog, _lake(lake, "gold", SALES_FACT))
+    _write_gold(spark, lake, read_silver(spark, silver_paths, catalog)["silver_inventory"], bronze["calendar"])
+    if fresh := quality.new_metrics(metrics, read_rule_metrics(spark, lake)):
+        spark.createDataFrame(fresh, quality.METRICS_SCHEMA).write.mode("append").parquet(_lake(lake, *RULE_METRICS))
+
+
+def _write_gold(spark: SparkSession, lake: str, inventory: DataFrame, calendar: str) -> None:
+    calendar_rows = landing.read_bronze(spark, calendar, landing.bronze_csv_schema("calendar"))
+    tables = {"fact_inventory": gold.fact_inventory(inventory), "dim_calendar": gold.dim_calendar(calendar_rows)}
     for name in ("products", "customers", "stores"):
         current = current_history(spark, _lake(lake, "history", name))
         if current is not None:
@@ -193,11 +189,16 @@ def _write_gold(spark: SparkSession, lake: str, silver_tables: dict[str, DataFra
 
 def read_rule_metrics(spark: SparkSession, lake: str) -> DataFrame:
     """Every rule counter the refresh runs under ``lake`` have recorded."""
-    return spark.read.parquet(_lake(lake, "quality", "rule_metrics"))
+    path = _lake(lake, *RULE_METRICS)
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], quality.METRICS_SCHEMA)
+    return spark.read.schema(quality.METRICS_SCHEMA).parquet(path)
 
 
 def read_gold(spark: SparkSession, lake: str, name: str) -> DataFrame:
-    """The newest version of a gold table written by the refresh."""
+    """The newest state of a gold table written by the refresh."""
+    if name == SALES_FACT:
+        return read_sales_fact(spark, _lake(lake, "gold", name))
     return read_latest(spark, _lake(lake, "gold", name))
 
 

@@ -108,21 +108,37 @@ def observation_rows(dataset: str, rules: tuple[str, ...] | list[str],
             for r in rules]
 
 
+def new_metrics(metrics: list[tuple], recorded: DataFrame) -> list[tuple]:
+    """The counters of a run that say something new.
+
+    ``metrics`` holds rows of ``METRICS_SCHEMA``. Counters of arriving rows are
+    left out if none arrived, those of whole tables if they equal the last
+    ``recorded`` ones.
+    """
+    last = {(row.dataset, row.rule): tuple(row.counts) for row in recorded.where("whole_table").groupBy("dataset", "rule")
+            .agg(F.max_by(F.struct("passed_records", "failed_records"), "run_at").alias("counts")).collect()}
+    return [row for row in metrics if (last.get(row[1:3]) != row[3:5] if row[5] else any(row[3:5]))]
+
+
+#: What a refresh run records per dataset and rule.
+METRICS_SCHEMA = ("run_at timestamp, dataset string, rule string, passed_records bigint, failed_records bigint, "
+                  "whole_table boolean")
+
+
 def metrics_history(metrics: DataFrame) -> DataFrame:
     """Rule counters recorded by successive runs, per dataset and rule.
 
-    ``metrics`` holds ``run_at, dataset, rule, passed_records, failed_records``
-    (passed may be NULL for counters that only count failures). Returns the
-    number of runs, total passed and failed rows, the overall drop rate and
-    the last run time.
+    Counters of arriving rows are added up; of those that cover a whole table
+    each time the newest stand. Returns the number of runs that recorded any,
+    passed and failed rows, the drop rate and the last run time.
     """
-    agg = (metrics.groupBy("dataset", "rule")
-           .agg(F.count_distinct("run_at").alias("runs"),
-                F.sum("passed_records").cast("bigint").alias("passed_records"),
-                F.sum("failed_records").cast("bigint").alias("failed_records"),
-                F.max("run_at").alias("last_run_at")))
+    def total(name: str) -> Column:
+        return F.when(F.bool_or("whole_table"), F.max_by(name, "run_at")).otherwise(F.sum(name)).alias(name)
+
+    agg = metrics.groupBy("dataset", "rule").agg(
+        F.count_distinct("run_at").alias("runs"), total("passed_records"), total("failed_records"),
+        F.max("run_at").alias("last_run_at"))
     return (agg.select("dataset", "rule", "runs", "passed_records", "failed_records",
-                       drop_rate(F.coalesce(F.col("passed_records"), F.lit(0)),
-                                 F.col("failed_records")).alias("drop_rate_pct"),
+                       drop_rate(F.col("passed_records"), F.col("failed_records")).alias("drop_rate_pct"),
                        "last_run_at")
             .orderBy("dataset", "rule"))

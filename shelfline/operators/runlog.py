@@ -170,38 +170,34 @@ def to_audit_records(records: DataFrame, pipeline_id: str,
 
 # --- audit log reports ---------------------------------------------------------
 
+#: Per environment, pipeline and step: entries, successes, failures, the success
+#: rate over finished runs, records, mean duration and last run.
+HEALTH_SUMMARY = """
+SELECT environment, pipeline_name, step_name, count(*) AS total_log_entries,
+    count_if(status IN ('SUCCESS', 'COMPLETED')) AS successful_runs, count_if(status = 'FAILED') AS failed_runs,
+    CAST(round(try_divide(CAST(count_if(status IN ('SUCCESS', 'COMPLETED')) AS DECIMAL(38,0)) * 100,
+        CAST(nullif(count_if(status IN ('SUCCESS', 'COMPLETED', 'FAILED')), 0) AS DECIMAL(38,0))), 2) AS DOUBLE)
+        AS success_rate_pct,
+    CAST(sum(records_processed) AS BIGINT) AS total_records_processed,
+    CAST(round(avg(try_cast(execution_time_seconds AS DECIMAL(38,10))), 2) AS DOUBLE) AS avg_duration_seconds,
+    max(timestamp) AS last_execution_utc
+FROM {audit} GROUP BY environment, pipeline_name, step_name"""
+
+#: Failed rows with the failure time and the user from the metadata, newest first.
+ERROR_TRACEBACKS = """
+SELECT timestamp AS failure_time_utc, environment, pipeline_name, step_name, error_message,
+    get_json_object(metadata, '$.user') AS user_id, metadata
+FROM {audit} WHERE status = 'FAILED' ORDER BY failure_time_utc DESC NULLS LAST"""
+
+
 def health_summary(audit: DataFrame) -> DataFrame:
-    """Per environment, pipeline and step: entries, successes, failures, the
-    success rate over finished runs, records, mean duration, last run."""
-    ok = F.col("status").isin("SUCCESS", "COMPLETED")
-    bad = F.col("status") == "FAILED"
-    agg = (audit.groupBy("environment", "pipeline_name", "step_name")
-           .agg(F.count(F.lit(1)).alias("total_log_entries"),
-                F.count_if(ok).alias("successful_runs"),
-                F.count_if(bad).alias("failed_runs"),
-                F.count_if(ok | bad).alias("__finished"),
-                F.sum("records_processed").cast("bigint").alias("total_records_processed"),
-                _mean("execution_time_seconds", 2).alias("avg_duration_seconds"),
-                F.max("timestamp").alias("last_execution_utc")))
-    return agg.select("environment", "pipeline_name", "step_name", "total_log_entries",
-                      "successful_runs", "failed_runs",
-                      _pct(F.col("successful_runs"), F.col("__finished")).alias("success_rate_pct"),
-                      "total_records_processed", "avg_duration_seconds", "last_execution_utc")
+    """``HEALTH_SUMMARY`` over the rows of an audit log."""
+    return audit.sparkSession.sql(HEALTH_SUMMARY, audit=audit)
 
 
 def error_tracebacks(audit: DataFrame) -> DataFrame:
-    """FAILED rows with the failure time and the user from the metadata, newest first."""
-    return (audit.where(F.col("status") == "FAILED")
-            .select(F.col("timestamp").alias("failure_time_utc"), "environment",
-                    "pipeline_name", "step_name", "error_message",
-                    F.get_json_object("metadata", "$.user").alias("user_id"), "metadata")
-            .orderBy(F.col("failure_time_utc").desc_nulls_last()))
-
-
-def publish_view(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """Publish ``df`` as a replaceable view and return the view."""
-    df.createOrReplaceTempView(name)
-    return spark.table(name)
+    """``ERROR_TRACEBACKS`` over the rows of an audit log."""
+    return audit.sparkSession.sql(ERROR_TRACEBACKS, audit=audit)
 
 
 def recent_events(audit: DataFrame, prefix: str = FLOW_PIPELINE_PREFIX, n: int = 20) -> DataFrame:

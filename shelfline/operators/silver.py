@@ -75,6 +75,10 @@ def resolve_order_date(orders: DataFrame, ingested_at: Column) -> DataFrame:
                                       ingested_at))
 
 
+def _known_counters() -> list[Column]:
+    return [F.count_if(F.col("__known").isNull()).alias("unknown_products"), F.count("__known").alias("known_products")]
+
+
 def silver_orders(messages: DataFrame, products: DataFrame, ingested_at: Column | None = None,
                   count_unknown_as: str | None = None,
                   count_rules_as: str | None = None) -> DataFrame:
@@ -84,7 +88,7 @@ def silver_orders(messages: DataFrame, products: DataFrame, ingested_at: Column
     rows failing ``valid_quantity`` or ``valid_customer_id``. Redeliveries
     stay. ``ingested_at`` defaults to the messages' own ``_ingested_at``.
     With ``count_unknown_as`` the orders dropped for an unknown product are
-    counted (``unknown_products``) under that observation name, and with
+    counted (``unknown_products``, beside ``known_products``) under that name, and with
     ``count_rules_as`` the passed and failed rows of each rule.
     """
     catalog = catalog_for_join(products).withColumn("__known", F.lit(True))
@@ -94,7 +98,7 @@ def silver_orders(messages: DataFrame, products: DataFrame, ingested_at: Column
     orders = resolve_order_date(orders, F.col("timestamp"))
     if count_unknown_as:
         joined = orders.join(catalog, "product_id", "left").observe(
-            count_unknown_as, F.count_if(F.col("__known").isNull()).alias("unknown_products"))
+            count_unknown_as, *_known_counters())
         joined = joined.where(F.col("__known"))
     else:
         joined = orders.join(catalog, "product_id", "inner")
@@ -147,8 +151,7 @@ def silver_transactions(pos: DataFrame, products: DataFrame, ingested_at: Column
         "product_retail_price", "unit_price")
     kept = checked(joined, TABLE_RULES["silver_transactions"], count_rules_as)
     if count_unknown_as:
-        kept = kept.observe(count_unknown_as,
-                            F.count_if(F.col("__known").isNull()).alias("unknown_products"))
+        kept = kept.observe(count_unknown_as, *_known_counters())
     return kept.select(
         "order_id", "customer_id", "store_id", "product_id", "order_date", "stock_date",
         "quantity", "unit_price",

@@ -48,14 +48,12 @@ def audit_records_from_flows(spark: SparkSession, root: str,
 
 def run_health_summary(spark: SparkSession, root: str) -> DataFrame:
     """The pipeline health view over the audit log."""
-    return runlog.publish_view(spark, runlog.health_summary(_audit(spark, root)),
-                               "pipeline_health_summary")
+    return runlog.health_summary(_audit(spark, root))
 
 
 def active_error_tracebacks(spark: SparkSession, root: str) -> DataFrame:
     """The view of failed audit rows, newest first."""
-    return runlog.publish_view(spark, runlog.error_tracebacks(_audit(spark, root)),
-                               "active_error_tracebacks")
+    return runlog.error_tracebacks(_audit(spark, root))
 
 
 def recent_run_events(spark: SparkSession, root: str, prefix: str = "dlt_pipeline_") -> DataFrame:

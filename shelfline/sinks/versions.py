@@ -42,12 +42,13 @@ def latest_version(spark: SparkSession, path: str) -> str | None:
     return None
 
 
-def write_version(df: DataFrame, path: str, number: int | None = None) -> str:
+def write_version(df: DataFrame, path: str, number: int | None = None, partition_by: str | None = None) -> str:
     """Write ``df`` as a version of the table at ``path`` and return its folder.
 
     Without ``number`` the next version after the newest one is written.
     With ``number``, a version that is already committed is left as it is,
-    so replaying the same write changes nothing.
+    so replaying the same write changes nothing. ``partition_by`` names a
+    column whose values get a sub-folder each.
     """
     spark = df.sparkSession
     if number is None:
@@ -56,7 +57,7 @@ def write_version(df: DataFrame, path: str, number: int | None = None) -> str:
     if folder := committed_version(spark, path, number):
         return folder
     folder = f"{path.rstrip('/')}/{VERSION}={number}/{ATTEMPT}={uuid.uuid4().hex}"
-    df.write.parquet(folder)
+    df.write.parquet(folder, partitionBy=partition_by)
     return folder
 
 

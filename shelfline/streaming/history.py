@@ -19,7 +19,7 @@ from shelfline.sinks.versions import committed_version, read_latest, versions, w
 from shelfline.operators.history import (
     STORE_COLUMNS, STORE_KEY, STORE_TRACKED, scd2_from_changes)
 from shelfline.streaming.landing import bronze_csv_schema
-from shelfline.streaming.sinks import StreamRun, run_summary, table_stream
+from shelfline.streaming.sinks import StreamRun, table_stream
 
 #: Sequence and tie-break columns of the store change lines in bronze.
 STORE_SEQUENCE = "_file_arrived_at"
@@ -41,12 +41,14 @@ def update_store_history(spark: SparkSession, bronze_stores: str, history_root:
     """Apply the store lines that arrived since the last run to the history."""
     root = history_root.rstrip("/")
     schema = bronze_csv_schema("stores")
+    counted: dict[int, tuple[int, int]] = {}
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        counted[batch_id] = batch.agg(F.count("*"), F.count_if(F.col(STORE_KEY).isNull())).first()
+        if counted[batch_id][0] == counted[batch_id][1]:
+            return
         touched = (batch.where(F.col(STORE_KEY).isNotNull())
                    .select(id_text(STORE_KEY).alias(STORE_KEY)).distinct())
-        if touched.isEmpty():
-            return
         log = spark.read.schema(schema).parquet(bronze_stores)
         log = log.join(touched, id_text(log[STORE_KEY]) == touched[STORE_KEY], "left_semi")
         rebuilt = scd2_from_changes(log, STORE_KEY, STORE_SEQUENCE, STORE_TIE_BREAK,
@@ -58,12 +60,12 @@ def update_store_history(spark: SparkSession, bronze_stores: str, history_root:
             rebuilt = kept.unionByName(rebuilt)
         write_version(rebuilt, root, batch_id)
 
-    stream = table_stream(spark, bronze_stores, schema).observe(
-        "store_null_keys", F.count_if(F.col(STORE_KEY).isNull()).alias("null_key_rows"))
+    stream = table_stream(spark, bronze_stores, schema)
     query = (stream.writeStream.foreachBatch(apply)
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return run_summary(query)
+    rows, null_keys = (sum(column) for column in zip((0, 0), *counted.values()))
+    return StreamRun(rows, len(counted), {"store_null_keys": {"null_key_rows": null_keys}})
