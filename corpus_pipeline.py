@@ -2,7 +2,8 @@
 
 Every stage takes ``(spark, docs, sf_dir)``, with ``docs`` the documents that
 the stage before kept and ``sf_dir`` the folder of the other tables. Stages
-keep the columns of documents; the last returns the packed pieces.
+keep the columns of documents; the last returns the packed pieces. A null text
+counts as empty, and rows without an id are never taken for copies or leaks.
 """
 
 from __future__ import annotations
@@ -27,9 +28,15 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every near-duplicate class."""
+    """Keep the document with the smallest id of every near-duplicate class.
+
+    Of rows that repeat both id and text one stays.
+    """
     copies = near_duplicate_classes(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti")
+    repeated = docs.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    kept = docs.join(copies, "doc_id", "left_anti")
+    once = kept.join(repeated, "doc_id", "left_anti")
+    return once.unionByName(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
