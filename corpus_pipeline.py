@@ -33,10 +33,7 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     Of rows that repeat both id and text one stays.
     """
     copies = near_duplicate_classes(docs).where("doc_id != component_id").select("doc_id")
-    repeated = docs.groupBy("doc_id").count().where("count > 1").select("doc_id")
-    kept = docs.join(copies, "doc_id", "left_anti")
-    once = kept.join(repeated, "doc_id", "left_anti")
-    return once.unionByName(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]))
+    return docs.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
