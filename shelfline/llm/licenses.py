@@ -16,6 +16,15 @@ from pyspark.sql import DataFrame
 
 from shelfline.llm.tokens import rows_of
 
+#: What the BSD licences share; the clause between the two parts tells them apart.
+_BSD_CONDITIONS = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+    "following conditions are met: Redistributions of source code must retain the above copyright notice, this list of "
+    "conditions and the following disclaimer. Redistributions in binary form must reproduce the above copyright notice, "
+    "this list of conditions and the following disclaimer in the documentation and/or other materials provided with the "
+    "distribution. ")
+_BSD_DISCLAIMER = "This software is provided by the copyright holders and contributors \"as is\""
+
 #: Notices by SPDX identifier, as their publishers word them.
 NOTICES = (
     ("MIT", "Released under the MIT License."),
@@ -35,6 +44,37 @@ NOTICES = (
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+    ("LicenseRef-All-Rights-Reserved", "All rights reserved."),
+    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+    ("GPL-2.0", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU "
+                "General Public License as published by the Free Software Foundation; either version 2 of the "
+                "License, or (at your option) any later version."),
+    ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
+    ("LGPL-3.0", "This library is free software: you can redistribute it and/or modify it under the terms of the GNU "
+                 "Lesser General Public License as published by the Free Software Foundation, either version 3 of the "
+                 "License, or (at your option) any later version."),
+    ("LGPL-2.1", "This work is licensed under the GNU Lesser General Public License, version 2.1."),
+    ("LGPL-2.1", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU "
+                 "Lesser General Public License as published by the Free Software Foundation; either version 2.1 of "
+                 "the License, or (at your option) any later version."),
+    ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
+    ("AGPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+                 "Affero General Public License as published by the Free Software Foundation, either version 3 of the "
+                 "License, or (at your option) any later version."),
+    ("MPL-2.0", "Licensed under the Mozilla Public License, Version 2.0."),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the "
+                "MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."),
+    ("ISC", "Released under the ISC License."),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+            "hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    ("BSD-2-Clause", "Released under the BSD 2-Clause License."),
+    ("BSD-2-Clause", _BSD_CONDITIONS + _BSD_DISCLAIMER),
+    ("BSD-3-Clause", "Released under the BSD 3-Clause License."),
+    ("BSD-3-Clause", _BSD_CONDITIONS + "Neither the name of the copyright holder nor the names of its contributors may "
+                     "be used to endorse or promote products derived from this software without specific prior written "
+                     "permission. " + _BSD_DISCLAIMER),
+    ("Unlicense", "Released under the Unlicense."),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
 )
 
 WORD = re.compile(r"\w+")
@@ -117,11 +157,12 @@ class NoticeIndex:
         begins = sorted({(template, int(hit) - at) for hit in hits for template, at in self.places[int(grams[hit])]})
         found, last = [], None
         for template, begin in begins:
-            if last and last[0] == template and begin - last[1] <= BAND:
+            words = self.templates[template]
+            band = min(BAND, len(words) - 1)
+            if last and last[0] == template and begin - last[1] <= band:
                 continue
             last = (template, begin)
-            words = self.templates[template]
-            aligned = align(words, numbers, begin)
+            aligned = align(words, numbers, begin, band)
             if aligned and aligned[0] >= min_coverage * len(words):
                 found.append((template, *aligned))
         kept: list[tuple[int, int, int, int]] = []
@@ -142,13 +183,13 @@ def winnowed(grams: list[int]) -> list[int]:
     return sorted({min(range(w, min(w + WINNOW, len(grams))), key=lambda i: (hashes[i], -i)) for w in windows})
 
 
-def align(template: list[int], numbers, begin: int) -> tuple[int, int, int] | None:
+def align(template: list[int], numbers, begin: int, band: int = BAND) -> tuple[int, int, int] | None:
     """Longest common word sequence of the template and the text around ``begin``.
 
-    Template word i may only meet text words within ``BAND`` of ``begin + i``.
+    Template word i may only meet text words within ``band`` of ``begin + i``.
     Returns its length with the first and the end place in the text.
     """
-    low, high = begin - BAND, begin + BAND
+    low, high = begin - band, begin + band
     best: dict[int, tuple[int, int, int]] = {}
     for i, word in enumerate(template):
         row: dict[int, tuple[int, int, int]] = {}

@@ -45,6 +45,17 @@ def test_license_notices(spark, documents, no_documents):
     assert scan_licenses(documents).count() == scan_licenses(no_documents).count() == 0
 
 
+def test_every_notice_is_found_as_itself(spark):
+    others = ["All rights reserved. All rights reserved.", "Copyright 2020 A. Author. All Rights Reserved"]
+    texts = [f"{prose(i, 20)} {text} {prose(i + 1, 20)}" for i, (_, text) in enumerate(NOTICES)] + others
+    found = scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    reserved = "LicenseRef-All-Rights-Reserved"
+    assert sorted((row.doc_id, row.license) for row in found) == [
+        *((i, name) for i, (name, _) in enumerate(NOTICES)), *((len(NOTICES) + i, reserved) for i in (0, 0, 1))]
+    assert {row.coverage for row in found} == {1.0}
+    assert {"LGPL-3.0", "AGPL-3.0", "MPL-2.0", "ISC", "BSD-2-Clause", "Unlicense"} <= {row.license for row in found}
+
+
 def test_additive_model_learns_steps_and_pairs():
     rng = np.random.default_rng(1)
     features = rng.random((4000, 4))
