@@ -125,7 +125,7 @@ class NoticeIndex:
     def __init__(self, templates: list[str]) -> None:
         import numpy as np
 
-        split = [WORD.findall(text.lower()) for text in templates]
+        split = [[word.lower() for word in WORD.findall(text)] for text in templates]
         self.numbers = {word: i + 1 for i, word in enumerate(sorted({word for words in split for word in words}))}
         self.base = len(self.numbers) + 1
         self.templates = [[self.numbers[word] for word in words] for words in split]
@@ -145,7 +145,7 @@ class NoticeIndex:
         import numpy as np
 
         number = self.numbers.get
-        numbers = np.array([number(word, 0) for word in WORD.findall(text.lower())], dtype=np.int64)
+        numbers = np.array([number(word.lower(), 0) for word in WORD.findall(text)], dtype=np.int64)
         if len(numbers) < GRAM:
             return []
         grams = self.grams(numbers)
@@ -173,7 +173,7 @@ class NoticeIndex:
             return []
         spans = [match.span() for match in WORD.finditer(text)]
         return [(template, matched, len(self.templates[template]), spans[first][0], spans[end - 1][1])
-                for template, matched, first, end in sorted(kept, key=lambda x: x[2]) if end <= len(spans)]
+                for template, matched, first, end in sorted(kept, key=lambda x: x[2])]
 
 
 def winnowed(grams: list[int]) -> list[int]:

@@ -56,6 +56,12 @@ def test_every_notice_is_found_as_itself(spark):
     assert {"LGPL-3.0", "AGPL-3.0", "MPL-2.0", "ISC", "BSD-2-Clause", "Unlicense"} <= {row.license for row in found}
 
 
+def test_notice_after_words_that_lower_case_splits(spark):
+    text = f"İstanbul İzmir DİYARBAKIR {NOTICES[0][1]}"
+    row, = scan_licenses(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
+    assert row.license == "MIT" and row.matched_text == NOTICES[0][1].rstrip(".")
+
+
 def test_additive_model_learns_steps_and_pairs():
     rng = np.random.default_rng(1)
     features = rng.random((4000, 4))
