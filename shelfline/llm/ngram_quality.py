@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 from shelfline.llm.columns import bind, blank_split_words, whole, window_starts
 
 BUCKETS = 16_384
-#: Trusted documents that make up the target, at most.
-TRUSTED_ROWS = 20_000
 #: Lowest mean log ratio per word of a text that is kept.
 MIN_RATIO = -0.1
 MIN_WORDS = 50
@@ -66,16 +64,15 @@ def word_buckets(words: Column) -> Column:
         F.pmod(F.xxhash64(F.get(words, at - 1), word), F.lit(BUCKETS)).cast("int"))))
 
 
-def bucket_ratios(documents: DataFrame, trusted: DataFrame, trusted_rows: int = TRUSTED_ROWS) -> list[float]:
+def bucket_ratios(documents: DataFrame, trusted: DataFrame) -> list[float]:
     """Log ratio of every bucket's share in trusted texts to its share in all texts.
 
-    ``trusted`` names documents by ``doc_id``; up to ``trusted_rows`` of them,
-    picked by a hash of the id, form the target. The result has one number per
-    bucket, however large the corpus is. Without trusted texts it is all zeros.
+    ``trusted`` names documents by ``doc_id``; all of them form the target. The
+    result has one number per bucket, however large the corpus is. Without
+    trusted texts it is all zeros.
     """
-    chosen = (trusted.select("doc_id").where("doc_id IS NOT NULL").distinct()
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(trusted_rows).withColumn("chosen", F.lit(1)))
-    buckets = documents.join(F.broadcast(chosen), "doc_id", "left").select(
+    chosen = trusted.select("doc_id").where("doc_id IS NOT NULL").distinct().withColumn("chosen", F.lit(1))
+    buckets = documents.join(chosen, "doc_id", "left").select(
         "chosen", F.explode(bind(blank_split_words(F.col("text")), word_buckets)).alias("bucket"))
     counts = buckets.groupBy("bucket").agg(F.count("*").alias("raw"), F.count("chosen").alias("target")).collect()
     raw, target = [1.0] * BUCKETS, [1.0] * BUCKETS

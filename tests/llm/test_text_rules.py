@@ -34,6 +34,11 @@ def test_word_statistics(documents, no_documents):
     assert judge_documents(no_documents, bucket_ratios(no_documents, no_documents)).count() == 0
 
 
+def test_every_trusted_document_counts(spark):
+    many = spark.range(25_000).select(F.col("id").alias("doc_id"), F.concat_ws(" ", F.lit("word"), F.col("id") % 9).alias("text"))
+    assert set(bucket_ratios(many, many)) == {0.0}
+
+
 #: Personal data made up for the tests, with cases at the edges of the patterns.
 PERSONAL = [
     "Mail a.b@mail.example.com, or x@y or a@b.c_d@e.f!g@h.i @@ -@-.-",
