@@ -2,8 +2,10 @@
 
 Numbers, units and names become typed placeholders, so a question and its
 re-parameterised copies read the same. Windows of eight such words are looked
-up by hash. A copy counts only if its placeholders are filled consistently:
-whatever stands for one value of the question must do so everywhere.
+up by hash. A window with the question's own values always counts. One with other
+values counts if each name and unit of the question is replaced by the same word
+in the whole window. Numbers may change one by one, as equal numbers of a
+question may stand for different things.
 """
 
 from __future__ import annotations
@@ -96,12 +98,14 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, min_coverage: float =
 
 
 def _consistent_copies(hits: DataFrame, min_coverage: float) -> DataFrame:
-    pairs = F.array_distinct(F.flatten(F.collect_list(F.arrays_zip("item_slots", "slots"))))
-    copies = (hits.groupBy("doc_id", "item_id", "item_words", (F.col("at") - F.col("item_at")).alias("begin"))
-              .agg(F.collect_set("item_at").alias("places"), pairs.alias("pairs"))
-              .where(F.size(F.array_distinct(F.transform("pairs", lambda pair: pair["item_slots"]))) == F.size("pairs")))
-    places = copies.select("doc_id", "item_id", "item_words", F.explode("places").alias("place"),
-                           F.exists("pairs", lambda pair: pair["item_slots"] != pair["slots"]).alias("changed"))
+    pairs = F.array_distinct(F.filter(F.arrays_zip("item_slots", "slots"), lambda pair: pair["item_slots"] >= ":"))
+    consistent = bind(pairs, lambda found: F.size(F.array_distinct(
+        F.transform(found, lambda pair: pair["item_slots"]))) == F.size(found))
+    changed = F.col("item_slots") != F.col("slots")
+    copies = (hits.where(~changed | consistent)
+              .groupBy("doc_id", "item_id", "item_words", (F.col("at") - F.col("item_at")).alias("begin"))
+              .agg(F.collect_set("item_at").alias("places"), F.max(changed).alias("changed")))
+    places = copies.select("doc_id", "item_id", "item_words", F.explode("places").alias("place"), "changed")
     words = F.array_distinct(F.flatten(F.transform(
         F.collect_set("place"), lambda at: F.sequence(at, at + WINDOW - 1))))
     return (places.groupBy("doc_id", "item_id", "item_words")

@@ -13,18 +13,26 @@ from tests.llm.conftest import prose
 QUESTION = ("A farmer sells 12 apples for 3 dollars each. If his neighbour Anna buys 12 of them, and Anna later gives "
             "back 4 apples, how many dollars did the farmer keep?")
 CHANGED = QUESTION.replace("12", "30").replace("Anna", "Bruno").replace("dollars", "euros").replace("4", "7")
-INCONSISTENT = QUESTION.replace("12", "30", 1)
+ONE_CHANGED = QUESTION.replace("12", "30", 1)
+#: Equal numbers that stand for different things, and changed one by one.
+TRADE = "Tom trades 5 red cards for 5 blue cards, then 5 green cards for 5 white cards."
+OTHER_TRADE = "Tom trades 1 red cards for 2 blue cards, then 3 green cards for 4 white cards."
+#: One person of the question becomes two.
+SAME_NAME = "They asked whether Anna thinks Anna will win"
+INCONSISTENT = "They asked whether Bruno thinks Clara will win"
 
 
 def test_leaks(spark, documents, no_documents):
     texts = [QUESTION, prose(1, 80) + " " + QUESTION.upper().replace("ANNA", "Anna") + " " + prose(2, 80),
              prose(4, 50) + " " + CHANGED, CHANGED, "Short item.", "short  ITEM", "More than a short item.", INCONSISTENT,
-             None, "", prose(6, 400), QUESTION[:40]]
+             None, "", prose(6, 400), QUESTION[:40], ONE_CHANGED, OTHER_TRADE,
+             SAME_NAME.replace("Anna", "Clara")]
     frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    items = spark.createDataFrame([(1, QUESTION), (2, "short item"), (3, f" {QUESTION}!"), (4, None), (5, "")],
+    items = spark.createDataFrame([(1, QUESTION), (2, "short item"), (3, f" {QUESTION}!"), (4, None), (5, ""), (6, TRADE), (7, SAME_NAME)],
                                   "item_id long, text string")
     found = {(row.doc_id, row.item_id): row for row in find_leaks(frame, items).collect()}
-    assert {key for key in found if key[1] == 1} >= {(0, 1), (1, 1), (2, 1), (3, 1)}
+    assert {key for key in found if key[1] == 1} == {(i, 1) for i in (0, 1, 2, 3, 12)}
+    assert {key for key in found if key[1] > 5} == {(13, 6), (14, 7)}
     assert {key for key in found if key[1] == 2} == {(4, 2), (5, 2)}
     assert not {6, 7, 8, 9, 10, 11} & {doc_id for doc_id, _ in found}
     assert found[0, 1].coverage == 1 and not found[0, 1].changed
