@@ -31,11 +31,15 @@ SIDE_NAMES = {"ad", "ads", "advert", "adverts", "advertisement", "alert", "banne
               "footer", "header", "login", "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter",
               "notice", "pagination", "popup", "promo", "promotion", "related", "replies", "search", "share",
               "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
+#: Words that may stand beside those in a name, as in ``site-footer``.
+PLACE_NAMES = {"top", "bottom", "site", "list", "box", "links", "posts", "slot", "unit"}
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+'|["'])*+)>""",
                  re.DOTALL)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 SIDE, OTHER, MAIN = 0, 1, 2
+#: A side container by its name alone, which an article inside it overrules.
+NAMED_SIDE = -1
 
 #: Labelled blocks of invented pages, one page per line and in page order:
 #: container (m main, s side, o other), words, words in links, and + for article text.
@@ -53,6 +57,16 @@ s7/7- s8/0- m700/0+ m2/0+ m1/0+ m350/4+ s9/0- s12/12-
 s3/3- m6/6+ m2/0+ m150/0+ m90/60+ m4/4+ m5/0+ s150/2- s90/0- s200/5-
 m1/0+ m1/0+ m900/0+ s2/2- s400/0- s3/0- m12/0+ m7/7+ m30/25+ m220/8+ s1/0-
 s5/5- s5/5- s40/1- m3/3+ m18/2+ m2000/0+ m9/0+ m140/0+ s7/0- s260/3- s5/5-
+o4/4- o6/6- o7/0+ o9/0+ o5/0+ o11/0+ o3/0+ o8/0+ o14/0+ o6/0+ o2/0+ o10/0+ o5/5- o3/3-
+s3/3- o5/0+ o48/0+ o6/0+ o4/0+ o9/0+ o27/0+ o3/0+ o7/0+ o1/0+ o62/1+ o8/0+ o5/0+ s6/4- s9/0-
+o8/8- o6/0+ o2/0+ o4/0+ o3/0+ o5/0+ o20/0+ o11/0+ o33/2+ o4/0+ o2/0+ o6/6- o7/7- o4/0-
+o10/0+ o7/0+ o12/0+ o4/0+ o25/0+ o9/0+ o3/0+ o1/0+
+o80/0+
+o9/0+
+o5/5- o300/2+
+o6/6- o3/3- o5/0+ o70/0+ o12/0+ o6/0+
+o4/4- o35/0+ o8/0+ o50/1+
+o5/5- o3/3- o24/0+
 """
 
 
@@ -72,7 +86,7 @@ def page_blocks(html: str) -> list[tuple[str, int, int, int]]:
     def close_block() -> None:
         words = "".join(pieces).split()
         if words:
-            blocks.append((" ".join(words), containers[-1][1] if containers else OTHER, len(words),
+            blocks.append((" ".join(words), max(containers[-1][1], SIDE) if containers else OTHER, len(words),
                            len(" ".join(linked).split())))
         pieces.clear()
         linked.clear()
@@ -112,13 +126,26 @@ def page_blocks(html: str) -> list[tuple[str, int, int, int]]:
 
 
 def _container(name: str, attributes: str, outer: int) -> int:
-    """The kind of a container, from its own name and what it stands in."""
+    """The kind of a container, from its own name and what it stands in.
+
+    Names mislead, as a wrapper may be called after the widget that made it. So
+    an article in a container with a side name still counts, unless its own name
+    is one too (a comment) or the container stands in an article (a teaser).
+    """
     if outer == SIDE or name in SIDE_ELEMENTS and not (name == "header" and outer == MAIN):
         return SIDE
-    named = {part.lower() for groups in NAMES.findall(attributes) for part in PART.findall("".join(groups))}
-    if named & SIDE_NAMES and name not in ("body", "html", *MAIN_ELEMENTS):
-        return SIDE
-    return MAIN if name in MAIN_ELEMENTS else outer
+    named = any(_is_side_name(word) for groups in NAMES.findall(attributes) for word in "".join(groups).split())
+    if name in MAIN_ELEMENTS:
+        return NAMED_SIDE if named and outer == NAMED_SIDE else MAIN
+    if named and name not in ("body", "html"):
+        return SIDE if outer == MAIN else NAMED_SIDE
+    return outer
+
+
+def _is_side_name(name: str) -> bool:
+    """Whether a whole class, id or role name says that a container holds no article text."""
+    parts = {part.lower() for part in PART.findall(name)}
+    return bool(parts & SIDE_NAMES) and parts <= SIDE_NAMES | PLACE_NAMES
 
 
 def block_features(blocks: list[tuple[int, int, int]]) -> list[list[float]]:

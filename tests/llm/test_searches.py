@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 from shelfline.llm.decontamination import find_leaks
-from shelfline.llm.html_text import extract_articles
+from shelfline.llm.html_text import article_text, extract_articles
 from shelfline.llm.licenses import NOTICES, scan_licenses
 from shelfline.llm.quality_model import fit_additive_model, score_quality, train_quality_model
 from tests.llm.conftest import prose
@@ -106,3 +106,21 @@ def test_articles(spark):
     assert found[1] == "A & B Onetwo three Fish <br> chips é"
     assert found[2] == found[3] == ""
     assert found[4] == ("plain words " * 40).strip()
+
+
+def test_wrappers_with_side_names_keep_their_article():
+    body = "<p>" + "plain words " * 40 + "</p><p>The end.</p>"
+    text = ("plain words " * 40) + "The end."
+    for name in ("layout has-sidebar", "elementor-widget", "page-with-header"):
+        assert article_text(f"<div class='{name}'>{body}</div>") == text
+    for name in ("widget", "search", "sidebar"):
+        comment = "<div class='comments'><article class='comment'>I liked this a lot.</article></div>"
+        assert article_text(f"<div id={name}><article>{body}</article></div>{comment}") == text
+
+
+def test_short_paragraphs_without_article_element():
+    """Dialogue, a list and closing lines of a made-up page."""
+    lines = ["Where have you been?", "At the river.", "All day?", "Until the rain came, and then I ran home.", "I see.",
+             "Flour", "Two eggs", "A pinch of salt", "plain words " * 30, "She closed the door.", "Nobody spoke again."]
+    page = "<div><a href=/>Home page</a></div>%s<div><a href=/a>About us</a></div><div><a href=/b>Legal notes</a></div>"
+    assert article_text(page % "".join(f"<p>{line}</p>" for line in lines)) == " ".join(map(str.strip, lines))
