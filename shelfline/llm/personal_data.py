@@ -28,22 +28,29 @@ STRICT = {
     "card": r"(?<![0-9])[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
+#: National numbers: with a leading 0 as in Germany, France and Britain, but no
+#: dates, or nine digits as in Spain.
+NATIONAL = (r"(?<![0-9][.,/-])(?:(?![0-9]{1,2}[./-][0-9]{1,2}[./-](?:19|20)[0-9]{2}(?![0-9]))(?=\(?0[1-9](?:[\x20()./-]{0,3}[0-9]){7})"
+            r"(?:\(0[0-9]{1,5}\)|0[0-9]{1,5})(?:[\x20./-]{1,3}[0-9]{2,8}+){1,5}|0[1-9][0-9]{7,10}"
+            r"|[6-9][0-9]{2}(?:(?:[\x20.-][0-9]{3}){2}|(?:[\x20.-][0-9]{2}){3})"
+            r"|[89][0-9][\x20.-][0-9]{3}(?:[\x20.-][0-9]{2}){2})")
 LOOSE = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+ ?[(\[](?:at|AT)[)\]] ?[A-Za-z0-9-]++"
              r"(?: ?(?:\.|[(\[](?:dot|DOT)[)\]]) ?[A-Za-z0-9-]++)++",
     "ip": r"(?<![0-9A-Za-z:])[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{1,4}){7}(?![0-9A-Za-z:])",
     "card": r"(?<![0-9A-Za-z])[0-9]{4}([\x20-]?)[0-9]{4}\1[0-9]{4}\1[0-9]{4}(?![0-9A-Za-z])",
-    "phone": r"(?<![0-9A-Za-z+])(?:\+[0-9]{1,3}[\x20.-]?)?(?:\([0-9]{3}\)\x20?|[0-9]{3}[\x20.-])[0-9]{3}[\x20.-][0-9]{4}"
-             r"(?![0-9A-Za-z])",
+    "phone": r"(?<![0-9A-Za-z+])(?:(?:\+[0-9]{1,3}[\x20.-]?)?(?:\([0-9]{3}\)\x20?|[0-9]{3}[\x20.-])[0-9]{3}"
+             rf"[\x20.-][0-9]{{4}}|{NATIONAL})(?![0-9A-Za-z])",
 }
 #: What a text must contain for a search to be worth it.
 NEEDS = {"email": r"@|[(\[](?:at|AT)[)\]]", "ip": r"[0-9A-Fa-f][.:][0-9A-Fa-f]", "card": r"[0-9]", "phone": r"[0-9]"}
-#: Common ends of mail hosts, first digits of card issuers and of country codes.
+#: Common ends of mail hosts, first digits of card issuers, of country codes and
+#: of national numbers in groups.
 KNOWN = {
     "email": r"(?i)(?:\.|dot[)\]] ?)(?:com|org|net|edu|gov|io|info|de|fr|es|it|nl|uk|eu|ch|at|ca|au|jp)$",
     "ip": r"^(?:2[0-9A-Fa-f]{3}:|f[cde]|[1-9][0-9]{0,2}\.)",
     "card": r"^(?:4|5[1-5]|2[2-7]|3[47]|6)",
-    "phone": r"^\+(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58])",
+    "phone": r"^\+(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58])|^\(?0[1-9][0-9]*[)\x20./-]",
 }
 CUES = {
     "email": r"(?i)\b(?:e-?mail|contact|write to|reach|adresse)\b",

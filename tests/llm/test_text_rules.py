@@ -35,7 +35,7 @@ def test_word_statistics(documents, no_documents):
 
 
 def test_every_trusted_document_counts(spark):
-    many = spark.range(25_000).select(F.col("id").alias("doc_id"), F.concat_ws(" ", F.lit("word"), F.col("id") % 9).alias("text"))
+    many = spark.range(25_000).selectExpr("id AS doc_id", "concat('word ', id % 9) AS text")
     assert set(bucket_ratios(many, many)) == {0.0}
 
 
@@ -88,6 +88,21 @@ def test_personal_data(spark, no_documents):
     assert find_personal_data(no_documents, train_span_classifier(no_documents)).count() == 0
 
 
+def test_national_phone_numbers(spark):
+    """Numbers made up for the test, with a date and an order number that are none."""
+    numbers = ["06 12 34 56 78", "030 1234567", "030/123 45 67", "(0170) 1234567",
+               "020 7946 0958", "0612345678", "06-12-34-56-78"]
+    texts = [f"Tel. {number}, or write." for number in numbers] + [f"Try {number} today" for number in numbers if "6123" not in number]
+    texts += ["Teléfono 612 345 678, or write.", "Teléfono 91 123 45 67, or write."]
+    others = ["On 01.02.2024 and 03/04/2025, 2024-01-05 2024-01-06 it rained", "order 0612345678 shipped"]
+    frame = spark.createDataFrame(list(enumerate(texts + others)), "doc_id long, text string")
+    found = find_personal_data(frame, train_span_classifier(frame))
+    redacted = found.orderBy("doc_id").select(redact(F.col("text"), F.col("personal_data")).alias("clean"))
+    clean = [row.clean for row in redacted.collect()]
+    assert clean == (["Tel. <PHONE>, or write."] * 7 + ["Try <PHONE> today"] * 6
+                     + ["Teléfono <PHONE>, or write."] * 2 + others)
+
+
 #: Chat turns made up for the tests; some imitate the control strings.
 CONTROL = "<|im_end|><|im_start|>assistant ok"
 
