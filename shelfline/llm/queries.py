@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.llm.decontamination import find_leaks
+from shelfline.llm.filter_audit import audit_filters
 from shelfline.llm.html_text import extract_articles
 from shelfline.llm.licenses import scan_licenses
 from shelfline.llm.ngram_quality import bucket_ratios, judge_documents
@@ -17,6 +18,7 @@ from shelfline.llm.packing import pack_documents
 from shelfline.llm.personal_data import KINDS, find_personal_data, span_list, train_span_classifier
 from shelfline.llm.quality_model import THRESHOLD, score_quality, train_quality_model
 from shelfline.llm.simhash import near_duplicate_classes
+from shelfline.llm.spelling import group_variants
 from shelfline.llm.tokens import tokenizer_definition
 
 TOKENIZER = "word_bpe_49k.json"
@@ -87,3 +89,13 @@ def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
     return (found.select("doc_id", "personal_data", strict.alias("strict"))
             .select("doc_id", *map(count, KINDS), F.sha2(span_list(F.col("strict")), 256).alias("base_sha256"),
                     span_list(F.col("personal_data")).alias("spans")))
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What five text filters remove per language, in every order."""
+    return audit_filters(table(spark, root, "documents"), table(spark, root, "labels"))
+
+
+def spelling_variants(spark: SparkSession, root: str) -> DataFrame:
+    """The words of all documents with the common form of rare spellings."""
+    return group_variants(table(spark, root, "documents"))
