@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from shelfline.llm.decontamination import find_leaks
 from shelfline.llm.filter_audit import audit_filters
 from shelfline.llm.html_text import extract_articles
+from shelfline.llm.language_model import score_texts
 from shelfline.llm.licenses import scan_licenses
 from shelfline.llm.ngram_quality import bucket_ratios, judge_documents
 from shelfline.llm.packing import pack_documents
@@ -58,9 +59,9 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     return classes.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
 
 
-def held_out(doc_id: str = "doc_id"):
-    """Whether a document's label is kept from training: one id in five by its checksum."""
-    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0
+def held_out(doc_id: str = "doc_id", share: int = 5):
+    """Whether a document is kept from training: one id in ``share`` by its checksum."""
+    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % share == 0
 
 
 def document_quality_scores(spark: SparkSession, root: str) -> DataFrame:
@@ -99,3 +100,9 @@ def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
 def spelling_variants(spark: SparkSession, root: str) -> DataFrame:
     """The words of all documents with the common form of rare spellings."""
     return group_variants(table(spark, root, "documents"))
+
+
+def document_likelihoods(spark: SparkSession, root: str) -> DataFrame:
+    """Log10 probability of every document under word counts and under the mixing model."""
+    return score_texts(table(spark, root, "documents"), held_out(share=10)).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
