@@ -71,7 +71,9 @@ def bucket_ratios(documents: DataFrame, trusted: DataFrame) -> list[float]:
     result has one number per bucket, however large the corpus is. Without
     trusted texts it is all zeros.
     """
-    chosen = trusted.select("doc_id").where("doc_id IS NOT NULL").distinct().withColumn("chosen", F.lit(1))
+    # Texts meet the trusted ids by a shuffle at every size, as no bound holds for these ids.
+    chosen = (trusted.select("doc_id").where("doc_id IS NOT NULL").distinct().withColumn("chosen", F.lit(1))
+              .hint("shuffle_hash"))
     buckets = documents.join(chosen, "doc_id", "left").select(
         "chosen", F.explode(bind(blank_split_words(F.col("text")), word_buckets)).alias("bucket"))
     counts = buckets.groupBy("bucket").agg(F.count("*").alias("raw"), F.count("chosen").alias("target")).collect()
