@@ -12,7 +12,8 @@ One run, in order:
    inventory fact and the current dimensions anew.
 
 Passed and failed rows per quality rule are gathered while the silver tables
-are written and appended to a metrics table. A rerun with no new input
+are written and appended to a metrics table, and the rejected rows go to the
+quarantine with their text and the reasons. A rerun with no new input
 appends nothing and leaves every table with the same rows; a run
 stopped part-way resumes from the streams' checkpoints and the history
 versions already written.
@@ -28,9 +29,11 @@ from pyspark.sql import functions as F
 
 from shelfline.jobs.documents import load_snapshot
 from shelfline.jobs.sales_fact import read_sales_fact, update_sales_fact
-from shelfline.operators import gold, history, quality, silver
+from shelfline.jobs.quarantine import quarantine_products, quarantine_stream
+from shelfline.operators import gold, history, quality, rejects, silver
 from shelfline.schemas import CUSTOMER_DOCUMENT, PRODUCT_DOCUMENT
-from shelfline.sinks.versions import read_latest, write_version
+from shelfline.sinks.versions import read_latest, versions, write_version
+from shelfline.sources.files import RESCUE_COLUMN
 from shelfline.sources.paths import partition_values, path_exists
 from shelfline.operators.history import (
     CUSTOMER_COLUMNS, CUSTOMER_KEY, CUSTOMER_TRACKED, CUSTOMER_TYPES, PRODUCT_COLUMNS,
@@ -38,9 +41,11 @@ from shelfline.operators.history import (
 from shelfline.streaming import landing
 from shelfline.streaming.history import current_history, history_versions, update_store_history
 from shelfline.streaming.silver import SilverPaths, read_silver, refresh_silver
+from shelfline.streaming.sinks import table_stream
 
 SALES_FACT = "fact_sales"
 RULE_METRICS = ("quality", "rule_metrics")
+QUARANTINE = ("quality", "quarantine")
 
 
 @dataclass
@@ -164,6 +169,7 @@ def run_refresh(spark: SparkSession, paths: LandingPaths, lake: str) -> None:
             metrics.append((run_at, name, "known_product", int(known["known_products"]),
                             int(known["unknown_products"]), False))
 
+    _quarantine_rejects(spark, lake, bronze, silver_paths, bronze_product_rows, catalog)
     stores_run = update_store_history(spark, bronze["stores"],
                                       _lake(lake, "history", "stores"),
                                       _lake(lake, "history", "stores_checkpoint"))
@@ -176,6 +182,23 @@ def run_refresh(spark: SparkSession, paths: LandingPaths, lake: str) -> None:
         spark.createDataFrame(fresh, quality.METRICS_SCHEMA).write.mode("append").parquet(_lake(lake, *RULE_METRICS))
 
 
+def _quarantine_rejects(spark: SparkSession, lake: str, bronze: dict[str, str], paths: SilverPaths,
+                        product_rows: DataFrame | None, catalog: DataFrame) -> None:
+    """Keep what the silver tables of this run rejected."""
+    quarantine = _lake(lake, *QUARANTINE)
+    line = rejects.line_content_id("_source_file_name", [*landing.CSV_SCHEMAS["transactions"].fieldNames(), RESCUE_COLUMN])
+    store_line = rejects.line_number_id("_source_file_name")
+    for source, path, schema, judged in (
+            ("transactions", bronze["transactions"], landing.bronze_csv_schema("transactions"),
+             lambda rows: rejects.rejected_transactions(rows, line)),
+            ("stores", bronze["stores"], landing.bronze_csv_schema("stores"), lambda rows: rejects.rejected_stores(rows, store_line)),
+            ("orders", paths.bronze_orders, landing.BRONZE_MESSAGES, lambda rows: rejects.rejected_orders(rows, catalog)),
+            ("inventory", paths.bronze_inventory, landing.BRONZE_MESSAGES, rejects.rejected_inventory)):
+        quarantine_stream(table_stream(spark, path, schema), judged, quarantine, source)
+    if product_rows is not None:
+        quarantine_products(rejects.rejected_products(product_rows), quarantine, versions(spark, _lake(lake, "bronze", "bronze_products"))[-1])
+
+
 def _write_gold(spark: SparkSession, lake: str, inventory: DataFrame, calendar: str) -> None:
     calendar_rows = landing.read_bronze(spark, calendar, landing.bronze_csv_schema("calendar"))
     tables = {"fact_inventory": gold.fact_inventory(inventory), "dim_calendar": gold.dim_calendar(calendar_rows)}

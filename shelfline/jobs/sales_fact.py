@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from shelfline.functions.columns import money_sum
 from shelfline.operators import gold
 from shelfline.sinks.versions import committed_version, versions, write_version
-from shelfline.sources.paths import partition_values
+from shelfline.sources.paths import partition_values, path_exists
 from shelfline.streaming.silver import SilverPaths, read_silver, silver_schemas
 from shelfline.streaming.sinks import checkpoint_for, table_stream
 
@@ -44,8 +44,12 @@ def in_months(date: str, months: list[dt.date | None]) -> Column:
 def update_sales_fact(spark: SparkSession, paths: SilverPaths, products: DataFrame, fact_path: str) -> list[dt.date | None]:
     """Rebuild the months that got new silver sales since the last run, and return them."""
     schemas, changed = silver_schemas(spark, products), set()
-    streams = [table_stream(spark, getattr(paths, name), schemas[name]).select("order_date")
-               for name in ("silver_transactions", "silver_orders")]
+    if not path_exists(spark, paths.recovered_orders):
+        spark.createDataFrame([], spark.createDataFrame([], schemas["silver_orders"]).withColumns(
+            {"partition": F.lit(0), "offset": F.lit(0).cast("long")}).schema).write.parquet(paths.recovered_orders)
+    sources = [(paths.silver_transactions, "silver_transactions"), (paths.silver_orders, "silver_orders"),
+               (paths.recovered_orders, "silver_orders")]
+    rows = reduce(DataFrame.unionByName, (table_stream(spark, path, schemas[name]).select("order_date") for path, name in sources))
 
     def rebuild(batch: DataFrame, number: int) -> None:
         months = [row.month for row in batch.select(month_of("order_date").alias("month")).distinct().collect()]
@@ -57,7 +61,7 @@ def update_sales_fact(spark: SparkSession, paths: SilverPaths, products: DataFra
         write_version(fact.hint("rebalance", MONTH), fact_path, number, partition_by=MONTH)
         changed.update(months)
 
-    query = (streams[0].unionByName(streams[1]).writeStream.foreachBatch(rebuild)
+    query = (rows.writeStream.foreachBatch(rebuild)
              .option("checkpointLocation", checkpoint_for(fact_path)).trigger(availableNow=True).start())
     query.awaitTermination()
     return sorted(changed, key=lambda month: (month is None, month or dt.date.min))

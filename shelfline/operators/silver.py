@@ -81,7 +81,7 @@ def _known_counters() -> list[Column]:
 
 def silver_orders(messages: DataFrame, products: DataFrame, ingested_at: Column | None = None,
                   count_unknown_as: str | None = None,
-                  count_rules_as: str | None = None) -> DataFrame:
+                  count_rules_as: str | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
     """Order messages inner-joined to clean products, priced at the message's price.
 
     Unparseable messages and orders of unknown products are dropped, then
@@ -89,7 +89,8 @@ def silver_orders(messages: DataFrame, products: DataFrame, ingested_at: Column
     stay. ``ingested_at`` defaults to the messages' own ``_ingested_at``.
     With ``count_unknown_as`` the orders dropped for an unknown product are
     counted (``unknown_products``, beside ``known_products``) under that name, and with
-    ``count_rules_as`` the passed and failed rows of each rule.
+    ``count_rules_as`` the passed and failed rows of each rule. ``keep`` may name
+    ``partition`` and ``offset``.
     """
     catalog = catalog_for_join(products).withColumn("__known", F.lit(True))
     load_time = ingested_at if ingested_at is not None else F.col("_ingested_at")
@@ -106,7 +107,7 @@ def silver_orders(messages: DataFrame, products: DataFrame, ingested_at: Column
         "order_id", "customer_id", "store_id", "product_id", "quantity", "unit_price",
         (F.col("quantity") * F.col("unit_price")).alias("total_amount"),
         "order_date", "stock_date", "event_timestamp", "product_name", "product_brand",
-        "product_retail_price", F.col("__ingested_at").alias("_ingested_at"))
+        "product_retail_price", F.col("__ingested_at").alias("_ingested_at"), *keep)
 
 
 def standardize_transactions(pos: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

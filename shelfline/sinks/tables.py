@@ -15,7 +15,7 @@ from shelfline.sinks.versions import write_version
 from shelfline.sources.paths import path_exists
 
 
-def _quote(text: str) -> str:
+def quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
@@ -31,13 +31,13 @@ def write_table(df: DataFrame, name: str, path: str, comment: str | None = None,
     folder = write_version(df, path)
     if spark.catalog.tableExists(name) and spark.table(name).schema != spark.read.parquet(folder).schema:
         _forget_external_table(spark, name)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION {_quote(folder)}")
-    spark.sql(f"ALTER TABLE {name} SET LOCATION {_quote(folder)}")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION {quoted(folder)}")
+    spark.sql(f"ALTER TABLE {name} SET LOCATION {quoted(folder)}")
     props = dict(properties or {})
     if comment is not None:
-        spark.sql(f"COMMENT ON TABLE {name} IS {_quote(comment)}")
+        spark.sql(f"COMMENT ON TABLE {name} IS {quoted(comment)}")
     if props:
-        assigns = ", ".join(f"{_quote(k)} = {_quote(v)}" for k, v in props.items())
+        assigns = ", ".join(f"{quoted(k)} = {quoted(v)}" for k, v in props.items())
         spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ({assigns})")
     spark.sql(f"REFRESH TABLE {name}")
     return spark.table(name)
@@ -68,7 +68,7 @@ def ensure_audit_table(spark: SparkSession, name: str, path: str) -> None:
     """
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in AUDIT_LOG.fields)
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet "
-              f"PARTITIONED BY ({', '.join(AUDIT_PARTITIONS)}) LOCATION {_quote(path)}")
+              f"PARTITIONED BY ({', '.join(AUDIT_PARTITIONS)}) LOCATION {quoted(path)}")
     if path_exists(spark, path):
         spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
 

@@ -61,6 +61,12 @@ def write_version(df: DataFrame, path: str, number: int | None = None, partition
     return folder
 
 
+def read_versions(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The rows of all committed versions together, for tables that grow by versions."""
+    folders = [committed_version(spark, path, number) for number in versions(spark, path)]
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+
+
 def read_latest(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
     """The newest committed version, or None (an empty frame with ``schema``)."""
     folder = latest_version(spark, path)

@@ -68,13 +68,18 @@ def read_csv_rescued(spark: SparkSession, path: str, schema: T.StructType,
 
 def csv_stream(spark: SparkSession, folder: str, schema: T.StructType,
                max_files_per_trigger: int | None = None) -> DataFrame:
-    """New header CSV files of ``folder`` as a stream, stamped with lineage."""
-    reader = (spark.readStream.schema(schema).options(**CSV_READ_OPTIONS)
+    """New header CSV files of ``folder`` as a stream, stamped with lineage.
+
+    A line with a field that does not fit keeps its text in ``_rescued_data``.
+    """
+    with_rescue = T.StructType([*schema.fields, T.StructField(RESCUE_COLUMN, T.StringType())])
+    reader = (spark.readStream.schema(with_rescue).options(**CSV_READ_OPTIONS)
+              .option("columnNameOfCorruptRecord", RESCUE_COLUMN)
               .option("maxFileAge", CSV_MAX_FILE_AGE))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     df = reader.csv(folder)
-    return df.select(*[F.col(f.name) for f in schema.fields], *lineage_columns())
+    return df.select(*[F.col(f.name) for f in with_rescue.fields], *lineage_columns())
 
 
 def message_stream(spark: SparkSession, source: str | None = None,

@@ -16,7 +16,7 @@ from shelfline.schemas import (
     RETURNS_CSV, STORES_CSV)
 from shelfline.sinks.versions import write_version
 from shelfline.sources.paths import path_exists
-from shelfline.sources.files import csv_stream, lineage_columns, message_stream, read_csv_rescued
+from shelfline.sources.files import RESCUE_COLUMN, csv_stream, lineage_columns, message_stream, read_csv_rescued
 from shelfline.streaming.sinks import StreamRun, append_stream
 
 #: Bronze table of each CSV source.
@@ -51,8 +51,8 @@ BRONZE_MESSAGES = T.StructType(list(MESSAGE_ENVELOPE.fields)
 
 
 def bronze_csv_schema(source: str) -> T.StructType:
-    """Schema of the bronze table of a CSV source: its columns plus lineage."""
-    return T.StructType(list(CSV_SCHEMAS[source].fields) + list(FILE_LINEAGE.fields))
+    """Schema of the bronze table of a CSV source: its columns, the text of malformed lines and lineage."""
+    return T.StructType([*CSV_SCHEMAS[source].fields, T.StructField(RESCUE_COLUMN, T.StringType()), *FILE_LINEAGE.fields])
 
 
 def read_bronze(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -33,6 +33,16 @@ class SilverPaths:
     silver_transactions: str
     silver_inventory: str
 
+    @property
+    def recovered_orders(self) -> str:
+        """Orders added later, when their product had reached the catalog."""
+        return recovered(self.silver_orders)
+
+
+def recovered(silver_orders: str) -> str:
+    """Where the orders that were recovered for a silver table lie."""
+    return silver_orders + "_recovered"
+
 
 def silver_schemas(spark: SparkSession, products: DataFrame) -> dict[str, object]:
     """Schemas of the three silver tables (planned over empty inputs, nothing runs)."""
@@ -54,6 +64,9 @@ def read_silver(spark: SparkSession, paths: SilverPaths, products: DataFrame
         path = getattr(paths, name)
         out[name] = (spark.read.schema(schema).parquet(path) if path_exists(spark, path)
                      else spark.createDataFrame([], schema))
+    if path_exists(spark, paths.recovered_orders):
+        later = spark.read.schema(schemas["silver_orders"]).parquet(paths.recovered_orders)
+        out["silver_orders"] = out["silver_orders"].unionByName(later)
     return out
 
 
