@@ -13,8 +13,10 @@ import os
 from array import array
 from collections.abc import Iterable
 
-#: Pieces a worker remembers; beyond it the memory is emptied and fills again.
-REMEMBERED_PIECES = 1_000_000
+#: Characters of the pieces a worker remembers; beyond it the memory is emptied and fills again.
+REMEMBERED_CHARS = 8_000_000
+#: Longer pieces, as in languages without blanks, are not remembered.
+LONG_PIECE = 32
 #: Texts are encoded in groups of about this many characters.
 GROUP_CHARS = 2_000_000
 
@@ -46,23 +48,34 @@ class WordEncoder:
         self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self._ends_word[[number for token, number in vocabulary.items() if token.endswith(WORD_END)]] = True
         self._known: dict[str, bytes] = {}
+        self._chars = 0
 
     def encode(self, texts: Iterable[str]) -> list[bytes]:
         """Per text its ids as little-endian unsigned 32-bit numbers."""
         split = [_lower(text).replace("\n", " ").split(" ") for text in texts]
-        if len(self._known) > REMEMBERED_PIECES:
+        if self._chars > REMEMBERED_CHARS:
             self._known.clear()
-        self._learn({piece for pieces in split for piece in pieces}.difference(self._known))
-        return [b"".join(map(self._known.__getitem__, pieces)) for pieces in split]
+            self._chars = 0
+        new = {piece for pieces in split for piece in pieces}.difference(self._known)
+        self._learn(new)
+        encoded = [b"".join(map(self._known.__getitem__, pieces)) for pieces in split]
+        for piece in new:
+            if len(piece) > LONG_PIECE:
+                for part in (piece, word := piece.rstrip(MARKS), piece[len(word):]):
+                    if len(part) > LONG_PIECE:
+                        self._known.pop(part, None)
+            else:
+                self._chars += len(piece)
+        return encoded
 
     def _learn(self, new: set[str]) -> None:
         """Remember the ids of new pieces.
 
-        Words of letters only are encoded together and told apart by the ids
-        that end a word. Marks after such a word are tokens of their own.
+        Words of letters only, also in lower case, are encoded together and told
+        apart by the ids that end a word. Marks after such a word are tokens of their own.
         """
-        marked = {piece: word for piece in new if (word := piece.rstrip(MARKS)) != piece and word.isalpha()}
-        words = {piece for piece in new if piece.isalpha()}
+        marked = {piece: word for piece in new if (word := piece.rstrip(MARKS)) != piece and word.lower().isalpha()}
+        words = {piece for piece in new if piece.lower().isalpha()}
         self._learn_words(list(words.union(marked.values()).difference(self._known)))
         marks = {piece[len(word):] for piece, word in marked.items()}
         self._learn_singly(list(new.difference(words, marked).union(marks).difference(self._known)))
@@ -90,10 +103,10 @@ class WordEncoder:
 def _lower(text: str) -> str:
     """The text in lower case, as the tokenizer reads it, so that more pieces are alike.
 
-    Left alone are the names of special tokens and the letter whose lower case
-    depends on its place in a word.
+    Left alone are the names of special tokens and the letters whose lower case
+    depends on their neighbours.
     """
-    return text if "<|" in text or "Σ" in text else text.lower()
+    return text if "<|" in text or "Σ" in text or "İ" in text else text.lower()
 
 
 def encoder_for(definition: str) -> WordEncoder:

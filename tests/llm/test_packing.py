@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import random
 import struct
+from array import array
 from collections import defaultdict
 
 import pytest
@@ -12,7 +14,7 @@ from tokenizers import Tokenizer
 from shelfline.llm.packing import WINDOWS, pack_documents, pack_sequences, step_groups
 from shelfline.llm.token_counts import (
     changes_between, commit_changes, deleted, document_token_counts, inserted, token_totals)
-from shelfline.llm.tokens import tokenizer_definition
+from shelfline.llm.tokens import WordEncoder, tokenizer_definition
 from shelfline.session import work_path
 
 NAME = "word_bpe_49k.json"
@@ -84,3 +86,17 @@ def test_totals_follow_changes_and_ignore_repeats(spark, documents, no_documents
     assert commit_changes(spark, ledger, "third", deleted(counts))
     assert commit_changes(spark, ledger, "empty", inserted(document_token_counts(no_documents, definition, "v1")))
     assert token_totals(spark, ledger).count() == 0
+
+
+def test_ids_equal_the_plain_tokenizers_in_many_scripts():
+    """Random texts made up from letters that change with case, place or neighbours."""
+    definition, rng = tokenizer_definition("word_bpe_49k.json"), random.Random(1)
+    parts = ["Σ", "İ", "I", "ß", "é", "漢字", "한국", "ا", "ب", "ǅ", "ﬁ", "'", "-", ".", " ", "  ", "\n", "a", "B", "<|", "|>", "9", "½",
+             "़", "क", "😀"]
+    texts = ["Σ İ.", *("".join(rng.choice(parts) for _ in range(rng.randint(1, 14))) for _ in range(3000))]
+    plain = [array("I", found.ids).tobytes() for found in Tokenizer.from_str(definition).encode_batch(texts, add_special_tokens=False)]
+    encoder = WordEncoder(definition)
+    assert [encoder.encode([text])[0] for text in texts] == encoder.encode(texts) == plain
+    held = len(encoder._known)
+    assert encoder.encode(["漢字" * 400]) == [array("I", Tokenizer.from_str(definition).encode("漢字" * 400, add_special_tokens=False).ids).tobytes()]
+    assert len(encoder._known) == held
