@@ -25,6 +25,16 @@ _BSD_CONDITIONS = (
     "distribution. ")
 _BSD_DISCLAIMER = "This software is provided by the copyright holders and contributors \"as is\""
 
+#: The six Creative Commons licences, and how their versions are named.
+_CREATIVE_COMMONS = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives",
+                     "BY-NC": "Attribution-NonCommercial", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+                     "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+_VERSIONS = {"3.0": "Unported", "4.0": "International"}
+#: Licences that are often given by name alone.
+_NAMED = {"MIT": "MIT", "ISC": "ISC", "BSD-2-Clause": "BSD 2-Clause", "BSD-3-Clause": "BSD 3-Clause", "Apache-2.0": "Apache 2.0",
+          "MPL-2.0": "MPL 2.0", "GPL-2.0": "GPL 2.0", "GPL-3.0": "GPL 3.0", "LGPL-2.1": "LGPL 2.1", "LGPL-3.0": "LGPL 3.0",
+          "AGPL-3.0": "AGPL 3.0"}
+
 #: Notices by SPDX identifier, as their publishers word them.
 NOTICES = (
     ("MIT", "Released under the MIT License."),
@@ -41,9 +51,6 @@ NOTICES = (
                 "License, or (at your option) any later version."),
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted "
                      "provided that the following conditions are met"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
     ("LicenseRef-All-Rights-Reserved", "All rights reserved."),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
     ("GPL-2.0", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU "
@@ -75,7 +82,18 @@ NOTICES = (
                      "permission. " + _BSD_DISCLAIMER),
     ("Unlicense", "Released under the Unlicense."),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    *((f"CC-{code}-{version}", text) for code, name in _CREATIVE_COMMONS.items() for version, kind in _VERSIONS.items() for text in (
+        f"This work is licensed under a Creative Commons {name} {version} {kind} License.", f"Licensed under CC {code} {version}.",
+        f"SPDX-License-Identifier: CC-{code}-{version}")),
+    *((spdx, text) for spdx, name in _NAMED.items() for text in (
+        f"Licensed under the {name} License.", f"SPDX-License-Identifier: {spdx}")),
+    ("Unlicense", "SPDX-License-Identifier: Unlicense"),
 )
+#: Words that tell licences apart. A passage has to hold exactly those of the notice.
+TELLING = {"nc", "nd", "sa", "noncommercial", "noderivatives", "noderivs", "sharealike", "lesser", "affero"}
+DIGITS = set("0123456789")
+#: Shorter notices have to be there in full.
+SHORT_NOTICE = 10
 
 WORD = re.compile(r"\w+")
 GRAM = 3
@@ -126,7 +144,8 @@ class NoticeIndex:
         import numpy as np
 
         split = [[word.lower() for word in WORD.findall(text)] for text in templates]
-        self.numbers = {word: i + 1 for i, word in enumerate(sorted({word for words in split for word in words}))}
+        self.numbers = {word: i + 1 for i, word in enumerate(sorted(TELLING.union(DIGITS, *split)))}
+        self.telling, self.digits = ({self.numbers[word] for word in words} for words in (TELLING, DIGITS))
         self.base = len(self.numbers) + 1
         self.templates = [[self.numbers[word] for word in words] for words in split]
         self.places: dict[int, list[tuple[int, int]]] = {}
@@ -140,6 +159,11 @@ class NoticeIndex:
         """Each word triple as one number, without collisions."""
         return (numbers[:-2] * self.base + numbers[1:-1]) * self.base + numbers[2:]
 
+    def same_licence(self, notice: list[int], passage: list[int]) -> bool:
+        """Whether both hold the same telling words; digits count if the notice has a version."""
+        telling = self.telling | self.digits if self.digits.intersection(notice) else self.telling
+        return [word for word in notice if word in telling] == [word for word in passage if word in telling]
+
     def matches(self, text: str, min_coverage: float) -> list[tuple[int, int, int, int, int]]:
         """(template, matched words, template words, start, end) per notice found."""
         import numpy as np
@@ -163,7 +187,8 @@ class NoticeIndex:
                 continue
             last = (template, begin)
             aligned = align(words, numbers, begin, band)
-            if aligned and aligned[0] >= min_coverage * len(words):
+            least = min_coverage * len(words) if len(words) >= SHORT_NOTICE else len(words)
+            if aligned and aligned[0] >= least and self.same_licence(words, numbers[aligned[1]:aligned[2]].tolist()):
                 found.append((template, *aligned))
         kept: list[tuple[int, int, int, int]] = []
         for template, matched, first, end in sorted(found, key=lambda x: (-x[1], len(self.templates[x[0]]), x[2], x[0])):
