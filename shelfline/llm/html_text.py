@@ -23,7 +23,7 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "
           "ins", "kbd", "label", "mark", "q", "ruby", "s", "samp", "small", "span", "strike", "strong", "sub", "sup",
           "time", "tt", "u", "var", "wbr"}
 EMPTY = {"br", "img", "hr", "input", "meta", "link", "wbr", "area", "base", "col", "embed", "source", "track"}
-SIDE_ELEMENTS = {"nav", "footer", "aside", "form", "menu", "dialog", "button", "header"}
+SIDE_ELEMENTS = {"nav", "footer", "aside", "menu", "dialog", "button", "header"}
 MAIN_ELEMENTS = {"article", "main"}
 #: Words in the class, id or role of containers that hold no article text.
 SIDE_NAMES = {"ad", "ads", "advert", "adverts", "advertisement", "alert", "banner", "breadcrumb", "breadcrumbs",
@@ -33,13 +33,20 @@ SIDE_NAMES = {"ad", "ads", "advert", "adverts", "advertisement", "alert", "banne
               "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
 #: Words that may stand beside those in a name, as in ``site-footer``.
 PLACE_NAMES = {"top", "bottom", "site", "list", "box", "links", "posts", "slot", "unit"}
-TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+'|["'])*+)>""",
+#: Words that stand beside those for reader comments, as in ``comment-body``.
+COMMENT_NAMES = {"comment", "comments", "commentlist", "disqus", "respond"}
+COMMENT_PARTS = {"list", "body", "thread", "area", "section", "wrapper", "container", "author", "content", "text", "item",
+                 "reply", "form", "meta"}
+#: A quoted value starts after an equals sign only; any other quote is a slip.
+TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>""",
                  re.DOTALL)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 SIDE, OTHER, MAIN = 0, 1, 2
 #: A side container by its name alone, which an article inside it overrules.
 NAMED_SIDE = -1
+#: Text in a form: part of the page if a form wraps all of it, else at its side.
+FORM = -2
 
 #: Labelled blocks of invented pages, one page per line and in page order:
 #: container (m main, s side, o other), words, words in links, and + for article text.
@@ -86,7 +93,8 @@ def page_blocks(html: str) -> list[tuple[str, int, int, int]]:
     def close_block() -> None:
         words = "".join(pieces).split()
         if words:
-            blocks.append((" ".join(words), max(containers[-1][1], SIDE) if containers else OTHER, len(words),
+            kind = containers[-1][1] if containers else OTHER
+            blocks.append((" ".join(words), SIDE if kind == NAMED_SIDE else kind, len(words),
                            len(" ".join(linked).split())))
         pieces.clear()
         linked.clear()
@@ -122,7 +130,8 @@ def page_blocks(html: str) -> list[tuple[str, int, int, int]]:
             containers.append((name, _container(name, attributes, containers[-1][1] if containers else OTHER)))
     take(html[at:])
     close_block()
-    return blocks
+    form = SIDE if any(block[1] == MAIN for block in blocks) else OTHER
+    return [(text, form if kind == FORM else kind, *figures) for text, kind, *figures in blocks]
 
 
 def _container(name: str, attributes: str, outer: int) -> int:
@@ -134,6 +143,8 @@ def _container(name: str, attributes: str, outer: int) -> int:
     """
     if outer == SIDE or name in SIDE_ELEMENTS and not (name == "header" and outer == MAIN):
         return SIDE
+    if name == "form":
+        return SIDE if outer == MAIN else FORM
     named = any(_is_side_name(word) for groups in NAMES.findall(attributes) for word in "".join(groups).split())
     if name in MAIN_ELEMENTS:
         return NAMED_SIDE if named and outer == NAMED_SIDE else MAIN
@@ -145,7 +156,8 @@ def _container(name: str, attributes: str, outer: int) -> int:
 def _is_side_name(name: str) -> bool:
     """Whether a whole class, id or role name says that a container holds no article text."""
     parts = {part.lower() for part in PART.findall(name)}
-    return bool(parts & SIDE_NAMES) and parts <= SIDE_NAMES | PLACE_NAMES
+    return (bool(parts & SIDE_NAMES) and parts <= SIDE_NAMES | PLACE_NAMES
+            or bool(parts & COMMENT_NAMES) and parts <= COMMENT_NAMES | COMMENT_PARTS)
 
 
 def block_features(blocks: list[tuple[int, int, int]]) -> list[list[float]]:
