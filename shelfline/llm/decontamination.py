@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from shelfline.llm.columns import bind, whole
 
 WINDOW = 8
+#: Questions of so many words up to a window are found inside longer texts too.
+SHORT_WINDOWS = (5, 6, 7)
 MIN_COVERAGE = 0.5
 #: Benchmark windows that one pass over the documents looks for.
 BLOCK_WINDOWS = 50_000
@@ -43,28 +45,35 @@ def canonical(word: Column) -> Column:
             .when(F.lower(word).isin(*UNITS), "<unit>").otherwise(F.lower(word)))
 
 
-def template_windows(text: Column, wanted: list[int] | None = None) -> Column:
+def template_windows(text: Column, wanted: list[int] | None = None, short: tuple[int, ...] = ()) -> Column:
     """Windows of the canonical text: hash, place and the words behind placeholders.
 
-    A text shorter than a window is one window, so a short question is only
-    found in a document that says nothing else. With ``wanted``, only windows
-    with these hashes are returned.
+    A text shorter than a window is one window. ``short`` names shorter sizes whose
+    windows are added, so that questions of that many words are found inside longer
+    texts; one of fewer than five words is only found in a text that says nothing
+    else. With ``wanted``, only windows with these hashes are returned.
     """
     def windows(words: Column, plain: Column) -> Column:
-        def hashed(at: Column) -> Column:
-            return F.xxhash64(F.slice(plain, at + 1, F.lit(WINDOW)))
-
-        def window(at: Column) -> Column:
-            slots = F.filter(F.slice(F.arrays_zip(words.alias("word"), plain.alias("plain")), at + 1, F.lit(WINDOW)),
-                             lambda pair: pair["plain"].startswith("<"))
-            return F.struct(hashed(at).alias("hash"), at.alias("at"),
-                            F.transform(slots, lambda pair: F.lower(pair["word"])).alias("slots"))
-
-        places = F.when(F.size(plain) > 0, F.sequence(
-            F.lit(0), F.greatest(F.size(plain) - WINDOW, F.lit(0)))).otherwise(F.array().cast("array<int>"))
-        if wanted is not None:
-            places = F.filter(places, lambda at: hashed(at).isin(wanted))
-        return F.transform(places, window)
+        def sized(size: int, places: Column) -> Column:
+            def hashed(at: Column) -> Column:
+                return F.xxhash64(F.slice(plain, at + 1, F.lit(size)))
+
+            def window(at: Column) -> Column:
+                slots = F.filter(F.slice(F.arrays_zip(words.alias("word"), plain.alias("plain")), at + 1, F.lit(size)),
+                                 lambda pair: pair["plain"].startswith("<"))
+                return F.struct(hashed(at).alias("hash"), at.alias("at"),
+                                F.transform(slots, lambda pair: F.lower(pair["word"])).alias("slots"))
+
+            if wanted is not None:
+                places = F.filter(places, lambda at: hashed(at).isin(wanted))
+            return F.transform(places, window)
+
+        none = F.array().cast("array<int>")
+        found = sized(WINDOW, F.when(F.size(plain) > 0, F.sequence(
+            F.lit(0), F.greatest(F.size(plain) - WINDOW, F.lit(0)))).otherwise(none))
+        # A text of just the short size is a window already.
+        shorter = [sized(size, F.when(F.size(plain) > size, F.sequence(F.lit(0), F.size(plain) - size)).otherwise(none)) for size in short]
+        return F.concat(found, *shorter) if shorter else found
 
     return bind(slot_words(text), lambda words: bind(
         F.transform(words, canonical), lambda plain: windows(words, plain)))
@@ -74,27 +83,31 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, min_coverage: float =
     """One row per document and benchmark item that it contains.
 
     ``coverage`` is the share of the item's words found in the document,
-    ``changed`` tells whether values behind placeholders differ. Of items that
-    read the same only the smallest ``item_id`` is reported. Null and empty
+    ``changed`` tells whether values behind placeholders differ. Items that read
+    the same are searched once and all reported. Null and empty
     texts match nothing. A large benchmark is searched in blocks of windows,
     each in a pass of its own.
     """
-    items = (benchmark.select("item_id", F.size(slot_words(F.col("text"))).alias("item_words"),
-                              template_windows(F.col("text")).alias("windows"))
-             .groupBy(F.transform("windows", lambda w: F.struct(w["hash"], w["slots"])).alias("content"))
-             .agg(F.min_by(F.struct("item_id", "item_words", "windows"), "item_id").alias("item"))
+    read = benchmark.select("item_id", F.size(slot_words(F.col("text"))).alias("item_words"),
+                            template_windows(F.col("text")).alias("windows"))
+    read = read.withColumn("content", F.xxhash64(F.transform("windows", lambda w: F.struct(w["hash"], w["slots"]))))
+    alike = read.where("item_words > 0").select("content", F.col("item_id").alias("member")).distinct()
+    items = (read.groupBy("content").agg(F.min_by(F.struct("item_id", "item_words", "windows"), "item_id").alias("item"))
              .select("item.item_id", "item.item_words", F.explode("item.windows").alias("window"))
              .select("item_id", "item_words", F.col("window.hash").alias("hash"), F.col("window.at").alias("item_at"),
                      F.col("window.slots").alias("item_slots")))
+    short = tuple(row.item_words for row in read.where(F.col("item_words").isin(*SHORT_WINDOWS)).select("item_words").distinct().collect())
     blocks = max(1, ceil(items.count() / BLOCK_WINDOWS))
     found = None
     for number in range(blocks):
         block = items.where(F.pmod("hash", F.lit(blocks)) == number)
         wanted = [row.hash for row in block.select("hash").distinct().collect()]
-        hits = (documents.select("doc_id", F.explode(template_windows(F.col("text"), wanted)).alias("window"))
+        hits = (documents.select("doc_id", F.explode(template_windows(F.col("text"), wanted, short)).alias("window"))
                 .select("doc_id", "window.*").join(F.broadcast(block), "hash"))
         found = hits if found is None else found.unionByName(hits)
-    return _consistent_copies(found, min_coverage)
+    members = alike.join(alike.groupBy("content").agg(F.min("member").alias("item_id")), "content").select("item_id", "member")
+    leaks = _consistent_copies(found, min_coverage)
+    return leaks.join(members, "item_id").select("doc_id", F.col("member").alias("item_id"), *leaks.columns[2:])
 
 
 def _consistent_copies(hits: DataFrame, min_coverage: float) -> DataFrame:
