@@ -172,35 +172,38 @@ def train_span_classifier(documents: DataFrame) -> SpanClassifier:
 def estimate_labels(rows: list[tuple[str, tuple[int, ...], int]], rounds: int = 50) -> list[float]:
     """Probability that each row of (kind, votes, count) is personal data.
 
-    Alternates between the probabilities and each labeler's rates of yes,
-    abstain and no on true and on false spans.
+    Alternates between the probabilities and how often each labeler says yes and
+    no to true and to false spans of a kind. An abstention says nothing.
     """
-    prior = {kind: 0.5 for kind in KINDS}
-    rates = [{True: {YES: 0.7, ABSTAIN: 0.25, NO: 0.05}, False: {YES: 0.15, ABSTAIN: 0.45, NO: 0.4}} for _ in VOTES]
+    start = {True: {YES: 7.0, NO: 0.5}, False: {YES: 1.5, NO: 4.0}}
+    sums = {(kind, labeler, truth): dict(start[truth]) for kind in KINDS for labeler in range(len(VOTES)) for truth in start}
     chances: list[float] = []
     for _ in range(rounds):
-        chances = []
-        for kind, votes, _ in rows:
-            odds = log(prior[kind] / (1 - prior[kind]))
-            odds += sum(log(rate[True][vote] / rate[False][vote]) for rate, vote in zip(rates, votes))
-            chances.append(1 / (1 + exp(-odds)))
-        for kind in KINDS:
-            own = [(chance, n) for chance, (other, _, n) in zip(chances, rows) if other == kind]
-            prior[kind] = (sum(chance * n for chance, n in own) + 5) / (sum(n for _, n in own) + 10)
-        for labeler, rate in enumerate(rates):
-            for truth, start in ((True, {YES: 7, ABSTAIN: 2.5, NO: 0.5}), (False, {YES: 1.5, ABSTAIN: 4.5, NO: 4})):
-                sums = dict(start)
-                for chance, (_, votes, n) in zip(chances, rows):
-                    sums[votes[labeler]] += n * (chance if truth else 1 - chance)
-                rate[truth] = {vote: value / sum(sums.values()) for vote, value in sums.items()}
+        def evidence(kind: str, labeler: int, vote: int) -> float:
+            true, false = sums[kind, labeler, True], sums[kind, labeler, False]
+            return log(true[vote] / sum(true.values())) - log(false[vote] / sum(false.values()))
+
+        chances = [1 / (1 + exp(-sum(evidence(kind, labeler, vote) for labeler, vote in enumerate(votes) if vote != ABSTAIN)))
+                   for kind, votes, _ in rows]
+        sums = {key: dict(start[key[2]]) for key in sums}
+        for chance, (kind, votes, n) in zip(chances, rows):
+            for labeler, vote in enumerate(votes):
+                if vote != ABSTAIN:
+                    sums[kind, labeler, True][vote] += n * chance
+                    sums[kind, labeler, False][vote] += n * (1 - chance)
     return chances
 
 
 def fit_shapes(rows: dict[str, tuple[str, tuple[int, ...], int, int]], chances: list[float]) -> frozenset[str]:
-    """Shapes that a naive Bayes classifier, trained on the probabilities, accepts."""
-    seen: dict[tuple, list[float]] = defaultdict(lambda: [1.0, 1.0])
-    total: dict[str, list[float]] = defaultdict(lambda: [2.0, 2.0])
-    features = {shape: [(kind, name, value) for name, value in (*zip(VOTES, votes), ("digits", digits))]
+    """Shapes that a classifier, trained on the probabilities, accepts.
+
+    It adds up what each vote and the number of digits say. Abstentions and
+    numbers of digits that are rarely met say little, and a span that no
+    labeler affirms is rejected.
+    """
+    seen: dict[tuple, list[float]] = defaultdict(lambda: [0.0, 0.0])
+    total: dict[str, list[float]] = defaultdict(lambda: [1.0, 1.0])
+    features = {shape: [(kind, name, value) for name, value in (*zip(VOTES, votes), ("digits", digits)) if value != ABSTAIN or name == "digits"]
                 for shape, (kind, votes, digits, _) in rows.items()}
     for (shape, (kind, _, _, n)), chance in zip(rows.items(), chances):
         for side, share in enumerate((chance, 1 - chance)):
@@ -209,10 +212,11 @@ def fit_shapes(rows: dict[str, tuple[str, tuple[int, ...], int, int]], chances:
                 seen[feature][side] += n * share
 
     def odds(shape: str) -> float:
-        yes, no = total[rows[shape][0]]
-        return log(yes / no) + sum(log(seen[f][0] / yes) - log(seen[f][1] / no) for f in features[shape])
+        usual = [side / sum(total[rows[shape][0]]) for side in total[rows[shape][0]]]
+        return sum(log((seen[f][0] + 10 * usual[0]) / (seen[f][1] + 10 * usual[1]) * usual[1] / usual[0]) for f in features[shape])
 
-    return frozenset(shape for shape in rows if odds(shape) > 0)
+    likely = {shape for shape, chance in zip(rows, chances) if chance > 0.5}
+    return frozenset(shape for shape in rows if YES in rows[shape][1] and (shape in likely or odds(shape) > 0))
 
 
 def find_personal_data(documents: DataFrame, classifier: SpanClassifier) -> DataFrame:
