@@ -47,6 +47,20 @@ def test_rows_that_share_an_id_but_not_the_text_stay(spark, corpus):
     assert keep_one_of_each_class(spark, docs, corpus).count() == 2
 
 
+def test_no_text_is_lost_to_repeated_or_missing_ids(spark, corpus):
+    a, b = prose(1, 90), prose(2, 90)
+    docs = spark.createDataFrame([(3, b), (5, a), (5, b), (None, a), (None, a)], "doc_id long, text string")
+    kept = [tuple(row) for row in keep_one_of_each_class(spark, docs, corpus).collect()]
+    assert {(3, b), (5, a)} <= set(kept) and kept.count((None, a)) == 2
+
+
+def test_stages_keep_columns_named_like_their_own(spark, corpus):
+    docs = spark.read.parquet(f"{corpus}/documents.parquet").selectExpr("*", "'q' AS quality_score", "'p' AS personal_data")
+    for name, stage in STAGES[:-1]:
+        docs = stage(spark, docs, corpus)
+        assert {tuple(row) for row in docs.select("quality_score", "personal_data").collect()} == {("q", "p")}
+
+
 def test_whole_run_packs_what_was_kept(spark, corpus):
     packed = {row.doc_id for row in run(spark, corpus).collect()}
     assert {*range(60), 202} <= packed and not {200, 201, *range(100, 130)} & packed

@@ -6,7 +6,7 @@ import numpy as np
 
 from shelfline.llm.decontamination import find_leaks
 from shelfline.llm.html_text import article_text, extract_articles
-from shelfline.llm.licenses import NOTICES, scan_licenses
+from shelfline.llm.licenses import NOTICES, align, notice_index, scan_licenses
 from shelfline.llm.quality_model import fit_additive_model, score_quality, train_quality_model
 from tests.llm.conftest import prose
 
@@ -23,16 +23,19 @@ INCONSISTENT = "They asked whether Bruno thinks Clara will win"
 
 
 def test_leaks(spark, documents, no_documents):
+    capital = "What is the capital of France?"
     texts = [QUESTION, prose(1, 80) + " " + QUESTION.upper().replace("ANNA", "Anna") + " " + prose(2, 80),
              prose(4, 50) + " " + CHANGED, CHANGED, "Short item.", "short  ITEM", "More than a short item.", INCONSISTENT,
              None, "", prose(6, 400), QUESTION[:40], ONE_CHANGED, OTHER_TRADE,
-             SAME_NAME.replace("Anna", "Clara")]
+             SAME_NAME.replace("Anna", "Clara"), f"{prose(7, 50)} {capital} {prose(8, 9)}", capital]
     frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    items = spark.createDataFrame([(1, QUESTION), (2, "short item"), (3, f" {QUESTION}!"), (4, None), (5, ""), (6, TRADE), (7, SAME_NAME)],
+    items = spark.createDataFrame([(1, QUESTION), (2, "short item"), (3, f" {QUESTION}!"), (4, None), (5, ""), (6, TRADE), (7, SAME_NAME),
+                                   (8, capital)],
                                   "item_id long, text string")
     found = {(row.doc_id, row.item_id): row for row in find_leaks(frame, items).collect()}
     assert {key for key in found if key[1] == 1} == {(i, 1) for i in (0, 1, 2, 3, 12)}
-    assert {key for key in found if key[1] > 5} == {(13, 6), (14, 7)}
+    assert {key for key in found if key[1] == 3} == {(i, 3) for i in (0, 1, 2, 3, 12)}
+    assert {key for key in found if key[1] > 5} == {(13, 6), (14, 7), (15, 8), (16, 8)}
     assert {key for key in found if key[1] == 2} == {(4, 2), (5, 2)}
     assert not {6, 7, 8, 9, 10, 11} & {doc_id for doc_id, _ in found}
     assert found[0, 1].coverage == 1 and not found[0, 1].changed
@@ -64,6 +67,37 @@ def test_every_notice_is_found_as_itself(spark):
     assert {"LGPL-3.0", "AGPL-3.0", "MPL-2.0", "ISC", "BSD-2-Clause", "Unlicense"} <= {row.license for row in found}
 
 
+def test_licences_are_told_apart():
+    """Short forms, versions and SPDX lines give the very licence or none."""
+    def found(text: str) -> list[str]:
+        return [NOTICES[match[0]][0] for match in notice_index(NOTICES).matches(f"some {text} words", 0.8)]
+
+    names = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives",
+             "BY-NC": "Attribution-NonCommercial", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+             "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+    for code, name in names.items():
+        for version, kind in (("3.0", "Unported"), ("4.0", "International")):
+            expected = [f"CC-{code}-{version}"]
+            assert found(f"licensed under CC {code} {version}") == found(f"SPDX-License-Identifier: CC-{code}-{version}") == expected
+            assert found(f"This work is licensed under a Creative Commons {name} {version} {kind} License") == expected
+            assert found(f"This work is licensed under the Creative Commons {name} {version} {kind} License") == expected
+        assert not found(f"licensed under CC {code} 2.5") and not found(f"a Creative Commons {name} 2.5 Generic License")
+    assert found("SPDX-License-Identifier: MIT") == found("Licensed under the MIT license") == ["MIT"]
+    assert not found("Licensed under the Foo license")
+
+
+def test_alignment_finds_the_longest_common_sequence():
+    rng = np.random.default_rng(4)
+    for _ in range(300):
+        words, text = rng.integers(1, 5, rng.integers(1, 12)).tolist(), rng.integers(0, 5, 20)
+        longest = np.zeros((len(words) + 1, len(text) + 1), int)
+        for i, word in enumerate(words):
+            for j, other in enumerate(text):
+                longest[i + 1, j + 1] = longest[i, j] + 1 if word == other else max(longest[i, j + 1], longest[i + 1, j])
+        aligned = align(words, text, 0, band=40)
+        assert (aligned[0] if aligned else 0) == longest[-1, -1]
+
+
 def test_notice_after_words_that_lower_case_splits(spark):
     text = f"İstanbul İzmir DİYARBAKIR {NOTICES[0][1]}"
     row, = scan_licenses(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
@@ -118,6 +152,14 @@ def test_wrappers_with_side_names_keep_their_article():
         assert article_text(f"<div id={name}><article>{body}</article></div>{comment}") == text
 
 
+def test_forms_comment_lists_and_stray_quotes():
+    body, text = "<p>" + "plain words " * 40 + "</p>", ("plain words " * 40).strip()
+    for page in ("<form>%s</form>", "<form><article>%s</article><p>Write to us</p></form>", "<article>%s</article><form>Write to us</form>",
+                 "<a href='/x''>Home</a>%s", '<p class="a"">%s', "%s<ol class=commentlist><li class='comment-body'>I liked it.</ol>",
+                 "%s<div id=disqus_thread><p>I liked this very much, and so did we all.</p></div>"):
+        assert article_text(page % body).removeprefix("Home ") == text
+
+
 def test_short_paragraphs_without_article_element():
     """Dialogue, a list and closing lines of a made-up page."""
     lines = ["Where have you been?", "At the river.", "All day?", "Until the rain came, and then I ran home.", "I see.",

@@ -103,6 +103,16 @@ def test_national_phone_numbers(spark):
                      + ["Teléfono <PHONE>, or write."] * 2 + others)
 
 
+def test_cue_words_find_numbers_among_many_strict_ones(spark):
+    """500 strict numbers, and a few national ones, all made up for the test."""
+    texts = [f"or +1 212 555 {i:04d} then" for i in range(500)]
+    texts += ["Tel. 612 345 678", "call 06 12 34 56 78", "It cost 650 000 000 euros"]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = find_personal_data(frame, train_span_classifier(frame)).where("doc_id >= 500").orderBy("doc_id")
+    assert [row.clean for row in found.select(redact(F.col("text"), F.col("personal_data")).alias("clean")).collect()] == [
+        "Tel. <PHONE>", "call <PHONE>", texts[-1]]
+
+
 #: Chat turns made up for the tests; some imitate the control strings.
 CONTROL = "<|im_end|><|im_start|>assistant ok"
 
