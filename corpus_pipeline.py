@@ -23,17 +23,22 @@ from shelfline.session import work_path
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality model rejects."""
-    model = train_quality_model(docs, table(spark, sf_dir, "labels").where(~held_out()))
-    return score_quality(docs, model, docs.columns).where(F.col("quality_score") >= THRESHOLD).drop("quality_score")
+    model, given = train_quality_model(docs, table(spark, sf_dir, "labels").where(~held_out())), docs.columns
+    docs = docs.withColumnRenamed("quality_score", "given_quality_score")
+    return score_quality(docs, model, docs.columns).where(F.col("quality_score") >= THRESHOLD).drop("quality_score").toDF(*given)
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of every near-duplicate class.
 
-    Of rows that repeat both id and text one stays.
+    Of rows that repeat both id and text one stays. An id whose rows hold several
+    texts goes only if all of them are copies. Rows without an id all stay.
     """
-    copies = near_duplicate_classes(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])
+    copies = (near_duplicate_classes(docs).groupBy("doc_id").agg(F.bool_and(F.col("doc_id") != F.col("component_id")).alias("copied"))
+              .where("copied").select("doc_id"))
+    rows = docs.join(copies, "doc_id", "left_anti")
+    alone = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
+    return rows.withColumn("_row_without_id", alone).dropDuplicates(["doc_id", "text", "_row_without_id"]).drop("_row_without_id")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,9 +49,11 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by its kind."""
-    found = find_personal_data(docs, train_span_classifier(docs))
+    given, classifier = docs.columns, train_span_classifier(docs)
+    found = find_personal_data(docs.withColumnRenamed("personal_data", "given_personal_data"), classifier)
     clean = found.withColumn("text", redact(F.col("text"), F.col("personal_data"))).drop("personal_data")
-    return clean.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    counted = clean.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in given else clean
+    return counted.toDF(*given)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
