@@ -8,8 +8,8 @@ One run, in order:
    transaction and inventory streams against the product catalog;
 3. history: apply new exports to the product and customer histories and the
    new store lines to the store history, each as a new version;
-4. gold: rebuild the months of the sales fact that got new rows, and write the
-   inventory fact and the current dimensions anew.
+4. gold: rebuild the months of the sales fact that got new rows, add the new
+   stock readings to the inventory fact and write the current dimensions anew.
 
 Passed and failed rows per quality rule are gathered while the silver tables
 are written and appended to a metrics table, and the rejected rows go to the
@@ -30,7 +30,8 @@ from pyspark.sql import functions as F
 from shelfline.jobs.documents import load_snapshot
 from shelfline.jobs.sales_fact import read_sales_fact, update_sales_fact
 from shelfline.jobs.quarantine import quarantine_products, quarantine_stream
-from shelfline.operators import gold, history, quality, rejects, silver
+from shelfline.jobs.stock_fact import update_stock_totals
+from shelfline.operators import gold, history, quality, rejects, silver, stock
 from shelfline.schemas import CUSTOMER_DOCUMENT, PRODUCT_DOCUMENT
 from shelfline.sinks.versions import read_latest, versions, write_version
 from shelfline.sources.files import RESCUE_COLUMN
@@ -40,7 +41,7 @@ from shelfline.operators.history import (
     PRODUCT_KEY, PRODUCT_TRACKED)
 from shelfline.streaming import landing
 from shelfline.streaming.history import current_history, history_versions, update_store_history
-from shelfline.streaming.silver import SilverPaths, read_silver, refresh_silver
+from shelfline.streaming.silver import SilverPaths, refresh_silver, silver_schemas
 from shelfline.streaming.sinks import table_stream
 
 SALES_FACT = "fact_sales"
@@ -177,7 +178,9 @@ def run_refresh(spark: SparkSession, paths: LandingPaths, lake: str) -> None:
     metrics.append((run_at, "scd2_stores", "non_null_key", stores_run.rows - null_stores, null_stores, False))
 
     update_sales_fact(spark, silver_paths, catalog, _lake(lake, "gold", SALES_FACT))
-    _write_gold(spark, lake, read_silver(spark, silver_paths, catalog)["silver_inventory"], bronze["calendar"])
+    totals = update_stock_totals(spark, silver_paths.silver_inventory, silver_schemas(spark, catalog)["silver_inventory"],
+                                 _lake(lake, "gold", "stock_totals"))
+    _write_gold(spark, lake, stock.summed_fact(totals), bronze["calendar"])
     if fresh := quality.new_metrics(metrics, read_rule_metrics(spark, lake)):
         spark.createDataFrame(fresh, quality.METRICS_SCHEMA).write.mode("append").parquet(_lake(lake, *RULE_METRICS))
 
@@ -199,9 +202,9 @@ def _quarantine_rejects(spark: SparkSession, lake: str, bronze: dict[str, str],
         quarantine_products(rejects.rejected_products(product_rows), quarantine, versions(spark, _lake(lake, "bronze", "bronze_products"))[-1])
 
 
-def _write_gold(spark: SparkSession, lake: str, inventory: DataFrame, calendar: str) -> None:
+def _write_gold(spark: SparkSession, lake: str, fact_inventory: DataFrame, calendar: str) -> None:
     calendar_rows = landing.read_bronze(spark, calendar, landing.bronze_csv_schema("calendar"))
-    tables = {"fact_inventory": gold.fact_inventory(inventory), "dim_calendar": gold.dim_calendar(calendar_rows)}
+    tables = {"fact_inventory": fact_inventory, "dim_calendar": gold.dim_calendar(calendar_rows)}
     for name in ("products", "customers", "stores"):
         current = current_history(spark, _lake(lake, "history", name))
         if current is not None:

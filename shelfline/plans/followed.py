@@ -1,22 +1,25 @@
-"""Tables that follow the raw ones as streams: rejected records, low-stock episodes
-and orders recovered for late products. Each run starts with tables of its own."""
+"""Tables that follow the raw ones as streams: rejected records, low-stock episodes, orders
+recovered for late products, orders per minute and daily sales summaries. Each run starts with tables of its own."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfline.jobs.customer_reach import summarize_sales
 from shelfline.jobs.late_orders import recover_orders
 from shelfline.jobs.quarantine import quarantine_products, quarantine_stream, read_quarantine
 from shelfline.jobs.sales_fact import update_sales_fact
-from shelfline.operators import rejects, silver
+from shelfline.operators import gold, rejects, silver
 from shelfline.operators.backfill import late_product_orders
+from shelfline.operators.reach import reach_by_period
 from shelfline.plans import retail
 from shelfline.session import checkpoint_root, work_path
 from shelfline.sources.raw import raw_path, read_raw
 from shelfline.streaming.episodes import follow_low_stock
 from shelfline.streaming.silver import SilverPaths
 from shelfline.streaming.sinks import append_stream, table_stream
+from shelfline.streaming.velocity import follow_velocity, read_velocity
 
 
 def _stream(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -61,6 +64,22 @@ def late_product_order_backfill(spark: SparkSession, root: str) -> DataFrame:
     return recover_orders(spark, late, messages, products, paths, fact)
 
 
+def live_order_velocity(spark: SparkSession, root: str) -> DataFrame:
+    """Orders and units per minute, each order once, and whether the minute is final."""
+    path = work_path(spark, "velocity")
+    follow_velocity(_stream(spark, root, "order_topic"), retail.silver_products(spark, root), path).awaitTermination()
+    return read_velocity(spark, path)
+
+
+def customer_reach_by_period(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct customers and quartiles of the sale amount per month, quarter and year."""
+    products = retail.silver_products(spark, root)
+    sales = gold.union_channels(
+        silver.silver_transactions(_stream(spark, root, "pos_transactions"), products, F.col("file_arrived_at")),
+        silver.silver_orders(_stream(spark, root, "order_topic"), products, F.col("timestamp")))
+    return reach_by_period(summarize_sales(sales, work_path(spark, "daily-summaries")))
+
+
 #: Rejected records but for their text, whose form is free.
 REJECTED_RECORDS_SQL = "WITH " + retail.CLEAN_PRODUCTS_CTE + "," + retail.PARSED_ORDERS_CTE + "," + retail.STANDARDIZED_CTE + "," + \
     retail.INVENTORY_CTE + """,
@@ -111,3 +130,14 @@ FROM loaded l WHERE quantity > 0 AND customer_id IS NOT NULL
   AND product_id IN (SELECT product_id FROM clean WHERE snapshot_no = (SELECT max(snapshot_no) FROM product_documents))
   AND NOT EXISTS (SELECT 1 FROM clean c WHERE c.snapshot_no = l.missed_snapshot_no AND c.product_id = l.product_id)
 """
+
+LIVE_ORDER_VELOCITY_SQL = "WITH " + retail.CLEAN_PRODUCTS_CTE + "," + retail.PARSED_ORDERS_CTE + "," + retail.DATED_ORDERS_CTE + """,
+messages AS (SELECT d.order_id, coalesce(d.order_date, t."timestamp") AS order_date, d.quantity, t."timestamp", t."partition", t."offset"
+  FROM dated_orders d JOIN order_topic t ON t."partition" = d."partition" AND t."offset" = d."offset"
+  WHERE d.quantity > 0 AND d.customer_id IS NOT NULL AND d.product_id IN (SELECT product_id FROM clean_products)),
+orders AS (SELECT * FROM messages WHERE "timestamp" <= order_date + INTERVAL 24 HOURS
+  QUALIFY order_id IS NULL OR row_number() OVER (PARTITION BY order_id, order_date ORDER BY "timestamp", "partition", "offset") = 1)
+SELECT date_trunc('minute', order_date) AS streaming_minute, count(*) AS orders_per_minute, sum(quantity)::BIGINT AS units_per_minute,
+    date_trunc('minute', order_date) + INTERVAL 1 MINUTE + INTERVAL 24 HOURS <= (SELECT max("timestamp") FROM order_topic) AS is_final
+FROM orders GROUP BY 1
+"""

@@ -67,6 +67,13 @@ def read_versions(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
 
+def read_version_before(spark: SparkSession, path: str, number: int, schema) -> DataFrame:
+    """The newest committed version older than ``number``; empty if there is none."""
+    earlier = [version for version in versions(spark, path) if version < number]
+    reader = spark.read.schema(schema)
+    return reader.parquet(committed_version(spark, path, earlier[-1])) if earlier else spark.createDataFrame([], schema)
+
+
 def read_latest(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
     """The newest committed version, or None (an empty frame with ``schema``)."""
     folder = latest_version(spark, path)
