@@ -8,21 +8,63 @@ a batch twice. The checkpoint sits beside the table.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import threading
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from shelfline.sinks.versions import write_version
 
 
 @dataclass
 class StreamRun:
-    """What one drain of a stream did."""
+    """What one run of a stream did."""
 
-    rows: int
-    batches: int
-    observed: dict
+    rows: int = 0
+    batches: int = 0
+    observed: dict = field(default_factory=dict)
+
+
+class StreamTotals(StreamingQueryListener):
+    """Adds up rows, batches with rows and observed metrics per run, as batches finish.
+
+    Register it with ``spark.streams.addListener`` before the query starts. It keeps
+    one ``StreamRun`` per run id, however long the stream runs.
+    """
+
+    #: Seconds to wait for the last figures of a query that has ended.
+    PATIENCE = 300
+
+    def __init__(self) -> None:
+        self.runs: dict[str, StreamRun] = {}
+        self._ended: dict[str, threading.Event] = {}
+
+    def onQueryStarted(self, event) -> None:
+        self.runs.setdefault(str(event.runId), StreamRun())
+
+    def onQueryProgress(self, event) -> None:
+        progress = event.progress
+        run = self.runs.setdefault(str(progress.runId), StreamRun())
+        run.rows += int(progress.numInputRows or 0)
+        run.batches += bool(progress.numInputRows)
+        for name, row in (progress.observedMetrics or {}).items():
+            sums = run.observed.setdefault(name, {})
+            for key, value in row.asDict().items():
+                sums[key] = sums.get(key, 0) + (value or 0)
+
+    def onQueryIdle(self, event) -> None:
+        """An idle stream adds nothing."""
+
+    def onQueryTerminated(self, event) -> None:
+        self._ended.setdefault(str(event.runId), threading.Event()).set()
+
+    def of(self, query: StreamingQuery) -> StreamRun:
+        """The complete totals of a query that has ended."""
+        run_id = str(query.runId)
+        if not self._ended.setdefault(run_id, threading.Event()).wait(self.PATIENCE):
+            raise RuntimeError(f"the figures of stream run {run_id} did not arrive")
+        return self.runs.get(run_id, StreamRun())
 
 
 def checkpoint_for(table_path: str) -> str:
@@ -49,28 +91,19 @@ def start_append(df: DataFrame, table_path: str, checkpoint: str | None = None,
     return writer.start(table_path)
 
 
-def run_summary(query: StreamingQuery) -> StreamRun:
-    """Rows and batches of a finished query, with its observed metrics merged."""
-    rows, batches, observed = 0, 0, {}
-    for progress in query.recentProgress:
-        rows += int(progress.numInputRows or 0)
-        if progress.numInputRows:
-            batches += 1
-        for name, row in (progress.observedMetrics or {}).items():
-            acc = observed.setdefault(name, {})
-            for k, v in row.asDict().items():
-                acc[k] = acc.get(k, 0) + (v or 0)
-    return StreamRun(rows, batches, observed)
-
-
 def append_stream(df: DataFrame, table_path: str, checkpoint: str | None = None,
                   query_name: str | None = None) -> StreamRun:
     """Drain stream ``df`` into the table and stop; a rerun adds nothing new."""
-    query = start_append(df, table_path, checkpoint, available_now=True, query_name=query_name)
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
-    return run_summary(query)
+    totals, streams = StreamTotals(), df.sparkSession.streams
+    streams.addListener(totals)
+    try:
+        query = start_append(df, table_path, checkpoint, available_now=True, query_name=query_name)
+        query.awaitTermination()
+        if query.exception() is not None:
+            raise query.exception()
+        return totals.of(query)
+    finally:
+        streams.removeListener(totals)
 
 
 def read_table(spark: SparkSession, table_path: str) -> DataFrame:

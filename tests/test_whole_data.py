@@ -16,7 +16,7 @@ from shelfline.session import work_path
 from shelfline.sinks.tables import append_audit, ensure_audit_table, write_table
 from shelfline.sinks.versions import read_latest, versions, write_version
 from shelfline.sources.files import read_documents
-from shelfline.streaming.sinks import append_stream, read_new_rows, table_stream
+from shelfline.streaming.sinks import StreamTotals, append_stream, read_new_rows, start_append, table_stream
 
 
 def messages(spark, values):
@@ -98,6 +98,20 @@ def test_drain_counts_every_batch(spark):
     assert (run.rows, run.batches > 100) == (120, True)
 
 
+def test_running_stream_is_counted_without_keeping_its_progress(spark):
+    source, target, totals = work_path(spark, "source"), work_path(spark, "target"), StreamTotals()
+    spark.range(60).repartition(12).write.parquet(source)
+    spark.streams.addListener(totals)
+    query = start_append(table_stream(spark, source, max_files_per_trigger=1).observe("seen", F.count("*").alias("rows")), target,
+                         available_now=False, processing_time="0 seconds")
+    query.processAllAvailable()
+    query.stop()
+    run = totals.of(query)
+    spark.streams.removeListener(totals)
+    assert (run.rows, run.batches, run.observed["seen"]["rows"]) == (60, 12, 60)
+    assert spark.conf.get("spark.sql.streaming.numRecentProgressUpdates") == "100"
+
+
 def test_incremental_read_returns_only_new_rows(spark):
     source, checkpoint, out = (work_path(spark, name) for name in ("grown", "position", "read"))
     counts = []
