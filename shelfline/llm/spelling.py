@@ -91,11 +91,13 @@ def signatures(word: Column, min_length: int = MIN_LENGTH) -> Column:
 def near_words(words: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
     """``(word, n, near, near_n)`` for all words that differ in one letter, in both directions.
 
-    ``words`` has one row per word, of ``min_length`` letters at least.
+    ``words`` has one row per word, of ``min_length`` letters at least. The signatures
+    are many times larger than Spark expects from the size of ``words``, so they are
+    merged and never broadcast.
     """
     signed = words.select("word", "n", F.explode(signatures(F.col("word"), min_length)).alias("signature"))
     others = signed.select(F.col("word").alias("near"), F.col("n").alias("near_n"), "signature")
-    pairs = signed.join(others, "signature").where(
+    pairs = signed.join(others.hint("merge"), "signature").where(
         (F.col("word") < F.col("near")) & (F.levenshtein("word", "near", 1) == 1)).drop("signature").distinct()
     return pairs.select(F.explode(F.array(
         F.struct("word", "n", "near", "near_n"),

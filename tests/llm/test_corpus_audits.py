@@ -109,6 +109,12 @@ def test_every_pair_of_near_words_shares_a_signature(spark):
     assert {(row.word, row.near) for row in found} == known
 
 
+def test_signatures_are_never_broadcast(spark, capsys):
+    near_words(spark.createDataFrame([("letters", 9), ("lettres", 1)], "word string, n long")).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_long_chains_of_forms_end_at_their_root(spark):
     links = spark.createDataFrame([(f"w{i}", f"w{i + 1}") for i in range(40)], "word string, form string")
     assert {row.root for row in chain_ends(links).collect()} == {"w40"}
