@@ -22,6 +22,8 @@ from shelfline.streaming.silver import SilverPaths, read_silver, silver_schemas
 from shelfline.streaming.sinks import checkpoint_for, table_stream
 
 MONTH = "sales_month"
+#: Parts that a month's sales are dealt into, so that no month is the work of one task.
+MONTH_PARTS = 8
 FACT_SCHEMA = ("store_id string, product_id string, customer_id string, order_date date, daily_revenue double, "
                "total_units_sold bigint, order_count bigint, avg_unit_price double")
 
@@ -41,6 +43,19 @@ def in_months(date: str, months: list[dt.date | None]) -> Column:
     return reduce(lambda a, b: a | b, map(within, months))
 
 
+def monthly_fact(sales: DataFrame) -> DataFrame:
+    """The sales fact with its month, dealt out for a table kept by month.
+
+    Sales are moved once: the parts of the months that they are summed up in are
+    also those that they are written in.
+    """
+    part = F.pmod(F.hash("store_id", "product_id", "customer_id"), F.lit(MONTH_PARTS))
+    # The fact counts order ids but does not show them, so their text need not move.
+    dealt = (sales.withColumns({MONTH: month_of("order_date"), "part": part, "order_id": F.when(F.col("order_id").isNotNull(), "")})
+             .repartition(MONTH, "part"))
+    return gold.fact_sales(dealt, (MONTH, "part")).drop("part")
+
+
 def update_sales_fact(spark: SparkSession, paths: SilverPaths, products: DataFrame, fact_path: str) -> list[dt.date | None]:
     """Rebuild the months that got new silver sales since the last run, and return them."""
     schemas, changed = silver_schemas(spark, products), set()
@@ -57,8 +72,7 @@ def update_sales_fact(spark: SparkSession, paths: SilverPaths, products: DataFra
             return
         tables = read_silver(spark, paths, products)
         sales = gold.union_channels(tables["silver_transactions"], tables["silver_orders"])
-        fact = gold.fact_sales(sales.where(in_months("order_date", months))).withColumn(MONTH, month_of("order_date"))
-        write_version(fact.hint("rebalance", MONTH), fact_path, number, partition_by=MONTH)
+        write_version(monthly_fact(sales.where(in_months("order_date", months))), fact_path, number, partition_by=MONTH)
         changed.update(months)
 
     query = (rows.writeStream.foreachBatch(rebuild)

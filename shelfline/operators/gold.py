@@ -21,15 +21,16 @@ def union_channels(transactions: DataFrame, orders: DataFrame) -> DataFrame:
             .unionByName(orders.select(*SALES_COLUMNS)))
 
 
-def fact_sales(sales: DataFrame) -> DataFrame:
+def fact_sales(sales: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
     """Daily sales per store, product, customer and UTC order date.
 
     Revenue is an exact sum returned as a double; the mean price is the
     plain mean of the non-NULL prices. ``order_count`` counts non-NULL order
-    ids, not distinct ones. NULL keys form their own groups.
+    ids, not distinct ones. NULL keys form their own groups. ``also`` names
+    columns that follow from the keys and are kept.
     """
     return (sales.groupBy("store_id", "product_id", "customer_id",
-                          F.to_date("order_date").alias("order_date"))
+                          F.to_date("order_date").alias("order_date"), *also)
             .agg(money_sum("total_amount").cast("double").alias("daily_revenue"),
                  F.sum("quantity").cast("bigint").alias("total_units_sold"),
                  F.count("order_id").alias("order_count"),

@@ -6,8 +6,8 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from shelfline.jobs.sales_fact import month_folders, read_sales_fact, restated_months, update_sales_fact
-from shelfline.operators import quality, silver
+from shelfline.jobs.sales_fact import month_folders, monthly_fact, read_sales_fact, restated_months, update_sales_fact
+from shelfline.operators import gold, quality, silver
 from shelfline.session import work_path
 from shelfline.streaming.silver import SilverPaths, silver_schemas
 
@@ -56,3 +56,15 @@ def test_whole_tables_are_counted_once(spark):
     history = quality.metrics_history(recorded.unionByName(spark.createDataFrame(more, quality.METRICS_SCHEMA))).collect()
     assert [(row.dataset, row.runs, row.passed_records, row.failed_records) for row in history] == [
         ("orders", 2, 30, 10), ("products", 2, 60, 0)]
+
+
+def test_sales_move_once_into_the_monthly_fact(spark):
+    sales = spark.range(300).selectExpr(
+        "if(id % 7 = 0, null, concat('o', id)) AS order_id", "string(id % 3) AS customer_id", "string(id % 2) AS store_id",
+        "if(id % 5 = 0, null, 'p') AS product_id", "if(id % 11 = 0, null, timestamp'2025-01-01' + make_interval(0, id % 4)) AS order_date",
+        "int(1) AS quantity", "2.5D AS unit_price", "2.5D AS total_amount")
+    fact = monthly_fact(sales)
+    assert fact._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    plain = gold.fact_sales(sales)
+    assert sorted(map(str, fact.select(*plain.columns).collect())) == sorted(map(str, plain.collect()))
+    assert fact.where(~F.col("sales_month").eqNullSafe(F.trunc("order_date", "month"))).isEmpty()
