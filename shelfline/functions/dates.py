@@ -6,6 +6,8 @@ instead of failing the job under ANSI mode.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,14 +25,23 @@ ORDER_DATE_FORMATS = (
 BUSINESS_DATE_FORMATS = ("M/d/yyyy", "yyyy-MM-dd")
 
 
+def separated_like(text: Column, fmt: str) -> Column:
+    """Whether ``text`` has the separators of a pattern, and its closing ``Z``; without them it cannot fit."""
+    marks = [text.contains(mark) for mark in "/-:" if mark in fmt]
+    if fmt.endswith("'Z'"):
+        marks.append(text.endswith("Z") | text.endswith("z"))
+    return reduce(lambda a, b: a & b, marks, F.lit(True))
+
+
 def first_timestamp(text: Column, formats: tuple[str, ...], general: bool = False,
                     fallbacks: tuple[Column, ...] = ()) -> Column:
     """The first pattern in ``formats`` that parses ``text``.
 
     With ``general`` the session's own ISO reading is tried after the
-    patterns; ``fallbacks`` are used, in order, when nothing parses.
+    patterns; ``fallbacks`` are used, in order, when nothing parses. A failed
+    parse is slow, so a pattern is only tried on text with its separators.
     """
-    candidates = [F.try_to_timestamp(text, F.lit(fmt)) for fmt in formats]
+    candidates = [F.when(separated_like(text, fmt), F.try_to_timestamp(text, F.lit(fmt))) for fmt in formats]
     if general:
         candidates.append(F.try_to_timestamp(text))
     candidates.extend(fallbacks)

@@ -29,12 +29,12 @@ def json_object_check(text: Column) -> Column:
     """True when ``text`` is valid UTF-8 holding one JSON object.
 
     Inside brackets the text must be an array of one element, which rejects
-    malformed text and objects joined by commas; that element must have keys,
-    and nothing but white space may follow it.
+    malformed text and objects joined by commas. But for white space, the text
+    must start and end with the braces of an object.
     """
     single = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    ended = F.btrim(text, F.lit(" \t\r\n")).endswith("}")
-    return F.coalesce(F.is_valid_utf8(text) & ended & single & F.json_object_keys(text).isNotNull(), F.lit(False))
+    trimmed = F.btrim(text, F.lit(" \t\r\n"))
+    return F.coalesce(F.is_valid_utf8(text) & trimmed.startswith("{") & trimmed.endswith("}") & single, F.lit(False))
 
 
 def parse_json_object(df: DataFrame, value: str, schema: T.StructType, alias: str,

@@ -29,7 +29,8 @@ def _rejected(rows: DataFrame, rules: tuple[str, ...], known: Column | None = No
     reasons = F.array_compact(F.array(*failed))
     if readable is not None:
         reasons = F.when(readable, reasons).otherwise(F.array(F.lit(UNREADABLE)))
-    return (rows.select("record_id", F.explode(reasons).alias("reason"), "raw_record")
+    # Most records pass; their text and ids need not be put together.
+    return (rows.where(F.size(reasons) > 0).select("record_id", F.explode(reasons).alias("reason"), "raw_record")
             .dropDuplicates(["record_id", "reason"]))
 
 

@@ -10,7 +10,9 @@ import json
 
 from pyspark.sql import functions as F
 
-from shelfline.operators import dashboards, gold, governance, history, quality, runlog, silver
+from shelfline.functions.dates import ORDER_DATE_FORMATS, first_timestamp, separated_like
+from shelfline.functions.messages import json_object_check
+from shelfline.operators import dashboards, gold, governance, history, quality, rejects, runlog, silver
 from shelfline.schemas import AUDIT_LOG, MESSAGE_ENVELOPE
 
 UTC = dt.timezone.utc
@@ -338,3 +340,33 @@ def test_user_scope_lists_regions_or_admin(spark):
     got = sorted(tuple(r) for r in governance.user_scope(mapping, users).collect())
     assert got == [("a@x.org", "North"), ("a@x.org", "South"),
                    ("b@x.org", governance.ADMIN_SCOPE), ("c@x.org", governance.ADMIN_SCOPE)]
+
+
+def test_dates_are_only_parsed_by_patterns_with_their_separators(spark):
+    texts = spark.createDataFrame([("1/2/2025T03:04:05Z",), ("2025-01-02t03:04:05z",), ("1/2/2025T05:04:05+02",), ("2025-01-02",), ("pending",)], "text string")
+    tried = texts.select(*(separated_like(F.col("text"), fmt).cast("int") for fmt in ORDER_DATE_FORMATS)).collect()
+    assert [tuple(row) for row in tried] == [(1, 1, 0, 0), (0, 0, 1, 1), (0, 1, 0, 0), (0, 0, 0, 0), (0, 0, 0, 0)]
+    parsed = texts.select(first_timestamp(F.col("text"), ORDER_DATE_FORMATS).cast("string")).collect()
+    assert [row[0] for row in parsed] == ["2025-01-02 03:04:05"] * 3 + [None] * 2
+
+
+def test_only_one_json_object_is_a_readable_message(spark):
+    # Made up for the test, the malformed ones too.
+    texts = {'{}': True, ' {"a": {"b": [1]}}\n': True, '[{}]': False, '{"a": 1},{"b": 2}': False, '{"a": 1} x}': False, '"{}"': False,
+             '{"a": 1': False, '1': False, '': False, '{"a": }': False}
+    found = spark.createDataFrame([(text,) for text in texts], "text string").select("text", json_object_check(F.col("text")).alias("ok"))
+    assert {row.text: row.ok for row in found.collect()} == texts
+
+
+def test_ids_are_only_made_for_rejected_lines(spark):
+    made = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def record_id(quantity):
+        made.add(1)
+        return quantity
+
+    lines = spark.range(100).selectExpr("'1/1/2025' AS transaction_date", "'1/1/2025' AS stock_date", "id AS product_id", "id AS customer_id",
+                                        "id AS store_id", "if(id < 3, string(-id), '1') AS quantity")
+    assert len(rejects.rejected_transactions(lines, record_id("quantity")).collect()) == 3
+    assert made.value == 3
