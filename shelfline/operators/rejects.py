@@ -7,8 +7,12 @@ whose value is no JSON object is only ``unreadable``.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shelfline.functions.messages import parse_json_object
 from shelfline.operators import silver
@@ -23,15 +27,15 @@ UNKNOWN_PRODUCT = "unknown_product"
 
 def _rejected(rows: DataFrame, rules: tuple[str, ...], known: Column | None = None, readable: Column | None = None) -> DataFrame:
     """A row per record and failed rule; copies of a record count once."""
-    failed = [F.when(~rule_passes(rule), rule) for rule in rules]
+    passes = {rule: rule_passes(rule) for rule in rules}
     if known is not None:
-        failed.append(F.when(~known, UNKNOWN_PRODUCT))
-    reasons = F.array_compact(F.array(*failed))
+        passes[UNKNOWN_PRODUCT] = known
+    reasons, accepted = F.array(*(F.when(~passed, reason) for reason, passed in passes.items())), reduce(and_, passes.values())
     if readable is not None:
-        reasons = F.when(readable, reasons).otherwise(F.array(F.lit(UNREADABLE)))
-    # Most records pass; their text and ids need not be put together.
-    return (rows.where(F.size(reasons) > 0).select("record_id", F.explode(reasons).alias("reason"), "raw_record")
-            .dropDuplicates(["record_id", "reason"]))
+        reasons, accepted = F.when(readable, reasons).otherwise(F.array(F.lit(UNREADABLE))), readable & accepted
+    # Most records pass; their reasons, text and ids need not be put together.
+    return (rows.where(~accepted).select("record_id", F.explode(reasons).alias("reason"), "raw_record")
+            .where("reason IS NOT NULL").dropDuplicates(["record_id", "reason"]))
 
 
 def _as_arrived(lines: DataFrame, record_id: Column) -> DataFrame:
@@ -63,21 +67,22 @@ def rejected_products(newest_docs: DataFrame) -> DataFrame:
     return _rejected(_as_arrived(newest_docs, F.col("_id")), TABLE_RULES["silver_products"])
 
 
-def _messages(messages: DataFrame, payload) -> DataFrame:
+def _messages(messages: DataFrame, payload: T.StructType, fields: tuple[str, ...]) -> DataFrame:
+    """Messages with the ``fields`` that their rules read, their id and their text, both put together after the parse."""
+    judged = T.StructType([payload[name] for name in fields])
     text = F.col("value").cast("string")
     raw = F.when(F.is_valid_utf8(text), text).otherwise(F.hex("value"))
-    named = messages.select("value", F.concat_ws(":", "partition", "offset").alias("record_id"),
-                            F.coalesce(raw, F.lit("")).alias("raw_record"))
-    return parse_json_object(named, "value", payload, "m", keep=("record_id", "raw_record"))
+    return parse_json_object(messages, "value", judged, "m", keep=("value", "partition", "offset")).select(
+        "m_ok", "m.*", F.concat_ws(":", "partition", "offset").alias("record_id"), F.coalesce(raw, F.lit("")).alias("raw_record"))
 
 
 def rejected_orders(messages: DataFrame, products: DataFrame) -> DataFrame:
     """Orders that fail a rule or whose product is in no clean product."""
     known = products.select("product_id").distinct().withColumn("known", F.lit(True))
-    rows = _messages(messages, ORDER_PAYLOAD).select("m_ok", "record_id", "raw_record", "m.*").join(known, "product_id", "left")
+    rows = _messages(messages, ORDER_PAYLOAD, ("product_id", "customer_id", "quantity")).join(known, "product_id", "left")
     return _rejected(rows, TABLE_RULES["silver_orders"], F.col("known").isNotNull(), F.col("m_ok"))
 
 
 def rejected_inventory(messages: DataFrame) -> DataFrame:
-    rows = _messages(messages, INVENTORY_PAYLOAD).select("m_ok", "record_id", "raw_record", F.col("m.stock_level").alias("stock_on_hand"))
+    rows = _messages(messages, INVENTORY_PAYLOAD, ("stock_level",)).withColumnRenamed("stock_level", "stock_on_hand")
     return _rejected(rows, TABLE_RULES["silver_inventory"], readable=F.col("m_ok"))

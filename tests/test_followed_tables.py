@@ -17,7 +17,7 @@ from shelfline.schemas import POS_CSV
 from shelfline.session import work_path
 from shelfline.sources.raw import read_raw
 from shelfline.streaming.episodes import follow_low_stock
-from shelfline.streaming.landing import bronze_csv_schema, ingest_csv_folder
+from shelfline.streaming.landing import BRONZE_MESSAGES, bronze_csv_schema, ingest_csv_folder
 from shelfline.streaming.sinks import table_stream
 from tests.oracle import diff_rows, duckdb_over, rows_of_duckdb, rows_of_spark
 
@@ -94,3 +94,9 @@ def test_recovered_orders_reach_the_sales_fact_once(spark, small):
     whole = gold.fact_sales(gold.union_channels(retail.silver_transactions(spark, small),
                                                 silver.silver_orders(messages, products, F.col("timestamp"))))
     assert not diff_rows(rows_of_spark(read_sales_fact(spark, f"{lake}/fact")), rows_of_spark(whole))
+
+
+def test_only_rejected_messages_have_their_text_put_together(spark):
+    """The text for the quarantine is built after the rules have judged a message, not for every message."""
+    plan = rejects.rejected_inventory(spark.createDataFrame([], BRONZE_MESSAGES))._jdf.queryExecution().analyzed().toString()
+    assert plan.index("hex(value") < plan.index("from_json")
