@@ -22,7 +22,10 @@ versions already written.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +37,7 @@ from shelfline.jobs.stock_fact import update_stock_totals
 from shelfline.operators import gold, history, quality, rejects, silver, stock
 from shelfline.schemas import CUSTOMER_DOCUMENT, PRODUCT_DOCUMENT
 from shelfline.sinks.versions import read_latest, versions, write_version
-from shelfline.sources.files import RESCUE_COLUMN
+from shelfline.sources.files import RESCUE_COLUMN, csv_stream, message_stream
 from shelfline.sources.paths import partition_values, path_exists
 from shelfline.operators.history import (
     CUSTOMER_COLUMNS, CUSTOMER_KEY, CUSTOMER_TRACKED, CUSTOMER_TYPES, PRODUCT_COLUMNS,
@@ -42,7 +45,7 @@ from shelfline.operators.history import (
 from shelfline.streaming import landing
 from shelfline.streaming.history import current_history, history_versions, update_store_history
 from shelfline.streaming.silver import SilverPaths, refresh_silver, silver_schemas
-from shelfline.streaming.sinks import table_stream
+from shelfline.streaming.sinks import append_streams, table_stream
 
 SALES_FACT = "fact_sales"
 RULE_METRICS = ("quality", "rule_metrics")
@@ -67,6 +70,16 @@ class LandingPaths:
     customers: str
 
 
+def together(*steps: Callable[[], object]) -> list:
+    """Run independent steps at the same time and return their results in order.
+
+    Most steps are many short jobs, which leave cores idle when they run one by
+    one. All steps have ended when an error of one of them is raised.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        return [running.result() for running in [pool.submit(step) for step in steps]]
+
+
 def _lake(root: str, *parts: str) -> str:
     return "/".join([root.rstrip("/"), *parts])
 
@@ -116,24 +129,25 @@ def run_refresh(spark: SparkSession, paths: LandingPaths, lake: str) -> None:
     run_at = dt.datetime.now(dt.timezone.utc)
     bronze = {name: _lake(lake, "bronze", table)
               for name, table in landing.CSV_BRONZE_TABLES.items()}
-    for name, table in bronze.items():
-        landing.ingest_csv_folder(spark, getattr(paths, name), landing.CSV_SCHEMAS[name], table)
     bronze_orders = _lake(lake, "bronze", "bronze_order_messages")
     bronze_inventory = _lake(lake, "bronze", "bronze_inventory_messages")
-    landing.ingest_topic(spark, bronze_orders, source=paths.orders)
-    landing.ingest_topic(spark, bronze_inventory, source=paths.inventory)
+    append_streams({name: (csv_stream(spark, getattr(paths, name), landing.CSV_SCHEMAS[name]), table)
+                    for name, table in bronze.items()}
+                   | {"orders": (landing.bronze_messages(message_stream(spark, paths.orders)), bronze_orders),
+                      "inventory": (landing.bronze_messages(message_stream(spark, paths.inventory)), bronze_inventory)})
 
     bronze_products = _lake(lake, "bronze", "bronze_products")
     bronze_customers = _lake(lake, "bronze", "bronze_customers")
     metrics: list[tuple] = []
-    for name, loaded in (
-            ("scd2_products", _apply_exports(
-                spark, paths.products, bronze_products, _lake(lake, "history", "products"),
-                PRODUCT_KEY, PRODUCT_TRACKED, PRODUCT_COLUMNS, "products", PRODUCT_DOCUMENT)),
-            ("scd2_customers", _apply_exports(
-                spark, paths.customers, bronze_customers, _lake(lake, "history", "customers"),
-                CUSTOMER_KEY, CUSTOMER_TRACKED, CUSTOMER_COLUMNS, "customers",
-                CUSTOMER_DOCUMENT, CUSTOMER_TYPES))):
+    exports = together(
+        lambda: _apply_exports(
+            spark, paths.products, bronze_products, _lake(lake, "history", "products"),
+            PRODUCT_KEY, PRODUCT_TRACKED, PRODUCT_COLUMNS, "products", PRODUCT_DOCUMENT),
+        lambda: _apply_exports(
+            spark, paths.customers, bronze_customers, _lake(lake, "history", "customers"),
+            CUSTOMER_KEY, CUSTOMER_TRACKED, CUSTOMER_COLUMNS, "customers",
+            CUSTOMER_DOCUMENT, CUSTOMER_TYPES))
+    for name, loaded in zip(("scd2_products", "scd2_customers"), exports):
         for _, documents, null_keys in loaded:
             metrics.append((run_at, name, "non_null_key", documents - null_keys, null_keys, False))
     products_path = _lake(lake, "silver", "silver_products")
@@ -170,36 +184,42 @@ def run_refresh(spark: SparkSession, paths: LandingPaths, lake: str) -> None:
             metrics.append((run_at, name, "known_product", int(known["known_products"]),
                             int(known["unknown_products"]), False))
 
-    _quarantine_rejects(spark, lake, bronze, silver_paths, bronze_product_rows, catalog)
-    stores_run = update_store_history(spark, bronze["stores"],
-                                      _lake(lake, "history", "stores"),
-                                      _lake(lake, "history", "stores_checkpoint"))
+    stores_run, *_ = together(
+        lambda: update_store_history(spark, bronze["stores"], _lake(lake, "history", "stores"),
+                                     _lake(lake, "history", "stores_checkpoint")),
+        *_quarantine_steps(spark, lake, bronze, silver_paths, bronze_product_rows, catalog))
     null_stores = stores_run.observed["store_null_keys"]["null_key_rows"]
     metrics.append((run_at, "scd2_stores", "non_null_key", stores_run.rows - null_stores, null_stores, False))
 
-    update_sales_fact(spark, silver_paths, catalog, _lake(lake, "gold", SALES_FACT))
-    totals = update_stock_totals(spark, silver_paths.silver_inventory, silver_schemas(spark, catalog)["silver_inventory"],
-                                 _lake(lake, "gold", "stock_totals"))
+    _, totals = together(
+        lambda: update_sales_fact(spark, silver_paths, catalog, _lake(lake, "gold", SALES_FACT)),
+        lambda: update_stock_totals(spark, silver_paths.silver_inventory, silver_schemas(spark, catalog)["silver_inventory"],
+                                    _lake(lake, "gold", "stock_totals")))
     _write_gold(spark, lake, stock.summed_fact(totals), bronze["calendar"])
     if fresh := quality.new_metrics(metrics, read_rule_metrics(spark, lake)):
         spark.createDataFrame(fresh, quality.METRICS_SCHEMA).write.mode("append").parquet(_lake(lake, *RULE_METRICS))
 
 
-def _quarantine_rejects(spark: SparkSession, lake: str, bronze: dict[str, str], paths: SilverPaths,
-                        product_rows: DataFrame | None, catalog: DataFrame) -> None:
-    """Keep what the silver tables of this run rejected."""
+def _quarantine_steps(spark: SparkSession, lake: str, bronze: dict[str, str], paths: SilverPaths,
+                      product_rows: DataFrame | None, catalog: DataFrame) -> list[Callable[[], None]]:
+    """Steps that keep what the silver tables of this run rejected, one per source."""
     quarantine = _lake(lake, *QUARANTINE)
     line = rejects.line_content_id("_source_file_name", [*landing.CSV_SCHEMAS["transactions"].fieldNames(), RESCUE_COLUMN])
     store_line = rejects.line_number_id("_source_file_name")
-    for source, path, schema, judged in (
+    steps = [partial(_quarantine_new, spark, path, schema, judged, quarantine, source) for source, path, schema, judged in (
             ("transactions", bronze["transactions"], landing.bronze_csv_schema("transactions"),
              lambda rows: rejects.rejected_transactions(rows, line)),
             ("stores", bronze["stores"], landing.bronze_csv_schema("stores"), lambda rows: rejects.rejected_stores(rows, store_line)),
             ("orders", paths.bronze_orders, landing.BRONZE_MESSAGES, lambda rows: rejects.rejected_orders(rows, catalog)),
-            ("inventory", paths.bronze_inventory, landing.BRONZE_MESSAGES, rejects.rejected_inventory)):
-        quarantine_stream(table_stream(spark, path, schema), judged, quarantine, source)
+            ("inventory", paths.bronze_inventory, landing.BRONZE_MESSAGES, rejects.rejected_inventory))]
     if product_rows is not None:
-        quarantine_products(rejects.rejected_products(product_rows), quarantine, versions(spark, _lake(lake, "bronze", "bronze_products"))[-1])
+        export = versions(spark, _lake(lake, "bronze", "bronze_products"))[-1]
+        steps.append(lambda: quarantine_products(rejects.rejected_products(product_rows), quarantine, export))
+    return steps
+
+
+def _quarantine_new(spark: SparkSession, path: str, schema, judged, quarantine: str, source: str) -> None:
+    quarantine_stream(table_stream(spark, path, schema), judged, quarantine, source)
 
 
 def _write_gold(spark: SparkSession, lake: str, fact_inventory: DataFrame, calendar: str) -> None:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfline.operators import silver
 from shelfline.sources.paths import path_exists
 from shelfline.streaming.landing import BRONZE_MESSAGES, bronze_csv_schema
-from shelfline.streaming.sinks import StreamRun, append_stream, table_stream
+from shelfline.streaming.sinks import StreamRun, append_streams, table_stream
 
 SILVER_TABLES = ("silver_orders", "silver_transactions", "silver_inventory")
 
@@ -85,11 +85,11 @@ def refresh_silver(spark: SparkSession, paths: SilverPaths, products: DataFrame
     inventory = silver.silver_inventory(table_stream(spark, paths.bronze_inventory,
                                                      BRONZE_MESSAGES),
                                         count_rules_as="silver_inventory_rules")
-    return {
-        "silver_orders": append_stream(orders, paths.silver_orders),
-        "silver_transactions": append_stream(pos, paths.silver_transactions),
-        "silver_inventory": append_stream(inventory, paths.silver_inventory),
-    }
+    return append_streams({
+        "silver_orders": (orders, paths.silver_orders),
+        "silver_transactions": (pos, paths.silver_transactions),
+        "silver_inventory": (inventory, paths.silver_inventory),
+    })
 
 
 def silver_row_counts(spark: SparkSession, paths: SilverPaths, products: DataFrame

@@ -9,7 +9,9 @@ a batch twice. The checkpoint sits beside the table.
 from __future__ import annotations
 
 import threading
+from collections.abc import Callable
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
@@ -94,16 +96,35 @@ def start_append(df: DataFrame, table_path: str, checkpoint: str | None = None,
 def append_stream(df: DataFrame, table_path: str, checkpoint: str | None = None,
                   query_name: str | None = None) -> StreamRun:
     """Drain stream ``df`` into the table and stop; a rerun adds nothing new."""
-    totals, streams = StreamTotals(), df.sparkSession.streams
-    streams.addListener(totals)
+    return _drained(df.sparkSession, [lambda: start_append(df, table_path, checkpoint, query_name=query_name)])[0]
+
+
+def append_streams(streams: dict[str, tuple[DataFrame, str]]) -> dict[str, StreamRun]:
+    """Drain independent streams at the same time, each ``(stream, table path)`` under its name.
+
+    Together they keep the cores busy while each of them plans and commits. If
+    one fails, the others are stopped; a rerun resumes all from their checkpoints.
+    """
+    session = next(iter(streams.values()))[0].sparkSession
+    starts = [partial(start_append, df, table_path) for df, table_path in streams.values()]
+    return dict(zip(streams, _drained(session, starts)))
+
+
+def _drained(spark: SparkSession, starts: list[Callable[[], StreamingQuery]]) -> list[StreamRun]:
+    totals, queries = StreamTotals(), []
+    spark.streams.addListener(totals)
     try:
-        query = start_append(df, table_path, checkpoint, available_now=True, query_name=query_name)
-        query.awaitTermination()
-        if query.exception() is not None:
-            raise query.exception()
-        return totals.of(query)
+        for start in starts:
+            queries.append(start())
+        for query in queries:
+            query.awaitTermination()
+            if query.exception() is not None:
+                raise query.exception()
+        return [totals.of(query) for query in queries]
     finally:
-        streams.removeListener(totals)
+        for query in queries:
+            query.stop()
+        spark.streams.removeListener(totals)
 
 
 def read_table(spark: SparkSession, table_path: str) -> DataFrame:
