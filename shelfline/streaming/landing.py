@@ -17,7 +17,7 @@ from shelfline.schemas import (
 from shelfline.sinks.versions import write_version
 from shelfline.sources.paths import path_exists
 from shelfline.sources.files import RESCUE_COLUMN, csv_stream, lineage_columns, message_stream, read_csv_rescued
-from shelfline.streaming.sinks import StreamRun, append_stream
+from shelfline.streaming.sinks import StreamRun, append_stream, append_streams
 
 #: Bronze table of each CSV source.
 CSV_BRONZE_TABLES = {
@@ -115,11 +115,11 @@ def load_csv_sources(spark: SparkSession, sources: dict[str, tuple[str, T.Struct
     one row per source: the files and rows this run loaded (counted from the
     rows it appended, repeated lines included).
     """
+    tables = {name: f"{bronze_root.rstrip('/')}/{CSV_BRONZE_TABLES[name]}" for name in sources}
+    started = spark.range(1).select(F.current_timestamp()).first()[0]
+    append_streams({name: (csv_stream(spark, folder, schema), tables[name]) for name, (folder, schema) in sources.items()})
     parts = []
-    for name, (folder, schema) in sources.items():
-        table = f"{bronze_root.rstrip('/')}/{CSV_BRONZE_TABLES[name]}"
-        started = spark.range(1).select(F.current_timestamp()).first()[0]
-        ingest_csv_folder(spark, folder, schema, table)
+    for name, table in tables.items():
         loaded = spark.read.parquet(table).where(F.col("_ingested_at") >= F.lit(started))
         parts.append(loaded.agg(F.lit(name).alias("source"),
                                 F.count_distinct("_source_file").alias("files_loaded"),
